@@ -100,3 +100,18 @@ def local_seconds(day: Column, ts_raw: Column) -> Column:
 def utc_event_time(day: Column, ts_raw: Column) -> Column:
     """The written time moved to UTC by its written offset, as a ``timestamp``."""
     return F.timestamp_seconds(local_seconds(day, ts_raw) - offset_seconds(ts_raw))
+
+
+def clock_timestamp(day: Column, ts_raw: Column) -> Column:
+    """The written local time as a ``timestamp`` whose UTC reading is that clock time.
+
+    Streaming watermarks need a ``timestamp``; windows over it align to the hours
+    of the written clock.
+    """
+    return F.timestamp_seconds(local_seconds(day, ts_raw))
+
+
+def ntz_from_timestamp(ts: Column) -> Column:
+    """Turn a ``clock_timestamp`` value back into ``timestamp_ntz`` without the session time zone."""
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (F.unix_micros(ts) / 1_000_000).cast("decimal(18,6)"))

@@ -79,7 +79,7 @@ def load_registry(lines: DataFrame, columns=REGISTRY_COLUMNS, status: DataFrame
     good = status.where(F.col("reason").isNull()).select("file_name")
     data = _lines(lines).where(F.col("line_no") > 1).join(good, "file_name", "left_semi")
     split = data.select("file_name", "line_no", fields.split_fields(F.col("line")).alias("f"))
-    typed = [fields.coerce(F.element_at("f", i + 1), kind).alias(name) for i, (name, kind) in enumerate(columns)]
+    typed = [fields.coerce(F.try_element_at("f", F.lit(i + 1)), kind).alias(name) for i, (name, kind) in enumerate(columns)]
     return split.select("file_name", "line_no", *typed)
 
 
@@ -148,7 +148,7 @@ def split_scan(table: DataFrame, pivot, key: str = "population") -> DataFrame:
 
 def delete_entries(table: DataFrame, entries: DataFrame, key: str = "population", id_col: str = "row_id") -> DataFrame:
     """Rows left after removing those matching an entry on both key and id."""
-    return table.join(entries.select(key, id_col).distinct(), [key, id_col], "left_anti")
+    return table.join(entries.select(key, id_col).distinct(), [key, id_col], "left_anti").select(*table.columns)
 
 
 def delete_ranges(table: DataFrame, ranges, key: str = "population") -> DataFrame:
