@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.functions import logline
+from weft.session import checkpoint
 
 CLEAN_COLUMNS = ("line_id", "host", "ts_raw", "request", "status", "bytes", "day", "hour")
 
@@ -47,6 +48,25 @@ def clean_log(access_log: DataFrame) -> DataFrame:
     return valid_lines(access_log).select(*CLEAN_COLUMNS).dropDuplicates(["line_id"])
 
 
+def ingest_rows(access_log: DataFrame) -> DataFrame:
+    """One row per ``line_id``: the clean columns for a valid line, the stored
+    text for a failing one, and the ``valid`` verdict."""
+    parsed = parse_log(access_log)
+    valid = F.col("valid")
+    return parsed.select(
+        "line_id",
+        "valid",
+        F.when(valid, F.col("host")).alias("host"),
+        F.when(valid, F.col("ts_raw")).alias("ts_raw"),
+        F.when(valid, F.col("request")).alias("request"),
+        F.when(valid, F.col("status_raw").try_cast("int")).alias("status"),
+        F.when(valid, F.col("bytes_raw").try_cast("bigint")).alias("bytes"),
+        F.when(valid, logline.written_day(F.col("ts_raw"))).alias("day"),
+        F.when(valid, logline.written_hour(F.col("ts_raw"))).alias("hour"),
+        F.when(~valid, F.col("line")).alias("line"),
+    ).dropDuplicates(["line_id"])
+
+
 def bad_lines(access_log: DataFrame) -> DataFrame:
     """The quarantine: one row per ``line_id`` whose line fails, with its stored text."""
     return parse_log(access_log).where(~F.col("valid")).select("line_id", "line").dropDuplicates(["line_id"])
@@ -71,9 +91,12 @@ def status_counts(clean: DataFrame) -> DataFrame:
 
 
 def status_share(clean: DataFrame) -> DataFrame:
-    """Share of every status among all clean rows."""
-    total = clean.agg(F.count("*")).scalar()
-    counts = clean.groupBy("status").agg(F.count("*").alias("n"))
+    """Share of every status among all clean rows.
+
+    The per-status counts are checkpointed, so the total is summed from them and
+    the clean log is read once."""
+    counts = checkpoint(clean.groupBy("status").agg(F.count("*").alias("n")))
+    total = counts.agg(F.sum("n")).scalar()
     return counts.select("status", "n", (F.col("n") / total).alias("share")).orderBy("status")
 
 

@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import logs, sessions, sketches
-from weft.session import new_path
+from weft.session import checkpoint, new_path
 from weft.sources.tables import read_table
 
 REPORT_DAY = "2030-02-28"
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "access_log")
+    return read_table(spark, root, "access_log", key="line_id")
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
@@ -36,29 +36,42 @@ def _valid(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Ingested:
-    clean_path: str
-    bad_path: str
+    path: str
     bad_lines: int
 
 
 def ingest(access_log: DataFrame, out_dir: str) -> Ingested:
-    """Write the clean log (partitioned by day) and the quarantine of bad lines."""
-    clean_path, bad_path = f"{out_dir}/clean", f"{out_dir}/bad"
-    logs.clean_log(access_log).write.mode("errorifexists").partitionBy("day").parquet(clean_path)
-    logs.bad_lines(access_log).write.mode("errorifexists").parquet(bad_path)
+    """Parse once and write the clean log and the quarantine in one pass.
+
+    Rows land under ``valid=true/day=...`` (the clean log, pruned by day) and
+    ``valid=false`` (bad lines with their text). Copies share a ``line_id`` and a
+    verdict, so one de-duplication serves both.
+    """
     spark = access_log.sparkSession
-    bad = spark.read.parquet(bad_path).count()
-    return Ingested(clean_path, bad_path, bad)
+    path = f"{out_dir}/log"
+    logs.ingest_rows(access_log).write.mode("errorifexists").partitionBy("valid", "day").parquet(path)
+    bad = read_bad(spark, path).count()
+    return Ingested(path, bad)
+
+
+def _valid_flag():
+    return F.col("valid").cast("boolean")
 
 
-def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
-    return spark.read.parquet(clean_path).select(*logs.CLEAN_COLUMNS)
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """The clean log written by ``ingest``; filters on ``day`` prune folders."""
+    stored = spark.read.parquet(path).where(_valid_flag())
+    return stored.withColumn("day", F.col("day").cast("date")).select(*logs.CLEAN_COLUMNS)
+
+
+def read_bad(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).where(~_valid_flag()).select("line_id", "line")
 
 
 def access_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     done = ingest(_raw(spark, root), new_path(spark, "access-log"))
-    print(f"access log ingest: {done.bad_lines} invalid lines quarantined at {done.bad_path}")
-    return read_clean(spark, done.clean_path)
+    print(f"access log ingest: {done.bad_lines} invalid lines quarantined under {done.path}/valid=false")
+    return read_clean(spark, done.path)
 
 
 def log_bad_lines(spark, root):
@@ -173,8 +186,10 @@ def host_features(clean: DataFrame) -> DataFrame:
 
 def host_clusters(clean: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """k-means over standardised host features (log volume, failure share, log size,
-    active hours, day-quarter shares), to tell crawlers, scanners and shoppers apart."""
-    feats = host_features(clean).withColumns(
+    active hours, day-quarter shares), to tell crawlers, scanners and shoppers apart.
+
+    The per-host table is checkpointed once; k-means passes over it many times."""
+    feats = checkpoint(host_features(clean)).withColumns(
         {
             "log_requests": F.log1p("requests"),
             "log_bytes": F.log1p("mean_bytes"),
@@ -214,7 +229,7 @@ def access_log_report(spark: SparkSession, root: str) -> DataFrame:
     the whole run.
     """
     done = ingest(_raw(spark, root), new_path(spark, "access-log"))
-    clean = read_clean(spark, done.clean_path)
+    clean = read_clean(spark, done.path)
     parts = [spark.createDataFrame([("bad_rows", f'{{"bad":{done.bad_lines}}}')], "report string, row string")]
     for name, report in REPORTS.items():
         out = report(clean)

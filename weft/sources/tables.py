@@ -13,9 +13,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored input with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+def balanced(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A table stored as one large row group is read by one task; everything before
+    the first shuffle would then run on one core. Large inputs already come in
+    many partitions and are returned unchanged. With ``key`` the rows are
+    hash-partitioned on it, so a later aggregation on that key needs no second shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)
+
+
+def read_table(spark: SparkSession, root: str, name: str, key: str | None = None) -> DataFrame:
+    """Read one stored input with its declared schema, spread over the cores."""
+    return balanced(spark.read.schema(TABLES[name]).parquet(table_path(root, name)), key)
 
 
 def write_lines(lines: DataFrame, path: str, column: str = "csv_line", mode: str = "overwrite") -> str:
