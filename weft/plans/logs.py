@@ -130,6 +130,11 @@ def log_hourly_traffic(spark, root, day: str = REPORT_DAY):
     return logs.hourly_traffic(_clean(spark, root), day)
 
 
+def log_hourly_traffic_on(clean: DataFrame, day: str = REPORT_DAY) -> DataFrame:
+    """Hourly traffic of one day over a stored clean log, reading only that day's folder."""
+    return logs.hourly_traffic(clean, day)
+
+
 def log_hourly_failure_rate(spark, root):
     return logs.hourly_failure_rate(_clean(spark, root))
 
