@@ -9,7 +9,7 @@ take a minimum or maximum can skip the de-duplication shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.functions import logline
@@ -19,7 +19,13 @@ CLEAN_COLUMNS = ("line_id", "host", "ts_raw", "request", "status", "bytes", "day
 
 
 def parse_log(access_log: DataFrame) -> DataFrame:
-    """Raw fields plus a never-null ``valid`` flag for each stored row."""
+    """Raw fields plus a never-null ``valid`` flag for each stored row, in one projection.
+
+    Keep filters on ``valid`` above an aggregation (as ``clean_log`` does): a filter
+    right above this projection is pushed down into the scan with every field
+    expression inlined, which repeats the line pattern per check and, for a table
+    that had to be spread over the cores, puts the parsing back into the scan task.
+    """
     fields = access_log.select("line_id", "received_at", "line", *logline.parse_line(F.col("line")))
     return fields.withColumn(
         "valid",
@@ -27,9 +33,7 @@ def parse_log(access_log: DataFrame) -> DataFrame:
     )
 
 
-def valid_lines(access_log: DataFrame) -> DataFrame:
-    """Typed valid rows, copies still present. Extra columns: ``received_at``."""
-    parsed = parse_log(access_log).where("valid")
+def _typed(parsed: DataFrame, extra=()) -> DataFrame:
     return parsed.select(
         "line_id",
         "host",
@@ -39,37 +43,38 @@ def valid_lines(access_log: DataFrame) -> DataFrame:
         F.col("bytes_raw").try_cast("bigint").alias("bytes"),
         logline.written_day(F.col("ts_raw")).alias("day"),
         logline.written_hour(F.col("ts_raw")).alias("hour"),
-        "received_at",
+        *extra,
     )
 
 
-def clean_log(access_log: DataFrame) -> DataFrame:
-    """The clean log: one typed row per valid ``line_id``."""
-    return valid_lines(access_log).select(*CLEAN_COLUMNS).dropDuplicates(["line_id"])
+def once_per_line(access_log: DataFrame) -> DataFrame:
+    """Parsed rows, one per ``line_id`` (re-sent copies are identical)."""
+    return parse_log(access_log).dropDuplicates(["line_id"])
+
+
+def clean_log(access_log: DataFrame, keep_arrival: bool = False) -> DataFrame:
+    """The clean log: one typed row per valid ``line_id``; with ``keep_arrival``
+    also ``received_at``."""
+    valid = once_per_line(access_log).where("valid")
+    return _typed(valid, ["received_at"] if keep_arrival else [])
 
 
 def ingest_rows(access_log: DataFrame) -> DataFrame:
     """One row per ``line_id``: the clean columns for a valid line, the stored
     text for a failing one, and the ``valid`` verdict."""
-    parsed = parse_log(access_log)
+    typed = _typed(once_per_line(access_log), ["valid", "line"])
     valid = F.col("valid")
-    return parsed.select(
+    return typed.select(
         "line_id",
         "valid",
-        F.when(valid, F.col("host")).alias("host"),
-        F.when(valid, F.col("ts_raw")).alias("ts_raw"),
-        F.when(valid, F.col("request")).alias("request"),
-        F.when(valid, F.col("status_raw").try_cast("int")).alias("status"),
-        F.when(valid, F.col("bytes_raw").try_cast("bigint")).alias("bytes"),
-        F.when(valid, logline.written_day(F.col("ts_raw"))).alias("day"),
-        F.when(valid, logline.written_hour(F.col("ts_raw"))).alias("hour"),
+        *[F.when(valid, F.col(c)).alias(c) for c in CLEAN_COLUMNS[1:]],
         F.when(~valid, F.col("line")).alias("line"),
-    ).dropDuplicates(["line_id"])
+    )
 
 
 def bad_lines(access_log: DataFrame) -> DataFrame:
     """The quarantine: one row per ``line_id`` whose line fails, with its stored text."""
-    return parse_log(access_log).where(~F.col("valid")).select("line_id", "line").dropDuplicates(["line_id"])
+    return once_per_line(access_log).where(~F.col("valid")).select("line_id", "line")
 
 
 def bad_row_count(access_log: DataFrame) -> DataFrame:
@@ -115,22 +120,41 @@ def host_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy("host").agg(F.count("*").alias("n"))
 
 
-def unique_hosts(lines: DataFrame) -> DataFrame:
-    """Exact distinct hosts. Copies do not change it, so ``lines`` may hold them."""
-    return lines.agg(F.count_distinct("host").alias("hosts"))
+def _valid_host() -> Column:
+    return F.when(F.col("valid"), F.col("host"))
+
+
+def _valid_day() -> Column:
+    return F.when(F.col("valid"), logline.written_day(F.col("ts_raw")))
+
+
+def unique_hosts(parsed: DataFrame) -> DataFrame:
+    """Exact distinct hosts of valid lines, from ``parse_log`` rows.
+
+    Copies cannot change a distinct count, so this skips the de-duplication
+    shuffle; invalid rows carry a null host, which the count ignores.
+    """
+    return parsed.agg(F.count_distinct(_valid_host()).alias("hosts"))
+
+
+def unique_hosts_approx(parsed: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimate of distinct valid hosts with relative standard deviation ``rsd``."""
+    return parsed.agg(F.approx_count_distinct(_valid_host(), rsd).alias("hosts"))
 
 
-def unique_hosts_approx(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct hosts with relative standard deviation ``rsd``."""
-    return lines.agg(F.approx_count_distinct("host", rsd).alias("hosts"))
+def _per_day(parsed: DataFrame, counted: Column) -> DataFrame:
+    # Invalid rows fall in a null day whose count is 0; dropping it with a filter on
+    # the count keeps the filter above the aggregation.
+    per_day = parsed.groupBy(_valid_day().alias("day")).agg(counted.alias("hosts"))
+    return per_day.where(F.col("hosts") > 0).orderBy("day")
 
 
-def daily_hosts(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("day").agg(F.count_distinct("host").alias("hosts")).orderBy("day")
+def daily_hosts(parsed: DataFrame) -> DataFrame:
+    return _per_day(parsed, F.count_distinct(_valid_host()))
 
 
-def daily_hosts_approx(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    return lines.groupBy("day").agg(F.approx_count_distinct("host", rsd).alias("hosts")).orderBy("day")
+def daily_hosts_approx(parsed: DataFrame, rsd: float = 0.005) -> DataFrame:
+    return _per_day(parsed, F.approx_count_distinct(_valid_host(), rsd))
 
 
 def top_failing_hosts(clean: DataFrame, k: int = 5) -> DataFrame:

@@ -30,8 +30,8 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return logs.clean_log(_raw(spark, root))
 
 
-def _valid(spark: SparkSession, root: str) -> DataFrame:
-    return logs.valid_lines(_raw(spark, root))
+def _parsed(spark: SparkSession, root: str) -> DataFrame:
+    return logs.parse_log(_raw(spark, root))
 
 
 @dataclass(frozen=True)
@@ -107,19 +107,19 @@ def log_host_counts(spark, root):
 
 
 def log_unique_hosts(spark, root):
-    return logs.unique_hosts(_valid(spark, root))
+    return logs.unique_hosts(_parsed(spark, root))
 
 
 def log_unique_hosts_approx(spark, root):
-    return logs.unique_hosts_approx(_valid(spark, root))
+    return logs.unique_hosts_approx(_parsed(spark, root))
 
 
 def log_daily_hosts(spark, root):
-    return logs.daily_hosts(_valid(spark, root))
+    return logs.daily_hosts(_parsed(spark, root))
 
 
 def log_daily_hosts_approx(spark, root):
-    return logs.daily_hosts_approx(_valid(spark, root))
+    return logs.daily_hosts_approx(_parsed(spark, root))
 
 
 def log_top_failing_hosts(spark, root, k: int = 5):
@@ -165,8 +165,7 @@ def log_top_hosts_approx(spark, root, min_share: float = 0.01, max_error_share:
 
 
 def log_late_lines(spark, root, max_delay_seconds: int = 1800):
-    arrived = logs.valid_lines(_raw(spark, root)).dropDuplicates(["line_id"])
-    return logs.late_lines(arrived, max_delay_seconds)
+    return logs.late_lines(logs.clean_log(_raw(spark, root), keep_arrival=True), max_delay_seconds)
 
 
 def log_host_sessions(spark, root, gap_seconds: int = 1800):
@@ -218,8 +217,8 @@ REPORTS = {
     "status_counts": logs.status_counts,
     "top_status_share": logs.top_status_share,
     "host_counts": logs.host_counts,
-    "unique_hosts": logs.unique_hosts,
-    "daily_hosts": logs.daily_hosts,
+    "unique_hosts": lambda clean: logs.unique_hosts(clean.withColumn("valid", F.lit(True))),
+    "daily_hosts": lambda clean: logs.daily_hosts(clean.withColumn("valid", F.lit(True))),
     "top_failing_hosts": logs.top_failing_hosts,
     "hourly_traffic": lambda clean: logs.hourly_traffic(clean, REPORT_DAY),
     "peak_hour_end": lambda clean: logs.peak_hours(clean, True),
