@@ -137,9 +137,15 @@ def unique_hosts(parsed: DataFrame) -> DataFrame:
     return parsed.agg(F.count_distinct(_valid_host()).alias("hosts"))
 
 
-def unique_hosts_approx(parsed: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct valid hosts with relative standard deviation ``rsd``."""
-    return parsed.agg(F.approx_count_distinct(_valid_host(), rsd).alias("hosts"))
+def _sketched(lg_config_k: int) -> Column:
+    # A DataSketches HLL sketch: one binary buffer per group, mergeable across
+    # partitions and days; relative error about 1.04 / sqrt(2 ** lg_config_k).
+    return F.hll_sketch_estimate(F.hll_sketch_agg(_valid_host(), lg_config_k))
+
+
+def unique_hosts_approx(parsed: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct valid hosts (about 0.4% relative error at the default size)."""
+    return parsed.agg(_sketched(lg_config_k).alias("hosts"))
 
 
 def _per_day(parsed: DataFrame, counted: Column) -> DataFrame:
@@ -153,8 +159,8 @@ def daily_hosts(parsed: DataFrame) -> DataFrame:
     return _per_day(parsed, F.count_distinct(_valid_host()))
 
 
-def daily_hosts_approx(parsed: DataFrame, rsd: float = 0.005) -> DataFrame:
-    return _per_day(parsed, F.approx_count_distinct(_valid_host(), rsd))
+def daily_hosts_approx(parsed: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    return _per_day(parsed, _sketched(lg_config_k))
 
 
 def top_failing_hosts(clean: DataFrame, k: int = 5) -> DataFrame:

@@ -67,19 +67,35 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def status_count_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1) -> StreamingQuery:
-    """Running requests per status; each trigger writes the statuses it changed."""
-    clean = logs.parse_log(read_log_stream(spark, source_dir, files_per_trigger)).where("valid")
-    counts = _typed(clean.dropDuplicates(["line_id"])).groupBy("status").agg(F.count("*").alias("n"))
+    """Running requests per status; each trigger writes the statuses it changed.
+
+    Invalid lines are counted under a null status, which ``read_status_counts``
+    leaves out: grouping on the verdict instead of filtering on it keeps the
+    parsing in one projection, evaluated once per line.
+    """
+    parsed = logs.parse_log(read_log_stream(spark, source_dir, files_per_trigger)).dropDuplicates(["line_id"])
+    status = F.when(F.col("valid"), F.col("status_raw").try_cast("int")).alias("status")
+    counts = parsed.groupBy(status).agg(F.count("*").alias("n"))
     return _start(counts, checkpoint_dir, lambda b, i: sinks.write_batch(b, out_dir, i), mode="update")
 
 
 def read_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.latest_per_key(spark, out_dir, ["status"], ["n"]).orderBy("status")
+    counts = sinks.latest_per_key(spark, out_dir, ["status"], ["n"])
+    return counts.where(F.col("status").isNotNull()).orderBy("status")
 
 
 def _windowed(spark: SparkSession, source_dir: str, delay: str, files_per_trigger: int) -> DataFrame:
-    clean = _typed(logs.parse_log(read_log_stream(spark, source_dir, files_per_trigger)).where("valid"))
-    timed = clean.withColumn("clock", logline.clock_timestamp(F.col("day"), F.col("ts_raw")))
+    """Parsed lines with ``clock`` (null for invalid lines), ``status`` and ``valid``,
+    once per line id while within the watermark."""
+    parsed = logs.parse_log(read_log_stream(spark, source_dir, files_per_trigger))
+    valid = F.col("valid")
+    timed = parsed.select(
+        "line_id",
+        "valid",
+        F.when(valid, F.col("host")).alias("host"),
+        F.when(valid, F.col("status_raw").try_cast("int")).alias("status"),
+        F.when(valid, logline.clock_timestamp(logline.written_day(F.col("ts_raw")), F.col("ts_raw"))).alias("clock"),
+    )
     return timed.withWatermark("clock", delay).dropDuplicates(["line_id", "clock"])
 
 
@@ -91,7 +107,8 @@ def window_traffic_stream(
     counts = (
         _windowed(spark, source_dir, delay, files_per_trigger)
         .groupBy(F.window("clock", "10 minutes"))
-        .agg(F.count("*").alias("requests"), F.count_if(F.col("status") >= 400).alias("failed"))
+        .agg(F.count_if("valid").alias("requests"), F.count_if(F.col("valid") & (F.col("status") >= 400)).alias("failed"))
+        .where(F.col("window").isNotNull())
         .select(logline.ntz_from_timestamp(F.col("window.start")).alias("window_start"), "requests", "failed")
     )
     return _start(counts, checkpoint_dir, lambda b, i: sinks.write_batch(b, out_dir, i), mode="update")
@@ -118,9 +135,8 @@ def failing_host_alert_stream(
     """
     failed = (
         _windowed(spark, source_dir, delay, files_per_trigger)
-        .where(F.col("status") >= 400)
         .groupBy("host", F.window("clock", "10 minutes"))
-        .agg(F.count("*").alias("failed"))
+        .agg(F.count_if(F.col("valid") & (F.col("status") >= 400)).alias("failed"))
         .where(F.col("failed") >= threshold)
         .select("host", logline.ntz_from_timestamp(F.col("window.start")).alias("window_start"), "failed")
     )
