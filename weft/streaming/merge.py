@@ -1,7 +1,7 @@
 """Merge batches into stored tables, so that re-runs and re-sent rows change nothing.
 
-``merge_log_batch``: the clean log and its quarantine are append-only tables keyed
-by ``line_id``; a batch only appends ids the table does not hold yet.
+``merge_log_batch``: the clean log and its quarantine form one append-only table
+keyed by ``line_id``; a batch only appends ids the table does not hold yet.
 
 ``merge_basket_batch``: pair counts are stored as versions. A version holds the
 full count table, and the ids of the baskets it added are recorded under the same
@@ -25,21 +25,27 @@ from weft.session import checkpoint
 from weft.streaming.sinks import read_or_none
 
 
-def _append_new(df: DataFrame, path: str, keys: list[str]) -> None:
-    stored = read_or_none(df.sparkSession, path)
+def merge_log_batch(batch: DataFrame, table_dir: str) -> None:
+    """Merge raw access-log rows into the stored log of ``table_dir``.
+
+    The batch is parsed once; rows whose ``line_id`` is stored already are
+    dropped, and the rest are appended under ``valid=true/day=...`` (clean log)
+    or ``valid=false`` (quarantine) in one write.
+    """
+    rows = logs.ingest_rows(batch)
+    stored = read_or_none(batch.sparkSession, table_dir)
     if stored is not None:
-        df = df.join(stored.select(*keys), keys, "left_anti")
-    df.write.mode("append").parquet(path)
+        rows = rows.join(stored.select("line_id"), "line_id", "left_anti")
+    rows.write.mode("append").partitionBy("valid", "day").parquet(table_dir)
 
 
-def merge_log_batch(batch: DataFrame, table_dir: str) -> None:
-    """Merge raw access-log rows into ``table_dir/clean`` and ``table_dir/bad``."""
-    _append_new(logs.clean_log(batch), f"{table_dir}/clean", ["line_id"])
-    _append_new(logs.bad_lines(batch), f"{table_dir}/bad", ["line_id"])
+def read_merged_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    stored = spark.read.parquet(table_dir).where(F.col("valid").cast("boolean"))
+    return stored.withColumn("day", F.col("day").cast("date")).select(*logs.CLEAN_COLUMNS)
 
 
-def read_merged_log(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/clean").select(*logs.CLEAN_COLUMNS)
+def read_merged_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.parquet(table_dir).where(~F.col("valid").cast("boolean")).select("line_id", "line")
 
 
 def committed_version(spark: SparkSession, store: str) -> int:
