@@ -159,7 +159,7 @@ def graph_query_session(spark, root):
     return query_session(load(spark, root), spark)
 
 
-# DuckDB reference SQL over the stored tables (registered as views by name).
+# DuckDB SQL stating the same results, for tests (stored tables registered as views by name).
 GRAPH_SQL = r"""
 WITH users AS (SELECT user_id, name FROM members),
 fol AS (SELECT follower_id AS src, followee_id AS dst,

@@ -244,7 +244,7 @@ def access_log_report(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
-# DuckDB reference SQL over the stored tables (registered as views by name),
+# DuckDB SQL stating the same results, for tests (stored tables registered as views by name),
 # written independently of the Spark expressions.
 CHECKED_LOG_SQL = r"""
 WITH fields AS (

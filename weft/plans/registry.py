@@ -97,7 +97,7 @@ def table_append_load(spark, root, times: int = 2):
     return spark.read.parquet(path)
 
 
-# DuckDB reference SQL over the stored tables (registered as views by name).
+# DuckDB SQL stating the same results, for tests (stored tables registered as views by name).
 LOADED_SQL = r"""
 WITH lines AS (
   SELECT DISTINCT ON (file_name, line_no) file_name, line_no, regexp_replace(line, '\r$', '') AS line
