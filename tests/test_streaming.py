@@ -128,6 +128,17 @@ def test_basket_merge_ignores_redelivered_batches(spark, tmp):
     assert rows(M.read_pair_store(spark, store)) == want
 
 
+def test_basket_merge_compacts_without_changing_counts(spark, tmp):
+    df = spark.createDataFrame([(i, "3", ["a", "b", f"c{i % 3}"]) for i in range(12)], S.BASKETS)
+    store = f"{tmp}/pairs"
+    for i in range(12):
+        M.merge_basket_batch(df.where(f"basket_id = {i}"), store, compact_every=4)
+    assert M.committed_version(spark, store, "compactions") == 12
+    M.merge_basket_batch(spark.createDataFrame([(99, "2", ["a", "b"])], S.BASKETS), store, compact_every=4)
+    want = rows(B.pair_counts(B.parse_baskets(df.unionByName(spark.createDataFrame([(99, "2", ["a", "b"])], S.BASKETS)))))
+    assert rows(M.read_pair_store(spark, store)) == want
+
+
 def test_half_written_basket_version_is_ignored(spark, tmp):
     df = spark.createDataFrame([(1, "2", ["a", "b"])], S.BASKETS)
     store = f"{tmp}/pairs"

@@ -3,11 +3,11 @@
 ``merge_log_batch``: the clean log and its quarantine form one append-only table
 keyed by ``line_id``; a batch only appends ids the table does not hold yet.
 
-``merge_basket_batch``: pair counts are stored as versions. A version holds the
-full count table, and the ids of the baskets it added are recorded under the same
-version; a version counts once its number is in the commit log, which is written
-last. A batch that dies half-way leaves an uncommitted version that the next run
-overwrites.
+``merge_basket_batch``: each version stores the pair counts of its own new
+baskets and their ids; a version counts once its number is in the commit log,
+which is written last, and a batch that dies half-way leaves an uncommitted
+version that the next run overwrites. The stored table is the latest compacted
+base plus the newer deltas.
 
 ``merge_edge_batch``: new edges of all types are numbered after the stored
 parallel copies and appended in one write.
@@ -48,24 +48,37 @@ def read_merged_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).where(~F.col("valid").cast("boolean")).select("line_id", "line")
 
 
-def committed_version(spark: SparkSession, store: str) -> int:
-    commits = read_or_none(spark, f"{store}/commits")
+def committed_version(spark: SparkSession, store: str, log: str = "commits") -> int:
+    commits = read_or_none(spark, f"{store}/{log}")
     if commits is None:
         return 0
     return commits.agg(F.max("version")).first()[0] or 0
 
 
 def read_pair_store(spark: SparkSession, store: str) -> DataFrame | None:
+    """The stored pair counts: the latest compacted base plus the newer deltas."""
     version = committed_version(spark, store)
     if version == 0:
         return None
-    return spark.read.parquet(f"{store}/counts/version={version}")
-
-
-def merge_basket_batch(batch: DataFrame, store: str) -> int:
+    base_version = committed_version(spark, store, "compactions")
+    parts = []
+    if base_version:
+        parts.append(spark.read.parquet(f"{store}/base/version={base_version}"))
+    if version > base_version:
+        deltas = spark.read.parquet(f"{store}/deltas")
+        parts.append(deltas.where((F.col("version") > base_version) & (F.col("version") <= version)).drop("version"))
+    counts = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if len(parts) == 1 and base_version:
+        return counts
+    return counts.groupBy("item_a", "item_b").agg(F.sum("n").alias("n"))
+
+
+def merge_basket_batch(batch: DataFrame, store: str, compact_every: int = 8) -> int:
     """Count the batch's baskets not counted before and commit a new version.
 
-    Returns the committed version (unchanged when the batch adds nothing).
+    A version stores only the counts of its own baskets, so a merge costs what
+    the batch costs. Every ``compact_every`` versions the deltas are folded into a
+    new base. Returns the committed version (unchanged when the batch adds nothing).
     """
     spark = batch.sparkSession
     version = committed_version(spark, store)
@@ -79,15 +92,20 @@ def merge_basket_batch(batch: DataFrame, store: str) -> int:
     nxt = version + 1
     parsed.select("basket_id").write.mode("overwrite").parquet(f"{store}/seen/version={nxt}")
     delta = B.basket_pairs(parsed).groupBy("item_a", "item_b").agg(F.count("*").alias("n"))
-    current = read_pair_store(spark, store)
-    merged = delta if current is None else current.unionByName(delta).groupBy("item_a", "item_b").agg(
-        F.sum("n").alias("n")
-    )
-    merged.write.mode("overwrite").parquet(f"{store}/counts/version={nxt}")
+    delta.write.mode("overwrite").parquet(f"{store}/deltas/version={nxt}")
     spark.createDataFrame([(nxt,)], "version int").write.mode("append").parquet(f"{store}/commits")
+    if nxt % compact_every == 0:
+        compact_pair_store(spark, store)
     return nxt
 
 
+def compact_pair_store(spark: SparkSession, store: str) -> None:
+    """Fold every committed delta into a new base version."""
+    version = committed_version(spark, store)
+    read_pair_store(spark, store).write.mode("overwrite").parquet(f"{store}/base/version={version}")
+    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{store}/compactions")
+
+
 EDGE_ENDS = {"Follows": ("users", "users"), "Sent": ("users", "tweets"), "Mentions": ("tweets", "users"), "Contains": ("tweets", "hashtags")}
 
 
