@@ -310,12 +310,11 @@ def distant_mentions(g: Graph, hops: int = 3, tag_longer_than: int = 15) -> Data
     mentioned = g.mentions.select(F.col("src").alias("t"), F.col("dst").alias("b")).distinct().join(tagged, "t", "left_semi")
     followed = g.follows.select(F.col("src").alias("b"), F.col("dst").alias("a")).distinct()
     candidates = mentioned.join(followed, "b").select("t", "a").distinct()
-    matched = (
-        candidates.join(senders, "t")
-        .join(walks.select(F.col("start_id").alias("d"), F.col("end_id").alias("a")), ["d", "a"], "left_semi")
-        .select("a", "t")
-        .distinct()
-    )
+    # Users reached from any sender of each tweet. Joining senders with their walk
+    # ends costs walks times tweets per sender, not senders squared for a tweet
+    # that many users sent.
+    reached = senders.join(walks.select(F.col("start_id").alias("d"), F.col("end_id").alias("a")), "d").select("t", "a").distinct()
+    matched = candidates.join(reached, ["t", "a"], "left_semi")
     named = matched.join(g.users, matched["a"] == g.users["user_id"]).join(g.tweets, matched["t"] == g.tweets["tweet_id"])
     return named.select("name", "text").distinct().orderBy(F.asc_nulls_last("text"), F.asc_nulls_last("name"))
 
