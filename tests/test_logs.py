@@ -28,6 +28,7 @@ ORACLES = [
     ("log_peak_hour_start", "PEAK_HOUR_START_SQL"),
     ("log_size_stats", "SIZE_STATS_SQL"),
     ("log_late_lines", "LATE_LINES_SQL"),
+    ("log_top_paths", "TOP_PATHS_SQL"),
 ]
 
 
@@ -190,3 +191,15 @@ def test_host_sessions_cover_the_clean_log(spark, sf01):
 def test_clusters_assign_every_host(spark, sf01):
     clusters = plans.log_host_clusters(spark, sf01)
     assert clusters.count() == plans.log_unique_hosts(spark, sf01).first().hosts
+
+
+def test_request_paths_decode_and_drop_queries(spark):
+    # Made-up request lines with encodings, a query string and a broken escape.
+    requests = ["GET /caf%C3%A9?x=1 HTTP/1.1", "GET /a+b HTTP/1.1", "GET /bad%ZZ HTTP/1.1", " /empty HTTP/1.1"]
+    df = spark.createDataFrame([(r,) for r in requests], "request string")
+    assert [r[0] for r in df.select(logs.request_path(F.col("request"))).collect()] == ["/café", "/a+b", "/bad%ZZ", "/empty"]
+
+
+def test_top_paths_plan_limits_before_the_shuffle(spark, sf01, capsys):
+    plans.log_top_paths(spark, sf01).explain()
+    assert "WindowGroupLimit" in capsys.readouterr().out

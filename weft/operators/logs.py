@@ -219,6 +219,30 @@ def peak_hours(clean: DataFrame, label_by_end: bool) -> DataFrame:
     )
 
 
+def request_path(request: Column) -> Column:
+    """The path of a request line without its query string, percent-decoded.
+
+    A ``+`` stays a ``+`` (it only means a space in form data), and a path with a
+    broken escape is kept as written.
+    """
+    raw = F.substring_index(F.regexp_extract(request, r"^[A-Z]* ([^ ]*)", 1), "?", 1)
+    return F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw)
+
+
+def top_paths(clean: DataFrame, k: int = 10) -> DataFrame:
+    """The k most requested paths of each day, with their failed requests; ties by path.
+
+    The per-day ranking is planned as a window group limit, so only the leading
+    rows of each partition cross the shuffle.
+    """
+    per_path = clean.groupBy("day", request_path(F.col("request")).alias("path")).agg(
+        F.count("*").alias("requests"), F.count_if(F.col("status") >= 400).alias("failed")
+    )
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("requests"), "path"))
+    ranked = per_path.withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.select("day", F.col("rank").cast("int").alias("rank"), "path", "requests", "failed").orderBy("day", "rank")
+
+
 def size_stats(clean: DataFrame) -> DataFrame:
     return clean.agg(
         F.min("bytes").alias("min_bytes"),

@@ -151,6 +151,10 @@ def log_peak_hour_start(spark, root):
     return logs.peak_hours(_clean(spark, root), label_by_end=False)
 
 
+def log_top_paths(spark, root, k: int = 10):
+    return logs.top_paths(_clean(spark, root), k)
+
+
 def log_size_stats(spark, root):
     return logs.size_stats(_clean(spark, root))
 
@@ -346,3 +350,13 @@ FROM (
 WHERE epoch_us(received_at) - epoch_us(event_utc) > 1800 * 1000000
 """
 )
+TOP_PATHS_SQL = _over_clean(
+    """
+SELECT day, CAST(r AS INTEGER) AS rank, path, requests, failed FROM (
+  SELECT day, path, requests, failed, row_number() OVER (PARTITION BY day ORDER BY requests DESC, path) AS r
+  FROM (SELECT day, url_decode(split_part(regexp_extract(request, '^[A-Z]* ([^ ]*)', 1), '?', 1)) AS path,
+               count(*) AS requests, count(*) FILTER (WHERE status >= 400) AS failed
+        FROM clean GROUP BY 1, 2))
+WHERE r <= 10
+"""
+)
