@@ -28,6 +28,7 @@ ORACLES = [
     ("graph_follow_components", "FOLLOW_COMPONENTS_SQL"),
     ("graph_user_activity_summary", "USER_ACTIVITY_SUMMARY_SQL"),
     ("graph_tag_popularity", "TAG_POPULARITY_SQL"),
+    ("graph_tag_cooccurrence", "TAG_COOCCURRENCE_SQL"),
     ("graph_mutual_follows", "MUTUAL_FOLLOWS_SQL"),
 ]
 
@@ -188,3 +189,10 @@ def test_query_session_sees_rename_and_delete(spark, sf01):
     assert steps == set(range(1, 12))
     renamed = answers.where("step = 9").count()
     assert renamed == G.set_property(plans.load(spark, sf01), "Tobiah", "Tobi").users.where("name = 'Tobi'").count()
+
+
+def test_tag_cooccurrence_pools_equal_texts_and_skips_nulls(spark):
+    hashtags = [(1, "a"), (2, "b"), (3, "a"), (4, None), (5, "c")]
+    tags = [(1, 1), (1, 2), (1, 3), (1, 4), (2, 3), (2, 2), (2, 2), (3, 5), (4, 1)]
+    g = graph(spark, hashtags=hashtags, tags=tags)
+    assert rows(G.tag_cooccurrence(g)) == [("a", "b", 2)]

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.operators import paths
+from weft.operators import baskets, paths
 
 EDGE_TYPES = ("Follows", "Sent", "Mentions", "Contains")
 NODE_LABELS = ("User", "Tweet", "Hashtag")
@@ -325,6 +325,24 @@ def tag_popularity(g: Graph) -> DataFrame:
     return tagged.groupBy("tag").agg(F.count_distinct("src").alias("tweets"))
 
 
+def tag_cooccurrence(g: Graph) -> DataFrame:
+    """Pairs of tag texts ``tag_a < tag_b`` used together on a tweet, with the number of such tweets.
+
+    Tags with equal text pool, and null texts are left out. Each tweet's tags are
+    its basket: the pair listing is the one market baskets use, so a tweet with k
+    distinct texts yields k(k-1)/2 rows however many tweets a popular tag is on,
+    and counting aggregates partially before the shuffle.
+    """
+    tagged = (
+        g.contains.join(g.hashtags, g.contains["dst"] == g.hashtags["hashtag_id"])
+        .where(F.col("tag").isNotNull())
+        .groupBy(F.col("src").alias("basket_id"))
+        .agg(F.array_sort(F.collect_set("tag")).alias("items"))
+    )
+    pairs = baskets.pairs_of(tagged).groupBy(F.col("item_a").alias("tag_a"), F.col("item_b").alias("tag_b"))
+    return pairs.agg(F.count("*").alias("tweets")).orderBy(F.desc("tweets"), "tag_a", "tag_b")
+
+
 def user_activity_summary(g: Graph) -> DataFrame:
     """Per user: distinct followers, followed users, sent tweets and tweets mentioning them."""
     facts = (

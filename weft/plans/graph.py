@@ -121,6 +121,10 @@ def graph_tag_popularity(spark, root):
     return G.tag_popularity(load(spark, root))
 
 
+def graph_tag_cooccurrence(spark, root):
+    return G.tag_cooccurrence(load(spark, root))
+
+
 def graph_mutual_follows(spark, root):
     return G.mutual_follows(load(spark, root))
 
@@ -279,6 +283,13 @@ SELECT u.user_id, u.name,
   (SELECT count(DISTINCT src) FROM men WHERE dst = u.user_id) AS mentioned_in
 FROM users u
 """
+TAG_COOCCURRENCE_SQL = GRAPH_SQL + """
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(DISTINCT a.src) AS tweets
+FROM (SELECT DISTINCT c.src, h.tag FROM con c JOIN hashtags h ON h.hashtag_id = c.dst WHERE h.tag IS NOT NULL) a
+JOIN (SELECT DISTINCT c.src, h.tag FROM con c JOIN hashtags h ON h.hashtag_id = c.dst WHERE h.tag IS NOT NULL) b
+  ON a.src = b.src AND a.tag < b.tag
+GROUP BY 1, 2
+"""
 MUTUAL_FOLLOWS_SQL = GRAPH_SQL + """
 SELECT DISTINCT a.src AS user_a, a.dst AS user_b FROM fol a JOIN fol b ON a.src = b.dst AND a.dst = b.src
 WHERE a.src < a.dst
