@@ -29,6 +29,7 @@ ORACLES = [
     ("log_size_stats", "SIZE_STATS_SQL"),
     ("log_late_lines", "LATE_LINES_SQL"),
     ("log_top_paths", "TOP_PATHS_SQL"),
+    ("log_status_transitions", "STATUS_TRANSITIONS_SQL"),
 ]
 
 
@@ -203,3 +204,32 @@ def test_request_paths_decode_and_drop_queries(spark):
 def test_top_paths_plan_limits_before_the_shuffle(spark, sf01, capsys):
     plans.log_top_paths(spark, sf01).explain()
     assert "WindowGroupLimit" in capsys.readouterr().out
+
+
+def _follow_ups_by_brute_force(events, gap):
+    out = {}
+    for key in {e[0] for e in events}:
+        mine = sorted((t, o, f) for k, t, o, f in events if k == key and t is not None)
+        flagged = followed = repeated = 0
+        for (t, _, f), nxt in zip(mine, mine[1:] + [None]):
+            flagged += bool(f)
+            close = nxt is not None and nxt[0] - t <= gap
+            followed += bool(f) and close
+            repeated += bool(f) and close and bool(nxt[2])
+        out[key] = (key, flagged, followed, repeated)
+    return sorted(out.values())
+
+
+@pytest.mark.parametrize("bucket", [1, 7, 60, 100000])
+def test_follow_ups_match_one_window_per_key(spark, bucket):
+    # Ties on time, runs across bucket edges, a gap just over the limit, null times and flags.
+    events = [
+        ("a", 0, 1, True), ("a", 0, 2, True), ("a", 5, 3, False), ("a", 6, 4, True), ("a", 16, 5, True),
+        ("a", 17, 6, True), ("a", 28, 7, False), ("a", 40, 8, True), ("a", 40, 9, None), ("a", None, 10, True),
+        ("b", 3, 1, True), ("b", 13, 2, True), ("b", 24, 3, True), ("c", 9, 1, False),
+        ("d", 100, 2, True), ("d", 100, 1, False), ("d", 111, 3, True),
+    ]
+    df = spark.createDataFrame(events, "k string, t long, o long, f boolean")
+    found = rows(sessions.follow_ups(df, "k", "t", "o", "f", gap_seconds=10, bucket_seconds=bucket))
+    expected = _follow_ups_by_brute_force([(k, t, o, bool(f)) for k, t, o, f in events], 10)
+    assert found == expected

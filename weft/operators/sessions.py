@@ -59,3 +59,49 @@ def sessions(
         F.max("last_time").alias("session_end"),
         F.sum("requests").alias("requests"),
     ).drop("session")
+
+
+def follow_ups(
+    events: DataFrame,
+    key: str,
+    seconds: str,
+    order: str,
+    flag: str,
+    gap_seconds: int = 1800,
+    bucket_seconds: int = 60,
+) -> DataFrame:
+    """Per key: ``flagged`` events, how many of them are ``followed`` by the key's next
+    event within ``gap_seconds`` (so in the same session), and how many of those next
+    events are flagged too (``repeated``).
+
+    Events are ordered by ``seconds``, then ``order``. As in ``sessions``, the per-row
+    window runs per (key, time bucket); the next event of a bucket's last row is the
+    first event of the key's next busy bucket, found from one summary row per bucket.
+    """
+    ev = events.select(
+        key,
+        F.col(seconds).alias("t"),
+        F.col(order).alias("o"),
+        F.coalesce(F.col(flag), F.lit(False)).alias("flag"),
+    ).where(F.col("t").isNotNull())
+    ev = ev.withColumn("bucket", F.expr(f"t div {bucket_seconds}"))
+
+    firsts = ev.groupBy(key, "bucket").agg(F.min(F.struct("t", "o", "flag")).alias("first"))
+    by_bucket = Window.partitionBy(key).orderBy("bucket")
+    next_bucket = firsts.select(key, "bucket", F.lead("first").over(by_bucket).alias("next_first"))
+
+    in_bucket = Window.partitionBy(key, "bucket").orderBy("t", "o")
+    last_in_bucket = F.lead("t").over(in_bucket).isNull()
+    next_t = F.when(last_in_bucket, F.col("next_first.t")).otherwise(F.lead("t").over(in_bucket))
+    next_flag = F.when(last_in_bucket, F.col("next_first.flag")).otherwise(F.lead("flag").over(in_bucket))
+    steps = ev.join(next_bucket, [key, "bucket"]).select(
+        key,
+        "flag",
+        F.coalesce(next_t - F.col("t") <= gap_seconds, F.lit(False)).alias("followed"),
+        F.coalesce(next_flag, F.lit(False)).alias("next_flag"),
+    )
+    return steps.groupBy(key).agg(
+        F.count_if("flag").alias("flagged"),
+        F.count_if(F.col("flag") & F.col("followed")).alias("followed"),
+        F.count_if(F.col("flag") & F.col("followed") & F.col("next_flag")).alias("repeated"),
+    )

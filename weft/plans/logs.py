@@ -179,6 +179,21 @@ def log_host_sessions(spark, root, gap_seconds: int = 1800):
     )
 
 
+def log_status_transitions(spark, root, gap_seconds: int = 1800):
+    """Per host with failures: how many failed requests the host follows up within
+    the session gap, and the share of those follow-ups that fail again. Scanners
+    and broken clients fail in runs; a browser hitting one missing page does not."""
+    timed = logs.with_event_time(_clean(spark, root)).withColumn("failed", F.col("status") >= 400)
+    steps = sessions.follow_ups(timed, "host", "event_sec", "line_id", "failed", gap_seconds)
+    return steps.where(F.col("flagged") > 0).select(
+        "host",
+        F.col("flagged").alias("failures"),
+        "followed",
+        F.col("repeated").alias("repeated_failures"),
+        F.try_divide(F.col("repeated"), F.col("followed")).alias("repeat_share"),
+    )
+
+
 def host_features(clean: DataFrame) -> DataFrame:
     """Per host: request volume, failure share, mean size and the share of its
     requests in each quarter of the day."""
@@ -360,3 +375,22 @@ SELECT day, CAST(r AS INTEGER) AS rank, path, requests, failed FROM (
 WHERE r <= 10
 """
 )
+STATUS_TRANSITIONS_SQL = _over_clean(
+    """
+SELECT host, count(*) FILTER (WHERE failed) AS failures,
+       count(*) FILTER (WHERE failed AND next_sec - sec <= 1800) AS followed,
+       count(*) FILTER (WHERE failed AND next_sec - sec <= 1800 AND next_failed) AS repeated_failures,
+       count(*) FILTER (WHERE failed AND next_sec - sec <= 1800 AND next_failed)
+         / nullif(count(*) FILTER (WHERE failed AND next_sec - sec <= 1800), 0) AS repeat_share
+FROM (
+  SELECT host, failed, sec,
+         lead(sec) OVER (PARTITION BY host ORDER BY sec, line_id) AS next_sec,
+         lead(failed) OVER (PARTITION BY host ORDER BY sec, line_id) AS next_failed
+  FROM (SELECT host, line_id, status >= 400 AS failed,
+               CAST(day - DATE '1970-01-01' AS BIGINT) * 86400 + CAST(substr(ts_raw, 14, 2) AS INTEGER) * 3600
+                 + CAST(substr(ts_raw, 17, 2) AS INTEGER) * 60 + CAST(substr(ts_raw, 20, 2) AS INTEGER) AS sec
+        FROM clean))
+GROUP BY host
+HAVING count(*) FILTER (WHERE failed) > 0
+"""
+)
