@@ -74,9 +74,11 @@ def follow_ups(
     event within ``gap_seconds`` (so in the same session), and how many of those next
     events are flagged too (``repeated``).
 
-    Events are ordered by ``seconds``, then ``order``. As in ``sessions``, the per-row
-    window runs per (key, time bucket); the next event of a bucket's last row is the
-    first event of the key's next busy bucket, found from one summary row per bucket.
+    Events are ordered by ``seconds``, then ``order``. The per-row window runs per
+    (key, time bucket) and counts the steps inside each bucket; the same pass keeps
+    each bucket's first and last event. The step from a bucket's last event to the
+    next busy bucket's first is then found on one summary row per bucket, so the
+    events are shuffled once and no task holds more than one bucket of a key.
     """
     ev = events.select(
         key,
@@ -86,22 +88,26 @@ def follow_ups(
     ).where(F.col("t").isNotNull())
     ev = ev.withColumn("bucket", F.expr(f"t div {bucket_seconds}"))
 
-    firsts = ev.groupBy(key, "bucket").agg(F.min(F.struct("t", "o", "flag")).alias("first"))
-    by_bucket = Window.partitionBy(key).orderBy("bucket")
-    next_bucket = firsts.select(key, "bucket", F.lead("first").over(by_bucket).alias("next_first"))
-
     in_bucket = Window.partitionBy(key, "bucket").orderBy("t", "o")
-    last_in_bucket = F.lead("t").over(in_bucket).isNull()
-    next_t = F.when(last_in_bucket, F.col("next_first.t")).otherwise(F.lead("t").over(in_bucket))
-    next_flag = F.when(last_in_bucket, F.col("next_first.flag")).otherwise(F.lead("flag").over(in_bucket))
-    steps = ev.join(next_bucket, [key, "bucket"]).select(
+    near = F.coalesce(F.lead("t").over(in_bucket) - F.col("t") <= gap_seconds, F.lit(False))
+    steps = ev.withColumns({"near": near, "next_flag": F.coalesce(F.lead("flag").over(in_bucket), F.lit(False))})
+    buckets = steps.groupBy(key, "bucket").agg(
+        F.count_if("flag").alias("flagged"),
+        F.count_if(F.col("flag") & F.col("near")).alias("followed"),
+        F.count_if(F.col("flag") & F.col("near") & F.col("next_flag")).alias("repeated"),
+        F.min(F.struct("t", "o", "flag")).alias("first"),
+        F.max(F.struct("t", "o", "flag")).alias("last"),
+    )
+
+    by_bucket = Window.partitionBy(key).orderBy("bucket")
+    next_first = F.lead("first").over(by_bucket)
+    across = F.col("last.flag") & F.coalesce(next_first["t"] - F.col("last.t") <= gap_seconds, F.lit(False))
+    joined = buckets.select(
         key,
-        "flag",
-        F.coalesce(next_t - F.col("t") <= gap_seconds, F.lit(False)).alias("followed"),
-        F.coalesce(next_flag, F.lit(False)).alias("next_flag"),
+        "flagged",
+        (F.col("followed") + across.cast("long")).alias("followed"),
+        (F.col("repeated") + (across & F.coalesce(next_first["flag"], F.lit(False))).cast("long")).alias("repeated"),
     )
-    return steps.groupBy(key).agg(
-        F.count_if("flag").alias("flagged"),
-        F.count_if(F.col("flag") & F.col("followed")).alias("followed"),
-        F.count_if(F.col("flag") & F.col("followed") & F.col("next_flag")).alias("repeated"),
+    return joined.groupBy(key).agg(
+        F.sum("flagged").alias("flagged"), F.sum("followed").alias("followed"), F.sum("repeated").alias("repeated")
     )
