@@ -172,14 +172,15 @@ def brute_sessions(events, gap):
     return result
 
 
-def test_sessions_match_brute_force_across_buckets(spark):
+@pytest.mark.parametrize("bucket", [1, 37, 500, 100000])
+def test_sessions_match_brute_force_across_buckets(spark, bucket):
     import random
 
     rng = random.Random(3)
     events = [("hot", t) for t in sorted(rng.sample(range(0, 40000), 900))]
-    events += [("tail", t) for t in (0, 10, 1900, 1950, 5000)]
+    events += [("tail", t) for t in (0, 10, 1900, 1950, 5000, 5000)]
     df = spark.createDataFrame(events, "host string, sec long").withColumn("t", F.col("sec"))
-    got = {tuple(r) for r in sessions.sessions(df, "host", "sec", "t", gap_seconds=120, bucket_seconds=37).collect()}
+    got = {tuple(r) for r in sessions.sessions(df, "host", "sec", "t", gap_seconds=120, bucket_seconds=bucket).collect()}
     assert got == brute_sessions(events, 120)
 
 

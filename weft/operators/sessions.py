@@ -29,31 +29,27 @@ def sessions(
     """
     ev = events.select(key, seconds, time).withColumn("bucket", F.expr(f"{seconds} div {bucket_seconds}"))
 
-    last_in_bucket = ev.groupBy(key, "bucket").agg(F.max(seconds).alias("bucket_max"))
-    by_bucket = Window.partitionBy(key).orderBy("bucket")
-    previous_bucket = last_in_bucket.select(
-        key, "bucket", F.lag("bucket_max").over(by_bucket).alias("prev_bucket_max")
-    )
-
+    # Inside a bucket, a gap over the limit starts a new segment. Segment 0 holds the
+    # rows before the bucket's first such gap; whether they start a session depends
+    # on the key's previous busy bucket, which the segment summaries settle below.
     in_bucket = Window.partitionBy(key, "bucket").orderBy(seconds)
-    prev = F.coalesce(F.lag(seconds).over(in_bucket), F.col("prev_bucket_max"))
-    flagged = ev.join(previous_bucket, [key, "bucket"]).withColumn(
-        "is_start", prev.isNull() | ((F.col(seconds) - prev) > gap_seconds)
-    )
-    segmented = flagged.withColumn(
-        "segment",
-        F.sum(F.col("is_start").cast("int")).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-
+    breaks = (F.col(seconds) - F.lag(seconds).over(in_bucket) > gap_seconds).cast("int")
+    cumulative = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    segmented = ev.withColumn("segment", F.sum(F.coalesce(breaks, F.lit(0))).over(cumulative))
     segments = segmented.groupBy(key, "bucket", "segment").agg(
+        F.min(seconds).alias("first_sec"),
+        F.max(seconds).alias("last_sec"),
         F.min(time).alias("first_time"),
         F.max(time).alias("last_time"),
         F.count("*").alias("requests"),
     )
-    # Rows before a bucket's first start continue the latest session begun earlier.
-    opened = F.when(F.col("segment") > 0, F.struct("bucket", "segment"))
-    in_order = Window.partitionBy(key).orderBy("bucket", "segment").rowsBetween(Window.unboundedPreceding, 0)
-    labelled = segments.withColumn("session", F.last(opened, ignorenulls=True).over(in_order))
+
+    in_order = Window.partitionBy(key).orderBy("bucket", "segment")
+    gap_before = F.col("first_sec") - F.lag("last_sec").over(in_order)
+    starts = (F.col("segment") > 0) | F.coalesce(gap_before > gap_seconds, F.lit(True))
+    labelled = segments.withColumn(
+        "session", F.sum(starts.cast("int")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    )
     return labelled.groupBy(key, "session").agg(
         F.min("first_time").alias("session_start"),
         F.max("last_time").alias("session_end"),
