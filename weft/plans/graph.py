@@ -160,7 +160,9 @@ def query_session(g: G.Graph, spark: SparkSession) -> DataFrame:
 
 
 def graph_query_session(spark, root):
-    return query_session(load(spark, root), spark)
+    """Build the graph once and store it, so the questions read numbered edges
+    instead of each rebuilding them from the source tables."""
+    return query_session(_new_version(spark, load(spark, root), "graph-session"), spark)
 
 
 # DuckDB SQL stating the same results, for tests (stored tables registered as views by name).
