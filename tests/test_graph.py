@@ -29,6 +29,7 @@ ORACLES = [
     ("graph_user_activity_summary", "USER_ACTIVITY_SUMMARY_SQL"),
     ("graph_tag_popularity", "TAG_POPULARITY_SQL"),
     ("graph_tag_cooccurrence", "TAG_COOCCURRENCE_SQL"),
+    ("graph_follow_triangles", "FOLLOW_TRIANGLES_SQL"),
     ("graph_mutual_follows", "MUTUAL_FOLLOWS_SQL"),
 ]
 
@@ -196,3 +197,28 @@ def test_tag_cooccurrence_pools_equal_texts_and_skips_nulls(spark):
     tags = [(1, 1), (1, 2), (1, 3), (1, 4), (2, 3), (2, 2), (2, 2), (3, 5), (4, 1)]
     g = graph(spark, hashtags=hashtags, tags=tags)
     assert rows(G.tag_cooccurrence(g)) == [("a", "b", 2)]
+
+
+def test_triangles_ignore_direction_repeats_and_self_loops(spark):
+    # 1-2-3 is a triangle through both directions and a repeated edge; 3-4 hangs off it;
+    # 5 follows only itself; 6 has no links.
+    follows = [(1, 2), (2, 1), (2, 3), (2, 3), (3, 1), (3, 4), (5, 5)]
+    got = {r.user_id: (r.neighbours, r.triangles, r.clustering) for r in G.follow_triangles(graph(spark, follows=follows)).collect()}
+    assert got == {1: (2, 1, 1.0), 2: (2, 1, 1.0), 3: (3, 1, 1 / 3), 4: (1, 0, None), 5: (0, 0, None), 6: (0, 0, None)}
+
+
+def test_triangles_of_a_hot_hub_match_brute_force(spark):
+    import itertools
+    import random
+
+    rng = random.Random(5)
+    follows = [(1, v) for v in range(2, 60)] + [(rng.randrange(2, 60), rng.randrange(2, 60)) for _ in range(150)]
+    users = [(i, f"u{i}") for i in range(1, 60)]
+    links = {(min(a, b), max(a, b)) for a, b in follows if a != b}
+    adjacent = {i: set() for i, _ in users}
+    for a, b in links:
+        adjacent[a].add(b)
+        adjacent[b].add(a)
+    expected = {i: sum((min(p, q), max(p, q)) in links for p, q in itertools.combinations(adjacent[i], 2)) for i, _ in users}
+    got = {r.user_id: r.triangles for r in G.follow_triangles(graph(spark, users=users, follows=follows)).collect()}
+    assert got == expected

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import baskets, paths
+from weft.session import checkpoint
 
 EDGE_TYPES = ("Follows", "Sent", "Mentions", "Contains")
 NODE_LABELS = ("User", "Tweet", "Hashtag")
@@ -369,6 +370,55 @@ def mutual_follows(g: Graph) -> DataFrame:
     return both.where(F.col("directions") == 2).select("user_a", "user_b")
 
 
+def follow_triangles(g: Graph) -> DataFrame:
+    """Per user: ``neighbours`` (users linked by a follow either way), ``triangles``
+    (pairs of those neighbours linked to each other) and ``clustering`` (triangles
+    out of all neighbour pairs; null under two neighbours).
+
+    Each link is pointed from its end of lower (degree, id) to the other, and a user
+    lists pairs only among the neighbours it points to. No user points to more than
+    sqrt(2m) of m links, so a user followed by a third of the graph lists few pairs,
+    and every triangle is found once, at its lowest-ranked corner.
+    """
+    links = (
+        g.follows.where(F.col("src") != F.col("dst"))
+        .select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
+        .distinct()
+    )
+    ends = links.select(F.col("u").alias("id")).unionByName(links.select(F.col("v").alias("id")))
+    degree = ends.groupBy("id").agg(F.count("*").alias("neighbours"))
+    ranked = links.join(degree.select(F.col("id").alias("u"), F.col("neighbours").alias("du")), "u").join(
+        degree.select(F.col("id").alias("v"), F.col("neighbours").alias("dv")), "v"
+    )
+    u_first = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
+    # The pointed links are stored once; the degrees, the wedge self-join and the
+    # closing check all read them, so none of them rebuilds the link set.
+    pointed = checkpoint(
+        ranked.select(
+            F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("x"),
+            F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("y"),
+        )
+    )
+    stored_ends = pointed.select(F.col("x").alias("id")).unionByName(pointed.select(F.col("y").alias("id")))
+    stored_degree = stored_ends.groupBy("id").agg(F.count("*").alias("neighbours"))
+    wedges = pointed.join(pointed.select("x", F.col("y").alias("z")), "x").where(F.col("y") < F.col("z"))
+    undirected = pointed.select(F.least("x", "y").alias("y"), F.greatest("x", "y").alias("z"))
+    closed = wedges.join(undirected, ["y", "z"], "left_semi")
+    corners = closed.select(F.explode(F.array("x", "y", "z")).alias("id"))
+    per_user = corners.groupBy("id").agg(F.count("*").alias("triangles"))
+    stats = stored_degree.join(per_user, "id", "left")
+    joined = g.users.join(stats, g.users["user_id"] == stats["id"], "left")
+    n = F.coalesce(F.col("neighbours"), F.lit(0))
+    t = F.coalesce(F.col("triangles"), F.lit(0))
+    return joined.select(
+        "user_id",
+        "name",
+        n.alias("neighbours"),
+        t.alias("triangles"),
+        F.when(n >= 2, t / (n * (n - 1) / 2)).alias("clustering"),
+    )
+
+
 def follow_components(g: Graph) -> DataFrame:
     nodes = g.users.select(F.col("user_id").alias("id"))
     comps = paths.connected_components(nodes, g.follows)

@@ -125,6 +125,10 @@ def graph_tag_cooccurrence(spark, root):
     return G.tag_cooccurrence(load(spark, root))
 
 
+def graph_follow_triangles(spark, root):
+    return G.follow_triangles(load(spark, root))
+
+
 def graph_mutual_follows(spark, root):
     return G.mutual_follows(load(spark, root))
 
@@ -292,6 +296,16 @@ JOIN (SELECT DISTINCT c.src, h.tag FROM con c JOIN hashtags h ON h.hashtag_id =
   ON a.src = b.src AND a.tag < b.tag
 GROUP BY 1, 2
 """
+FOLLOW_TRIANGLES_SQL = GRAPH_SQL + """,
+links AS (SELECT DISTINCT least(src, dst) AS u, greatest(src, dst) AS v FROM fol WHERE src <> dst),
+und AS (SELECT u AS a, v AS b FROM links UNION ALL SELECT v, u FROM links),
+deg AS (SELECT a AS id, count(*) AS neighbours FROM und GROUP BY a),
+tri AS (SELECT n1.a AS id, count(*) AS triangles FROM und n1 JOIN und n2 ON n1.a = n2.a AND n1.b < n2.b
+        JOIN links l ON l.u = n1.b AND l.v = n2.b GROUP BY n1.a)
+SELECT us.user_id, us.name, coalesce(d.neighbours, 0) AS neighbours, coalesce(t.triangles, 0) AS triangles,
+       CASE WHEN d.neighbours >= 2 THEN coalesce(t.triangles, 0) / (d.neighbours * (d.neighbours - 1) / 2) END AS clustering
+FROM users us LEFT JOIN deg d ON d.id = us.user_id LEFT JOIN tri t ON t.id = us.user_id
+"""
 MUTUAL_FOLLOWS_SQL = GRAPH_SQL + """
 SELECT DISTINCT a.src AS user_a, a.dst AS user_b FROM fol a JOIN fol b ON a.src = b.dst AND a.dst = b.src
 WHERE a.src < a.dst
