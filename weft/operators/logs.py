@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.functions import logline
-from weft.session import checkpoint
 
 CLEAN_COLUMNS = ("line_id", "host", "ts_raw", "request", "status", "bytes", "day", "hour")
 
@@ -98,11 +97,11 @@ def status_counts(clean: DataFrame) -> DataFrame:
 def status_share(clean: DataFrame) -> DataFrame:
     """Share of every status among all clean rows.
 
-    The per-status counts are checkpointed, so the total is summed from them and
-    the clean log is read once."""
-    counts = checkpoint(clean.groupBy("status").agg(F.count("*").alias("n")))
-    total = counts.agg(F.sum("n")).scalar()
-    return counts.select("status", "n", (F.col("n") / total).alias("share")).orderBy("status")
+    The total is summed over the per-status counts, one row per distinct status,
+    so the single-partition window stays small and the clean log is read once."""
+    counts = clean.groupBy("status").agg(F.count("*").alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy())
+    return counts.select("status", "n", share.alias("share")).orderBy("status")
 
 
 def top_status_share(clean: DataFrame, k: int = 5) -> DataFrame:
