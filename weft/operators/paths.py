@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.session import checkpoint
+from weft.session import checkpoint, stored
 
 
 class NoConvergence(RuntimeError):
@@ -83,34 +83,45 @@ def trails(follows: DataFrame, hops: int = 3, starts: DataFrame | None = None) -
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: the smallest id of each node's undirected component.
 
-    Min-label propagation: each round every node takes the smallest label among
-    itself and its neighbours, until no label changes.
+    Nodes that only ``edges`` names are included; null ends are ignored. The large-star
+    and small-star steps of Kiveris et al. (2014) take turns: each links neighbours to the
+    smallest id in reach, so even a long chain is done after about log(n)^2 rounds, and a
+    hub's neighbours are joined to one number and never gathered in one list.
     """
-    undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = checkpoint(undirected.where(F.col("src") != F.col("dst")).distinct())
-    labels = checkpoint(nodes.select("id", F.col("id").alias("label")).distinct())
-    rounds = 0
+    ends = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    links = stored(ends.where(F.col("u") > F.col("v")).distinct(), "links")
+    before = None
     while True:
-        rounds += 1
-        if rounds > max_rounds:
-            raise NoConvergence(f"components passed {max_rounds} rounds")
-        offers = (
-            undirected.join(labels, undirected["src"] == labels["id"])
-            .groupBy("dst")
-            .agg(F.min("label").alias("offer"))
-        )
-        updated = labels.join(offers, labels["id"] == offers["dst"], "left").select(
-            "id",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
-        )
-        updated = checkpoint(updated)
-        if updated.where("changed").isEmpty():
-            return updated.select("id", F.col("label").alias("component"))
-        labels = updated.select("id", "label")
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+        links = stored(_small_star(_large_star(links)), "links")
+    alone = nodes.select("id").distinct().join(links.select(F.col("u").alias("id")), "id", "left_anti")
+    roots = links.select(F.col("v").alias("id")).distinct().join(alone, "id", "left_anti")
+    return (
+        links.select(F.col("u").alias("id"), F.col("v").alias("component"))
+        .unionByName(alone.select("id", F.col("id").alias("component")))
+        .unionByName(roots.select("id", F.col("id").alias("component")))
+    )
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's smallest neighbour (or itself)."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    low = both.groupBy("u").agg(F.min("v").alias("m"))
+    larger = links.select(F.col("v").alias("u"), F.col("u").alias("far"))
+    return larger.join(low, "u").select(F.col("far").alias("u"), F.least("u", "m").alias("v")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    low = links.groupBy("u").agg(F.min("v").alias("m"))
+    moved = links.join(low, "u").where(F.col("v") > F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(low.select("u", F.col("m").alias("v"))).distinct()
 
 
 def pagerank(

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,3 +39,20 @@ def checkpoint(df):
     """Materialise ``df`` to the reliable checkpoint folder and cut its lineage."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the work folder and read it back.
+
+    Like a checkpoint it cuts the lineage and survives a lost executor. Unlike one, the
+    table's size is known to the planner, so small results can be broadcast.
+    """
+    path = new_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Mark a stored table of a few fixed-width columns for broadcast if it has at most
+    ``max_rows`` rows; a larger one is returned as it is and joined by a shuffle."""
+    return F.broadcast(df) if df.count() <= max_rows else df
