@@ -37,8 +37,13 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept").select("doc_id")).dropDuplicates(["doc_id"])
+    """Keep one document of each group of near duplicates, and one row of each repeated id."""
+    found = stored(near_duplicates(docs), "near")
+    kept = _without(docs, found.where("not kept").select("doc_id"))
+    twice = found.where("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = small_side(stored(twice.select("doc_id"), "repeated"))
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
