@@ -103,7 +103,7 @@ def _windows(items: DataFrame) -> DataFrame:
     each = each.withColumn("key", F.slice("window", F.col("offset") + 1, size))
     counts = each.groupBy("key").agg(F.count("*").alias("n"))
     # Equally rare ones are told apart by their words, so that neighbouring windows agree.
-    best = each.join(counts, "key").groupBy("window").agg(F.min_by(F.struct("key", "offset", "items"), F.struct("n", "key", "offset")).alias("b"))
+    best = each.join(counts.hint("merge"), "key").groupBy("window").agg(F.min_by(F.struct("key", "offset", "items"), F.struct("n", "key", "offset")).alias("b"))
     keyed = best.select("window", "b.*")
     return keyed.mapInArrow(_name_shingles, "window array<bigint>, key array<bigint>, offset int, items array<string>, shingle bigint")
 

@@ -113,7 +113,8 @@ def _pieces(known: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     first = F.greatest(F.col("block") * BLOCK_WORDS - F.col("begin"), F.lit(0))
     after = F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("begin"), F.col("size"))
     parts = cut.select("source_no", "block", "row", first.alias("first"), (after - first).alias("words"))
-    return stored(filled.join(parts, ["source_no", "block"]).select("row", "first", "words", "shard", F.struct("source_no", "slot").alias("slot")), "pieces")
+    # Slots come from a few rows per source, so the planner would take them for a small side.
+    return stored(filled.hint("merge").join(parts, ["source_no", "block"]).select("row", "first", "words", "shard", F.struct("source_no", "slot").alias("slot")), "pieces")
 
 
 def permuted(place: np.ndarray, size: np.ndarray, keys: np.ndarray) -> np.ndarray:
