@@ -17,6 +17,7 @@ ORACLES = [
     ("log_status_share", "STATUS_SHARE_SQL"),
     ("log_top_status_share", "TOP_STATUS_SHARE_SQL"),
     ("log_status_by_day", "STATUS_BY_DAY_SQL"),
+    ("log_daily_bytes", "DAILY_BYTES_SQL"),
     ("log_host_counts", "HOST_COUNTS_SQL"),
     ("log_unique_hosts", "UNIQUE_HOSTS_SQL"),
     ("log_daily_hosts", "DAILY_HOSTS_SQL"),

@@ -67,6 +67,41 @@ def test_stream_status_counts_and_alerts(spark, tmp):
     assert alerts == [("10.0.0.7", datetime.datetime(2030, 2, 25, 10, 0), 25)]
 
 
+def test_alerts_are_written_once_and_count_late_failures(spark, tmp):
+    landing, out = f"{tmp}/in", f"{tmp}/alerts"
+    for k in range(3):
+        land(log_rows(spark, [(25 * k + i, 7, i % 10, 503) for i in range(25)]), tmp, landing, f"a{k}", time.time() + 5 * k)
+    # Five days later, with one more failure of the old window behind it.
+    later = [(900, "web-01", datetime.datetime(2030, 3, 2, 9), line(9, 1).replace("25/Feb", "02/Mar"))]
+    land(spark.createDataFrame(later, S.ACCESS_LOG), tmp, landing, "b", time.time() + 20)
+    land(log_rows(spark, [(901, 7, 3, 500)]), tmp, landing, "c", time.time() + 25)
+    SL.failing_host_alert_stream(spark, landing, out, f"{tmp}/ck").awaitTermination()
+    assert spark.read.parquet(f"{out}/alerts").count() == 1
+    assert rows(SL.read_alerts(spark, out)) == [("10.0.0.7", datetime.datetime(2030, 2, 25, 10, 0), 76)]
+
+
+def test_line_exactly_one_hour_late_is_counted(spark, tmp):
+    landing = f"{tmp}/in"
+    late = [(99, "web-01", datetime.datetime(2030, 2, 25, 9), line(1, 40).replace(":10:40:", ":09:40:"))]
+    land(log_rows(spark, [(1, 1, 40, 200)]), tmp, landing, "a", time.time())
+    land(spark.createDataFrame(late, S.ACCESS_LOG), tmp, landing, "b", time.time() + 5)
+    SL.window_traffic_stream(spark, landing, f"{tmp}/w", f"{tmp}/ck").awaitTermination()
+    got = {r.window_start: r.requests for r in SL.read_window_traffic(spark, f"{tmp}/w").collect()}
+    assert got[datetime.datetime(2030, 2, 25, 9, 40)] == 1
+
+
+def test_text_logs_keep_every_line_and_load_each_file_once(spark, tmp):
+    for name, first in (("a", 0), ("b", 10)):
+        os.makedirs(f"{tmp}/text", exist_ok=True)
+        with open(f"{tmp}/text/{name}.log", "w") as out:
+            out.write("\n".join([line(i % 3, first + i) for i in range(9)] + ["broken"]) + "\n")
+        M.load_log_text(spark, f"{tmp}/text", f"{tmp}/store")
+    assert M.load_log_text(spark, f"{tmp}/text", f"{tmp}/store") == 0
+    good = M.read_text_log(spark, f"{tmp}/store")
+    assert good.count() == 18 == good.select("line_id").distinct().count()
+    assert M.read_text_log(spark, f"{tmp}/store", valid=False).count() == 2
+
+
 def test_window_traffic_may_drop_only_very_late_lines(spark, tmp):
     on_time = log_rows(spark, [(i, 1, 40 + i, 200) for i in range(5)])
     # A line written two hours before the stream's latest time, arriving last.

@@ -155,3 +155,15 @@ def test_append_doubles_overwrite_resets(spark, tmp):
     assert spark.read.parquet(path).count() == 6
     T.write_table(table, path, "overwrite")
     assert spark.read.parquet(path).count() == 3
+
+
+def test_empty_first_and_very_long_fields_survive_a_round_trip(spark):
+    header = "Country:varchar,Capital:varchar,Population:int"
+    lines = [("f", 1, header), ("f", 2, ",Paris,5"), ("f", 3, "x" * 200_000 + ",y,6"), ("f", 4, '"a,b"' + ',"' + "q" * 9000 + '",7')]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    table = T.load_registry(df)
+    got = {r.line_no: (r.country, len(r.capital), r.population) for r in table.collect()}
+    assert got == {2: ("", 5, 5), 3: ("x" * 255, 1, 6), 4: ("a,b", 255, 7)}
+    out = T.csv_lines(table, ["country", "capital", "population"], ["file_name", "line_no"])
+    again = T.load_registry(out.select("file_name", "line_no", F.col("csv_line").alias("line")).unionByName(df.where("line_no = 1")))
+    assert sorted(table.collect()) == sorted(again.collect())

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: runs of plain characters or quoted parts, preceded by the line start or a comma.
-FIELD_PATTERN = r'(^|,)((?:[^,"]|"(?:[^"]|"")*(?:"|$))*)'
-QUOTED_PART = r'"((?:[^"]|"")*)(?:"|$)'
+# One field after its comma: runs of plain characters or quoted parts. Possessive repeats
+# keep no way back, so the length of a field does not use up the stack.
+FIELD_PATTERN = r',((?:[^,"]++|"(?:[^"]++|"")*+(?:"|$))*+)'
+QUOTED_PART = r'"((?:[^"]++|"")*+)(?:"|$)'
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 ASCII_SPACE = r"[ \t\n\x0B\f\r]"
 MAX_VARCHAR_BYTES = 255
@@ -22,7 +23,7 @@ TYPES = ("varchar", "int", "long")
 
 def split_fields(line: Column) -> Column:
     """The line's fields as an array of strings, quotes removed."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 2)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(
         raw, lambda f: F.regexp_replace(F.regexp_replace(f, QUOTED_PART, "$1"), '""', '"')
     )

@@ -17,7 +17,7 @@ from weft.functions import logline
 CLEAN_COLUMNS = ("line_id", "host", "ts_raw", "request", "status", "bytes", "day", "hour")
 
 
-def parse_log(access_log: DataFrame) -> DataFrame:
+def parse_log(access_log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw fields plus a never-null ``valid`` flag for each stored row, in one projection.
 
     Keep filters on ``valid`` above an aggregation (as ``clean_log`` does): a filter
@@ -25,14 +25,14 @@ def parse_log(access_log: DataFrame) -> DataFrame:
     expression inlined, which repeats the line pattern per check and, for a table
     that had to be spread over the cores, puts the parsing back into the scan task.
     """
-    fields = access_log.select("line_id", "received_at", "line", *logline.parse_line(F.col("line")))
+    fields = access_log.select("line_id", "received_at", "line", *keep, *logline.parse_line(F.col("line")))
     return fields.withColumn(
         "valid",
         logline.is_valid(*(F.col(c) for c in logline.FIELDS)),
     )
 
 
-def _typed(parsed: DataFrame, extra=()) -> DataFrame:
+def typed_lines(parsed: DataFrame, extra=()) -> DataFrame:
     return parsed.select(
         "line_id",
         "host",
@@ -55,13 +55,13 @@ def clean_log(access_log: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """The clean log: one typed row per valid ``line_id``; with ``keep_arrival``
     also ``received_at``."""
     valid = once_per_line(access_log).where("valid")
-    return _typed(valid, ["received_at"] if keep_arrival else [])
+    return typed_lines(valid, ["received_at"] if keep_arrival else [])
 
 
 def ingest_rows(access_log: DataFrame) -> DataFrame:
     """One row per ``line_id``: the clean columns for a valid line, the stored
     text for a failing one, and the ``valid`` verdict."""
-    typed = _typed(once_per_line(access_log), ["valid", "line"])
+    typed = typed_lines(once_per_line(access_log), ["valid", "line"])
     valid = F.col("valid")
     return typed.select(
         "line_id",
@@ -90,6 +90,17 @@ def duplicate_lines(access_log: DataFrame) -> DataFrame:
     )
 
 
+def daily_bytes(clean: DataFrame) -> DataFrame:
+    """Bytes per day and status class (first digit), with the share of the day's bytes that
+    error responses take; null if the day served none."""
+    size = F.col("bytes").cast("decimal(38,0)")
+    counts = clean.groupBy("day", F.floor(F.col("status") / 100).cast("int").alias("status_class")).agg(F.sum(size).cast("decimal(38,0)").alias("bytes"))
+    day = Window.partitionBy("day")
+    total, failed = F.sum("bytes").over(day), F.sum(F.when(F.col("status_class") >= 4, F.col("bytes")).otherwise(0)).over(day)
+    share = F.when(total > 0, failed.cast("double") / total.cast("double"))
+    return counts.withColumn("error_share", share)
+
+
 def status_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy("status").agg(F.count("*").alias("n")).orderBy("status")
 

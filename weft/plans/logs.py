@@ -102,6 +102,10 @@ def log_status_by_day(spark, root):
     return logs.status_by_day(_clean(spark, root))
 
 
+def log_daily_bytes(spark, root):
+    return logs.daily_bytes(_clean(spark, root))
+
+
 def log_host_counts(spark, root):
     return logs.host_counts(_clean(spark, root))
 
@@ -316,6 +320,11 @@ TOP_STATUS_SHARE_SQL = _over_clean(
     "(SELECT status, count(*) AS n FROM clean GROUP BY status ORDER BY n DESC, status LIMIT 5)"
 )
 STATUS_BY_DAY_SQL = _over_clean("SELECT day, status, count(*) AS n FROM clean GROUP BY day, status")
+DAILY_BYTES_SQL = _over_clean(
+    "SELECT day, status // 100 AS status_class, CAST(sum(bytes) AS DECIMAL(38,0)) AS bytes, "
+    "sum(sum(bytes) FILTER (WHERE status >= 400)) OVER (PARTITION BY day) / nullif(sum(sum(bytes)) OVER (PARTITION BY day), 0) AS error_share "
+    "FROM clean GROUP BY day, status // 100"
+)
 HOST_COUNTS_SQL = _over_clean("SELECT host, count(*) AS n FROM clean GROUP BY host")
 UNIQUE_HOSTS_SQL = _over_clean("SELECT count(DISTINCT host) AS hosts FROM clean")
 DAILY_HOSTS_SQL = _over_clean("SELECT day, count(DISTINCT host) AS hosts FROM clean GROUP BY day ORDER BY day")

@@ -11,7 +11,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per text line: ``line_id`` (unique within this read), ``server`` (the
-    source file), ``received_at`` (unknown, null) and ``line``."""
+    source file), ``received_at`` (unknown, null) and ``line``. To add files to a stored log
+    use ``weft.streaming.merge.load_log_text``, which numbers lines over all loads."""
     lines = spark.read.text(path)
     return lines.select(
         F.monotonically_increasing_id().alias("line_id"),

@@ -5,8 +5,8 @@ Lines are read from a landing folder in file order (one file per trigger by
 default), cleaned by the same expressions as the batch job, and counted once per
 ``line_id``. Ingest and status counts keep every seen ``line_id`` in the state
 store, because a copy may arrive any time later; for large logs use the RocksDB
-state store provider. The windowed jobs bound their state with a watermark on the
-written clock instead.
+state store provider, and so do the alerts. Windowed traffic bounds its state with a
+watermark on the written clock instead.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from weft.sources.schemas import ACCESS_LOG
 from weft.streaming import sinks
 
 
+ALERT_KEYS = ["host", "window_start"]
+
+
 def read_log_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
     return spark.readStream.schema(ACCESS_LOG).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
 
@@ -84,28 +87,28 @@ def read_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return counts.where(F.col("status").isNotNull()).orderBy("status")
 
 
-def _windowed(spark: SparkSession, source_dir: str, delay: str, files_per_trigger: int) -> DataFrame:
-    """Parsed lines with ``clock`` (null for invalid lines), ``status`` and ``valid``,
-    once per line id while within the watermark."""
+def _clocked(spark: SparkSession, source_dir: str, files_per_trigger: int) -> DataFrame:
+    """Parsed lines with ``clock`` (null for invalid lines), ``status`` and ``valid``."""
     parsed = logs.parse_log(read_log_stream(spark, source_dir, files_per_trigger))
     valid = F.col("valid")
-    timed = parsed.select(
+    return parsed.select(
         "line_id",
         "valid",
         F.when(valid, F.col("host")).alias("host"),
         F.when(valid, F.col("status_raw").try_cast("int")).alias("status"),
         F.when(valid, logline.clock_timestamp(logline.written_day(F.col("ts_raw")), F.col("ts_raw"))).alias("clock"),
     )
-    return timed.withWatermark("clock", delay).dropDuplicates(["line_id", "clock"])
 
 
 def window_traffic_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, delay: str = "1 hour", files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, delay: str = "1 hour 1 second", files_per_trigger: int = 1
 ) -> StreamingQuery:
-    """Requests and failures per ten-minute window of the written clock. Lines more
-    than ``delay`` behind the latest seen time may be dropped."""
+    """Requests and failures per ten-minute window of the written clock. Lines ``delay`` or
+    more behind the latest seen time may be dropped, so a line exactly an hour late counts."""
     counts = (
-        _windowed(spark, source_dir, delay, files_per_trigger)
+        _clocked(spark, source_dir, files_per_trigger)
+        .withWatermark("clock", delay)
+        .dropDuplicates(["line_id", "clock"])
         .groupBy(F.window("clock", "10 minutes"))
         .agg(F.count_if("valid").alias("requests"), F.count_if(F.col("valid") & (F.col("status") >= 400)).alias("failed"))
         .where(F.col("window").isNotNull())
@@ -119,29 +122,38 @@ def read_window_traffic(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def failing_host_alert_stream(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str,
-    checkpoint_dir: str,
-    threshold: int = 20,
-    delay: str = "4 days",
-    files_per_trigger: int = 1,
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, threshold: int = 20, files_per_trigger: int = 1
 ) -> StreamingQuery:
     """Hosts with at least ``threshold`` failed requests in a ten-minute window.
 
-    A (host, window) is written when it first reaches the threshold and again
-    when its count grows; the alert table keeps its first batch and latest count.
-    ``delay`` must cover the latest arrival for exact counts.
+    ``out_dir/alerts`` gets each (host, window) once, in the batch in which it reaches the
+    threshold. ``out_dir/counts`` gets its exact count whenever that grows, however late the
+    lines arrive, so the state keeps every failed line's id and every window.
     """
     failed = (
-        _windowed(spark, source_dir, delay, files_per_trigger)
+        _clocked(spark, source_dir, files_per_trigger)
+        .where(F.col("valid") & (F.col("status") >= 400))
+        .dropDuplicates(["line_id"])
         .groupBy("host", F.window("clock", "10 minutes"))
-        .agg(F.count_if(F.col("valid") & (F.col("status") >= 400)).alias("failed"))
+        .agg(F.count("*").alias("failed"))
         .where(F.col("failed") >= threshold)
         .select("host", logline.ntz_from_timestamp(F.col("window.start")).alias("window_start"), "failed")
     )
-    return _start(failed, checkpoint_dir, lambda b, i: sinks.write_batch(b, out_dir, i), mode="update")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        alerts = batch.select(*ALERT_KEYS)
+        earlier = sinks.read_or_none(spark, f"{out_dir}/alerts")
+        if earlier is not None:  # a replayed batch must not see what it wrote itself
+            alerts = alerts.join(earlier.where(F.col("batch") < batch_id).select(*ALERT_KEYS), ALERT_KEYS, "left_anti")
+        sinks.write_batch(batch, f"{out_dir}/counts", batch_id)
+        sinks.write_batch(alerts, f"{out_dir}/alerts", batch_id)
+        batch.unpersist()
+
+    return _start(failed, checkpoint_dir, handle, mode="update")
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.latest_per_key(spark, out_dir, ["host", "window_start"], ["failed"])
+    """Each alert with its latest count of failures."""
+    counts = sinks.latest_per_key(spark, f"{out_dir}/counts", ALERT_KEYS, ["failed"])
+    return sinks.read_batches(spark, f"{out_dir}/alerts", ALERT_KEYS).drop("batch").join(counts, ALERT_KEYS)

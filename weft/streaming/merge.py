@@ -25,6 +25,13 @@ from weft.session import checkpoint
 from weft.streaming.sinks import read_or_none
 
 
+def _in_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored keys between the batch's lowest and highest: the bounds reach the Parquet
+    scan, so a merge reads what may match and not every stored key."""
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(low, high)).select(key)
+
+
 def merge_log_batch(batch: DataFrame, table_dir: str) -> None:
     """Merge raw access-log rows into the stored log of ``table_dir``.
 
@@ -35,7 +42,7 @@ def merge_log_batch(batch: DataFrame, table_dir: str) -> None:
     rows = logs.ingest_rows(batch)
     stored = read_or_none(batch.sparkSession, table_dir)
     if stored is not None:
-        rows = rows.join(stored.select("line_id"), "line_id", "left_anti")
+        rows = rows.join(_in_range(stored, batch, "line_id"), "line_id", "left_anti")
     rows.write.mode("append").partitionBy("valid", "day").parquet(table_dir)
 
 
@@ -48,6 +55,41 @@ def read_merged_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).where(~F.col("valid").cast("boolean")).select("line_id", "line")
 
 
+def load_log_text(spark: SparkSession, path: str, store: str) -> int:
+    """Load the plain-text logs under ``path`` that ``store`` does not hold yet.
+
+    Text lines have no id, so every line of a new file is kept, however often it repeats,
+    and numbered after the stored ones. A file is known by its path. Each load writes a
+    folder of its own and then the list of its files, which commits it; a load that died
+    half-way is written again. If ``path`` has folders ``server=...``, their names become
+    the column ``server``, else it is the file. Returns the number of invalid lines loaded.
+    """
+    lines = spark.read.text(path).withColumn("file", F.col("_metadata.file_path"))
+    lines = lines if "server" in lines.columns else lines.withColumn("server", F.col("file"))
+    known, load, first = read_or_none(spark, f"{store}/files"), 0, 0
+    if known is not None:
+        lines = lines.join(known.select("file"), "file", "left_anti")
+        load = known.agg(F.max("load")).first()[0] + 1
+        held = spark.read.parquet(f"{store}/log").where(F.col("load") < load)
+        first = (held.agg(F.max("line_id")).first()[0] or 0) + 1
+    if lines.isEmpty():
+        return 0
+    raw = lines.select(
+        (F.monotonically_increasing_id() + first).alias("line_id"), F.lit(None).cast("timestamp").alias("received_at"), F.col("value").alias("line"), "server"
+    )
+    rows = logs.typed_lines(logs.parse_log(raw, keep=("server",)), ("server", "line", "valid"))
+    rows.write.mode("overwrite").partitionBy("valid").parquet(f"{store}/log/load={load}")
+    lines.select("file").distinct().write.mode("overwrite").parquet(f"{store}/files/load={load}")
+    return spark.read.parquet(f"{store}/log/load={load}").where(~F.col("valid").cast("boolean")).count()
+
+
+def read_text_log(spark: SparkSession, store: str, valid: bool = True) -> DataFrame:
+    """The clean lines of all committed loads, or with ``valid=False`` the quarantine."""
+    loads = spark.read.parquet(f"{store}/files").select("load").distinct()
+    rows = spark.read.parquet(f"{store}/log").join(loads, "load", "left_semi").where(F.col("valid").cast("boolean") == valid)
+    return rows.select("line_id", "server", *(logs.CLEAN_COLUMNS[1:] if valid else ["line"]))
+
+
 def committed_version(spark: SparkSession, store: str, log: str = "commits") -> int:
     commits = read_or_none(spark, f"{store}/{log}")
     if commits is None:
@@ -84,7 +126,7 @@ def merge_basket_batch(batch: DataFrame, store: str, compact_every: int = 8) ->
     version = committed_version(spark, store)
     parsed = B.parse_baskets(batch)
     if version:
-        seen = spark.read.parquet(f"{store}/seen").where(F.col("version") <= version).select("basket_id")
+        seen = _in_range(spark.read.parquet(f"{store}/seen").where(F.col("version") <= version), batch, "basket_id")
         parsed = parsed.join(seen, "basket_id", "left_anti")
     parsed = checkpoint(parsed)
     if parsed.isEmpty():
