@@ -144,7 +144,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at in sorted(found, reverse=True):
                 after = found[at]
                 found[at] = -1 if after is None else after if after >= stop else found.get(after, -1)
-            yield pa.RecordBatch.from_arrays([pa.array([path] * len(found)), pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["path", "at", "next"])
+            yield pa.RecordBatch.from_arrays([pa.array([path] * len(found), pa.string()), pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["path", "at", "next"])
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
