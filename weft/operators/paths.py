@@ -13,16 +13,11 @@ from pyspark.sql import functions as F
 from weft.session import checkpoint, stored
 
 
-class NoConvergence(RuntimeError):
-    """An iteration reached its safety cap before finishing."""
-
-
-def breadth_first(edges: DataFrame, seeds: DataFrame, max_levels: int = 100_000) -> DataFrame:
+def breadth_first(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Shortest hop counts from each seed: ``(seed, node, hops)``, seeds included at 0.
 
-    ``edges`` holds ``(src, dst)``; ``seeds`` holds ``seed``. Levels are unbounded:
-    the loop stops when a level adds no node. ``max_levels`` only guards against
-    a runaway loop and raises instead of cutting the answer short.
+    ``edges`` holds ``(src, dst)``; ``seeds`` holds ``seed``. The loop
+    stops when a level adds no node.
     """
     pairs = checkpoint(edges.select("src", "dst").distinct())
     frontier = checkpoint(seeds.select("seed", F.col("seed").alias("node")).distinct())
@@ -31,8 +26,6 @@ def breadth_first(edges: DataFrame, seeds: DataFrame, max_levels: int = 100_000)
     level = 0
     while True:
         level += 1
-        if level > max_levels:
-            raise NoConvergence(f"breadth-first search passed {max_levels} levels")
         step = frontier.join(pairs, frontier["node"] == pairs["src"]).select("seed", F.col("dst").alias("node"))
         fresh = checkpoint(step.distinct().join(visited, ["seed", "node"], "left_anti"))
         if fresh.isEmpty():
@@ -129,7 +122,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """``(id, rank)``: stationary PageRank with dangling mass spread evenly.
 
@@ -147,11 +139,7 @@ def pagerank(
     state = checkpoint(state)
     dangling_mass = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / total
-    rounds = 0
     while True:
-        rounds += 1
-        if rounds > max_rounds:
-            raise NoConvergence(f"PageRank passed {max_rounds} rounds")
         inflow = (
             weighted.join(state.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy("dst")
