@@ -1,5 +1,6 @@
 import datetime
 import decimal
+import json
 import math
 import os
 import tempfile
@@ -80,6 +81,17 @@ def sql_rows(con, sql):
     return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_sort_key)
 
 
+def _plain(row):
+    """A row's non-null values in order, for comparing JSON with SQL results."""
+    values = [str(v) if isinstance(v, datetime.date) else _norm(v) for v in row]
+    return tuple(round(float(v), 9) if isinstance(v, (int, float)) else v for v in values if v is not None)
+
+
+def assert_json_matches_sql(texts, con, sql):
+    got = sorted((_plain(json.loads(t).values()) for t in texts), key=str)
+    assert got == sorted((_plain(r) for r in con.execute(sql).fetchall()), key=str)
+
+
 def assert_matches_sql(df, con, sql):
     got, want = rows(df), sql_rows(con, sql)
     assert len(got) == len(want)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_matches_sql, rows
+from tests.conftest import assert_json_matches_sql, assert_matches_sql, rows
 from weft.operators import graph as G
 from weft.operators import paths
 from weft.plans import graph as plans
@@ -31,6 +31,8 @@ ORACLES = [
     ("graph_tag_cooccurrence", "TAG_COOCCURRENCE_SQL"),
     ("graph_follow_triangles", "FOLLOW_TRIANGLES_SQL"),
     ("graph_mutual_follows", "MUTUAL_FOLLOWS_SQL"),
+    ("graph_mention_reciprocity", "MENTION_RECIPROCITY_SQL"),
+    ("graph_follow_suggestions", "FOLLOW_SUGGESTIONS_SQL"),
 ]
 
 
@@ -114,8 +116,9 @@ def test_cosenders_with_hot_tweets_match_brute_force(spark):
     sent += [(rng.randint(1, 30), rng.randint(3, 20)) for _ in range(60)]
     g = graph(spark, users=users, tweets=tweets, sent=sent)
     want = brute_cosenders(sent)
-    for hot in (2, 5, 1000):
-        assert dict(rows(G.cosender_counts(g, hot_senders=hot))) == want
+    assert dict(rows(G.cosender_counts(g))) == want
+    best = sorted(want.values(), reverse=True)[:5]
+    assert [r.cosenders for r in G.top_cosenders(g, 5).collect()] == best
 
 
 def test_full_match_of_regular_expression(spark):
@@ -184,12 +187,48 @@ def test_upsert_numbers_after_stored_copies(spark):
     assert rows(G.upsert_edges(stored, batch, ids, ids)) == [(1, 2, 3), (1, 2, 4), (2, 1, 1)]
 
 
-def test_query_session_sees_rename_and_delete(spark, sf01):
-    answers = plans.graph_query_session(spark, sf01)
-    steps = {r.step for r in answers.select("step").distinct().collect()}
-    assert steps == set(range(1, 12))
-    renamed = answers.where("step = 9").count()
-    assert renamed == G.set_property(plans.load(spark, sf01), "Tobiah", "Tobi").users.where("name = 'Tobi'").count()
+RENAMED = "CASE WHEN name = 'Tobiah' THEN 'Tobi' ELSE name END"
+SESSION_SQL = [
+    plans.MENTIONED_VIA_TAGS_SQL,
+    plans.MAX_HOPS_SQL,
+    plans.MORE_FOLLOWED_THAN_SQL,
+    plans.LEAST_FOLLOWED_SQL,
+    plans.TOP_COSENDERS_SQL,
+    plans.TAGGED_WITH_PREFIX_SQL,
+    plans.COUNT_MATCHING_SQL,
+    plans.MOST_TAGGED_SQL,
+    f"SELECT * FROM ({plans.SET_PROPERTY_SQL}) WHERE name = 'Tobi'",
+    f"SELECT DISTINCT {RENAMED} AS name, text FROM ({plans.DISTANT_MENTIONS_SQL})",
+    f"SELECT count(*) FROM ({plans.DELETE_MENTIONED_SQL})",
+]
+
+
+def test_every_answer_of_the_query_session(spark, sf01, duck01):
+    answers = {}
+    for r in plans.graph_query_session(spark, sf01).collect():
+        answers.setdefault(r.step, []).append(r.row)
+    for step, sql in enumerate(SESSION_SQL, 1):
+        assert_json_matches_sql(answers.get(step, []), duck01, sql)
+
+
+def test_a_version_stores_only_changed_tables(spark, sf01):
+    first = plans.write_version(spark, plans.load(spark, sf01))
+    g = plans.read_version(spark, first)
+    second = plans.write_version(spark, G.set_property(g, "Tobiah", "Tobi"), first, g)
+    assert spark.read.parquet(f"{second}/version").first().changed == ["users"]
+    again = plans.read_version(spark, second)
+    assert again.users.where("name = 'Tobiah'").isEmpty()
+    assert again.follows.count() == g.follows.count()
+
+
+def test_communities_find_planted_groups(spark):
+    """Three rings of users who follow all of their group, with one follow between groups."""
+    groups = [range(1, 9), range(11, 19), range(21, 29)]
+    follows = [(a, b) for group in groups for a in group for b in group if a != b] + [(1, 11), (11, 21)]
+    g = graph(spark, users=[(u, "u") for group in groups for u in group] + [(99, "alone")], follows=follows)
+    found = dict(rows(G.communities(g)))
+    assert [len({found[u] for u in group}) for group in groups] == [1, 1, 1]
+    assert len(set(found.values())) == 4
 
 
 def test_tag_cooccurrence_pools_equal_texts_and_skips_nulls(spark):

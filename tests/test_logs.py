@@ -3,7 +3,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_matches_sql, rows
+from tests.conftest import assert_json_matches_sql, assert_matches_sql, rows
 from weft.operators import logs, sessions, sketches
 from weft.plans import logs as plans
 from weft.sources.schemas import ACCESS_LOG
@@ -31,7 +31,29 @@ ORACLES = [
     ("log_late_lines", "LATE_LINES_SQL"),
     ("log_top_paths", "TOP_PATHS_SQL"),
     ("log_status_transitions", "STATUS_TRANSITIONS_SQL"),
+    ("log_broken_links", "BROKEN_LINKS_SQL"),
 ]
+REPORT_SQL = {
+    "bad_rows": plans.BAD_ROWS_SQL,
+    "status_counts": plans.STATUS_COUNTS_SQL,
+    "top_status_share": plans.TOP_STATUS_SHARE_SQL,
+    "host_counts": plans.HOST_COUNTS_SQL,
+    "unique_hosts": plans.UNIQUE_HOSTS_SQL,
+    "daily_hosts": plans.DAILY_HOSTS_SQL,
+    "top_failing_hosts": plans.TOP_FAILING_HOSTS_SQL,
+    "hourly_traffic": plans.HOURLY_TRAFFIC_SQL,
+    "peak_hour_end": plans.PEAK_HOUR_END_SQL,
+    "size_stats": plans.SIZE_STATS_SQL,
+}
+
+
+def test_every_part_of_the_report(spark, sf01, duck01):
+    parts = {}
+    for r in plans.access_log_report(spark, sf01).collect():
+        parts.setdefault(r.report, []).append(r.row)
+    assert set(parts) == set(REPORT_SQL)
+    for name, sql in REPORT_SQL.items():
+        assert_json_matches_sql(parts[name], duck01, sql)
 
 
 @pytest.mark.parametrize("job,sql", ORACLES)

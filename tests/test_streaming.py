@@ -3,11 +3,12 @@ import os
 import shutil
 import time
 
+from pyspark.sql import functions as F
 
-
-from tests.conftest import rows
+from tests.conftest import assert_matches_sql, rows
 from weft.operators import baskets as B
 from weft.operators import logs, tables
+from weft.plans.logs import DAILY_REPORT_SQL
 from weft.sources import schemas as S
 from weft.streaming import baskets as SB
 from weft.streaming import logs as SL
@@ -190,3 +191,11 @@ def test_table_dense_ids_after_stream(spark, tmp):
     assert rows(tables.row_ids(loaded).select("file_name", "line_no", "row_id")) == [("a", 2, 0), ("a", 5, 1), ("b", 3, 2)]
 
 
+
+
+def test_daily_report_corrects_past_days(spark, sf01, duck01, tmp):
+    """Batches in any order, one of them twice, give the report of the whole log."""
+    log = spark.read.parquet(f"{sf01}/access_log.parquet")
+    for part in (1, 0, 1):
+        M.update_daily_report(log.where(F.col("line_id") % 2 == part), tmp)
+    assert_matches_sql(M.read_daily_report(spark, tmp), duck01, DAILY_REPORT_SQL)

@@ -167,3 +167,33 @@ def test_empty_first_and_very_long_fields_survive_a_round_trip(spark):
     out = T.csv_lines(table, ["country", "capital", "population"], ["file_name", "line_no"])
     again = T.load_registry(out.select("file_name", "line_no", F.col("csv_line").alias("line")).unionByName(df.where("line_no = 1")))
     assert sorted(table.collect()) == sorted(again.collect())
+
+
+def test_files_of_any_schema_load_by_their_headers(spark, tmp):
+    lines = files(
+        spark,
+        one=["A:int,B:varchar", "1,x", "1,x"],
+        turned=["b:varchar,a:INT", "y,2"],
+        twice=["a:long,a:long,:int", "3,99999999999999999999,5"],
+        wrong=["a:date", "1"],
+    )
+    T.load_by_header(lines, f"{tmp}/out")
+    headers = {r.file_name: (r.table, r.reason) for r in spark.read.parquet(f"{tmp}/out/headers").collect()}
+    assert headers["wrong"] == (None, "header")
+    assert headers["one"] == headers["turned"] != headers["twice"]
+    table = spark.read.parquet(f"{tmp}/out/table={headers['one'][0]}")
+    assert rows(table.select("a", "b")) == [(1, "x"), (1, "x"), (2, "y")]
+    got = rows(T.loaded_fields(spark, f"{tmp}/out").where("file_name in ('turned', 'twice')").drop("line_no"))
+    assert got == [
+        ("turned", 1, "b", "varchar", "y"),
+        ("turned", 2, "a", "int", "2"),
+        ("twice", 1, "a", "long", "3"),
+        ("twice", 2, "a", "long", None),
+        ("twice", 3, "", "int", "5"),
+    ]
+
+
+def test_registry_columns_are_found_by_name(spark):
+    lines = files(spark, turned=["Population:int,Country:varchar,Capital:varchar", "7,A,B"], lacks=["Country:varchar", "A"])
+    assert rows(T.load_registry(lines)) == [("turned", 2, "A", "B", 7)]
+    assert rows(T.bad_files(lines)) == [("lacks", "schema")]

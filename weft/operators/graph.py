@@ -11,11 +11,11 @@ from __future__ import annotations
 import dataclasses
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.operators import baskets, paths
-from weft.session import checkpoint
+from weft.session import checkpoint, stored
 
 EDGE_TYPES = ("Follows", "Sent", "Mentions", "Contains")
 NODE_LABELS = ("User", "Tweet", "Hashtag")
@@ -106,17 +106,6 @@ def edge_table(g: Graph) -> DataFrame:
 GRAPH_TABLES = ("users", "tweets", "hashtags", "follows", "sent", "mentions", "contains")
 
 
-def write_graph(g: Graph, path: str) -> str:
-    """Store every node and edge table of ``g`` under ``path``, one folder each."""
-    for name in GRAPH_TABLES:
-        getattr(g, name).write.mode("errorifexists").parquet(f"{path}/{name}")
-    return path
-
-
-def read_graph(spark: SparkSession, path: str) -> Graph:
-    return Graph(**{name: spark.read.parquet(f"{path}/{name}") for name in GRAPH_TABLES})
-
-
 def _named(g: Graph, name: str) -> DataFrame:
     return g.users.where(F.col("name") == F.lit(name)).select("user_id")
 
@@ -183,68 +172,38 @@ def least_followed(g: Graph, k: int = 5) -> DataFrame:
     return joined.orderBy("followers", F.asc_nulls_last("name"), "user_id").limit(k)
 
 
-def cosender_counts(g: Graph, hot_senders: int = 64) -> DataFrame:
+def cosender_counts(g: Graph, k: int | None = None) -> DataFrame:
     """``(user_id, cosenders)``: distinct users who sent one of the user's tweets by another edge.
 
-    A tweet with more than ``hot_senders`` distinct senders is hot. Pairs are only
-    listed for the other tweets, so no tweet adds more than ``hot_senders`` squared
-    rows. For hot tweets each user's reach is counted as the union of the sender
-    sets of the hot tweets it sent, computed once per distinct set of hot tweets.
+    A user's most-sent tweet gives its senders by their number alone; only the senders of
+    its other tweets are listed, to find those who are new. With ``k``, users who cannot be
+    among the k highest (their tweets' senders together are fewer than what the k best are
+    sure of) are left out before anything is listed.
     """
-    user_tweet = g.sent.select(F.col("src").alias("u"), F.col("dst").alias("t")).distinct()
-    senders = user_tweet.groupBy("t").agg(F.count("*").alias("senders"))
-    hot = senders.where(F.col("senders") > hot_senders).select("t")
-    hot_ut = user_tweet.join(hot, "t", "left_semi")
-    cold_ut = user_tweet.join(hot, "t", "left_anti")
-
-    a = cold_ut.select("t", "u")
-    b = cold_ut.select("t", F.col("u").alias("v"))
-    cold_pairs = a.join(b, "t").where(F.col("u") != F.col("v")).select("u", "v").distinct()
-
-    # A cold pair is already counted when v also sent one of u's hot tweets.
-    covered = (
-        cold_pairs.join(hot_ut, "u")
-        .join(hot_ut.select(F.col("u").alias("v"), "t"), ["v", "t"], "left_semi")
-        .select("u", "v")
-        .distinct()
-    )
-    cold_only = cold_pairs.join(covered, ["u", "v"], "left_anti").groupBy("u").agg(F.count("*").alias("cold"))
-
-    hot_sets = hot_ut.groupBy("u").agg(F.array_sort(F.collect_list("t")).alias("hot_set"))
-    set_members = (
-        hot_sets.select("hot_set")
-        .distinct()
-        .select("hot_set", F.explode("hot_set").alias("t"))
-        .join(hot_ut.select("t", F.col("u").alias("v")), "t")
-        .select("hot_set", "v")
-        .distinct()
-        .groupBy("hot_set")
-        .agg((F.count("*") - 1).alias("hot"))
-    )
-    hot_reach = hot_sets.join(set_members, "hot_set").select("u", "hot")
-
-    itself = (
-        g.sent.where(F.col("dup") >= 2).select(F.col("src").alias("u")).distinct().withColumn("self", F.lit(1))
+    user_tweet = checkpoint(g.sent.select(F.col("src").alias("u"), F.col("dst").alias("t")).distinct())
+    others = user_tweet.groupBy("t").agg((F.count("*") - 1).alias("others"))
+    placed = user_tweet.join(others, "t")
+    itself = g.sent.where(F.col("dup") >= 2).select(F.col("src").alias("u")).distinct().withColumn("self", F.lit(1))
+    bounds = placed.groupBy("u").agg(F.max(F.struct("others", "t")).alias("main"), F.sum("others").alias("all"))
+    own = F.coalesce("self", F.lit(0))
+    bounds = bounds.join(itself, "u", "left").select(
+        "u", F.col("main.t").alias("main"), (F.col("main.others") + own).alias("sure"), (F.col("all") + own).alias("most")
     )
-    everyone = user_tweet.select("u").distinct()
-    total = (
-        everyone.join(cold_only, "u", "left")
-        .join(hot_reach, "u", "left")
-        .join(itself, "u", "left")
-        .select(
-            F.col("u").alias("user_id"),
-            (F.coalesce("cold", F.lit(0)) + F.coalesce("hot", F.lit(0)) + F.coalesce("self", F.lit(0)))
-            .cast("bigint")
-            .alias("cosenders"),
-        )
-    )
-    return total.where(F.col("cosenders") > 0)
-
-
-def top_cosenders(g: Graph, k: int = 5, hot_senders: int = 64) -> DataFrame:
-    counts = cosender_counts(g, hot_senders)
+    bounds = checkpoint(bounds.where(F.col("most") > 0))
+    if k is not None:
+        floor = bounds.orderBy(F.desc("sure")).limit(k).agg(F.min("sure")).first()[0]
+        bounds = bounds.where(F.col("most") >= F.lit(floor))
+    rest = user_tweet.join(bounds.where(F.col("most") > F.col("sure")).select("u", "main"), "u").where(F.col("t") != F.col("main"))
+    senders = user_tweet.select(F.col("u").alias("v"), "t")
+    listed = rest.join(senders, "t").where(F.col("u") != F.col("v")).select("u", "main", "v").distinct()
+    new = listed.join(senders.withColumnRenamed("t", "main"), ["main", "v"], "left_anti").groupBy("u").agg(F.count("*").alias("new"))
+    total = F.col("sure") + F.coalesce("new", F.lit(0))
+    return bounds.join(new, "u", "left").select(F.col("u").alias("user_id"), total.cast("bigint").alias("cosenders"))
+
+
+def top_cosenders(g: Graph, k: int = 5) -> DataFrame:
     return (
-        g.users.join(counts, "user_id")
+        g.users.join(cosender_counts(g, k), "user_id")
         .select("user_id", "name", "cosenders")
         .orderBy(F.desc("cosenders"), F.asc_nulls_last("name"), "user_id")
         .limit(k)
@@ -306,11 +265,12 @@ def distant_mentions(g: Graph, hops: int = 3, tag_longer_than: int = 15) -> Data
     and T carries a hashtag longer than ``tag_longer_than`` characters."""
     long_tags = g.hashtags.where(F.length("tag") > tag_longer_than).select(F.col("hashtag_id").alias("dst"))
     tagged = g.contains.join(long_tags, "dst", "left_semi").select(F.col("src").alias("t")).distinct()
-    senders = g.sent.select(F.col("src").alias("d"), F.col("dst").alias("t")).distinct().join(tagged, "t", "left_semi")
-    walks = paths.trails(g.follows, hops, starts=senders.select(F.col("d").alias("start_id")))
     mentioned = g.mentions.select(F.col("src").alias("t"), F.col("dst").alias("b")).distinct().join(tagged, "t", "left_semi")
     followed = g.follows.select(F.col("src").alias("b"), F.col("dst").alias("a")).distinct()
-    candidates = mentioned.join(followed, "b").select("t", "a").distinct()
+    # Walks start at senders of tweets that have such a user A, and end only at these users.
+    candidates = checkpoint(mentioned.join(followed, "b").select("t", "a").distinct())
+    senders = g.sent.select(F.col("src").alias("d"), F.col("dst").alias("t")).distinct().join(candidates, "t", "left_semi")
+    walks = paths.trails(g.follows, hops, senders.select(F.col("d").alias("start_id")), candidates.select(F.col("a").alias("end_id")))
     # Users reached from any sender of each tweet. Joining senders with their walk
     # ends costs walks times tweets per sender, not senders squared for a tweet
     # that many users sent.
@@ -431,6 +391,63 @@ def follow_pagerank(g: Graph, damping: float = 0.85, tolerance: float = 1e-10) -
     return ranks.select(F.col("id").alias("user_id"), "rank")
 
 
+def mention_reciprocity(g: Graph) -> DataFrame:
+    """Per pair of users of whom one mentions the other: the tweets in which ``user_a``
+    mentions ``user_b`` (``a_to_b``) and the reverse. Who merely mentions the same account
+    is not paired, so a hot account adds one row per user it talks with."""
+    sent = g.sent.select(F.col("src").alias("x"), F.col("dst").alias("t")).distinct()
+    mentions = g.mentions.select(F.col("src").alias("t"), F.col("dst").alias("y")).distinct()
+    told = sent.join(mentions, "t").where(F.col("x") != F.col("y"))
+    pair = told.groupBy(F.least("x", "y").alias("user_a"), F.greatest("x", "y").alias("user_b"))
+    return pair.agg(F.count_if(F.col("x") < F.col("y")).alias("a_to_b"), F.count_if(F.col("x") > F.col("y")).alias("b_to_a"))
+
+
+def follow_suggestions(g: Graph, k: int = 5) -> DataFrame:
+    """``(user_id, suggested_id, via)``: per user the ``k`` accounts it does not follow yet
+    that most of those it follows do (``via`` of them), ties by the smaller id.
+
+    The ranking is planned as a window group limit, so only k rows per user and task are
+    shuffled for it.
+    """
+    pairs = checkpoint(g.follows.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    first = pairs.select(F.col("src").alias("user_id"), F.col("dst").alias("w"))
+    second = pairs.select(F.col("src").alias("w"), F.col("dst").alias("suggested_id"))
+    counts = first.join(second, "w").where(F.col("user_id") != F.col("suggested_id")).groupBy("user_id", "suggested_id").agg(F.count("*").alias("via"))
+    fresh = counts.join(pairs.toDF("user_id", "suggested_id"), ["user_id", "suggested_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("via"), "suggested_id"))
+    return fresh.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "suggested_id", "via")
+
+
+def communities(g: Graph, rounds: int = 12) -> DataFrame:
+    """``(user_id, community)``: groups of users with many more follows inside than chance gives.
+
+    Every user starts alone. In each round half of the users (chosen by the hash of id and
+    round, so neighbours do not swap places forever) move to the neighbouring community that
+    raises modularity most: follows shared with it, less those expected from its size. So a
+    large community draws no one by size alone. ``rounds`` bounds how long groups are
+    refined; after any number every user has a community, those without follows their own.
+    """
+    pairs = g.follows.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    links = stored(pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))), "links")
+    total = float(links.count() or 1)
+    degrees = links.groupBy(F.col("src").alias("user_id")).agg(F.count("*").alias("degree"))
+    start = g.users.select("user_id").join(degrees, "user_id", "left")
+    labels = stored(start.select("user_id", F.col("user_id").alias("community"), F.coalesce("degree", F.lit(0)).alias("degree")), "labels")
+    for turn in range(rounds):
+        sizes = labels.groupBy("community").agg(F.sum("degree").alias("size"))
+        heard = links.join(labels.select(F.col("user_id").alias("src"), "community"), "src").groupBy(F.col("dst").alias("user_id"), "community").agg(F.count("*").alias("n"))
+        stay = labels.select("user_id", "community", F.lit(0).cast("bigint").alias("n"))
+        options = heard.unionByName(stay).groupBy("user_id", "community").agg(F.sum("n").alias("n")).join(sizes, "community")
+        options = options.join(labels.select("user_id", F.col("community").alias("now"), "degree"), "user_id")
+        others = F.col("size") - F.when(F.col("community") == F.col("now"), F.col("degree")).otherwise(0)
+        gain = F.col("n") - F.col("degree") * others / total
+        best = F.max_by("community", F.struct(gain, -F.col("community"))).alias("best")
+        moved = options.groupBy("user_id").agg(best, F.first("now").alias("now"), F.first("degree").alias("degree"))
+        moves = F.pmod(F.xxhash64("user_id", F.lit(turn)), F.lit(2)) == 0
+        labels = stored(moved.select("user_id", F.when(moves, F.col("best")).otherwise(F.col("now")).alias("community"), "degree"), "labels")
+    return labels.select("user_id", "community")
+
+
 def upsert_edges(stored: DataFrame, batch: DataFrame, src_ids: DataFrame, dst_ids: DataFrame) -> DataFrame:
     """New edges of one type, numbered after the copies already stored.
 

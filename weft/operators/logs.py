@@ -101,6 +101,27 @@ def daily_bytes(clean: DataFrame) -> DataFrame:
     return counts.withColumn("error_share", share)
 
 
+def broken_links(access_log: DataFrame) -> DataFrame:
+    """``(referrer, url, requests)``: pages whose links led to a missing URL (status 404).
+
+    The referrer is the quoted text after the response size; lines without one are left
+    out. Only lines with the status in its place are parsed.
+    """
+    missing = parse_log(access_log.where(F.col("line").contains('" 404 ')), keep=())
+    quoted = F.regexp_extract("line", logline.LINE_PATTERN + r' "([^"]*)"', len(logline.FIELDS) + 1)
+    links = missing.select("line_id", "valid", "status_raw", quoted.alias("referrer"), F.get(F.split("request", " "), 1).alias("url"))
+    once = links.dropDuplicates(["line_id"]).where("valid and status_raw = '404'").where(~F.col("referrer").isin("", "-"))
+    return once.groupBy("referrer", "url").agg(F.count("*").alias("requests"))
+
+
+def daily_report(clean: DataFrame) -> DataFrame:
+    """``(day, requests, failed, hosts, peak_hour)`` per written day; the busiest hour is
+    labelled by its end."""
+    per_hour = clean.groupBy("day", "host", "hour").agg(F.count("*").alias("n"), F.count_if(F.col("status") >= 400).alias("failed"))
+    days = per_hour.groupBy("day").agg(F.sum("n").alias("requests"), F.sum("failed").alias("failed"), F.count_distinct("host").alias("hosts"))
+    return days.join(peak_hours(clean, True).select("day", F.col("label").alias("peak_hour")), "day")
+
+
 def status_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy("status").agg(F.count("*").alias("n")).orderBy("status")
 

@@ -7,10 +7,12 @@ and lets a lost executor recompute from the last round only.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.session import checkpoint, stored
+from weft.session import checkpoint, new_path, stored
 
 
 def breadth_first(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -39,10 +41,11 @@ def breadth_first(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     return result
 
 
-def trails(follows: DataFrame, hops: int = 3, starts: DataFrame | None = None) -> DataFrame:
+def trails(follows: DataFrame, hops: int = 3, starts: DataFrame | None = None, ends: DataFrame | None = None) -> DataFrame:
     """Distinct ``(start_id, end_id)`` joined by a walk of ``hops`` pairwise different edges.
 
-    ``follows`` holds ``(src, dst, dup)``; an edge is the whole triple. After two
+    ``follows`` holds ``(src, dst, dup)``; an edge is the whole triple. ``starts``
+    (``start_id``) and ``ends`` (``end_id``) limit where three-step walks begin and end. After two
     steps a walk only needs to remember the edges it used that leave its current
     node (the first edge when it is back at its start, the second when that was a
     self-loop), so walks collapse to a few keys per (start, node) before the last join.
@@ -66,6 +69,8 @@ def trails(follows: DataFrame, hops: int = 3, starts: DataFrame | None = None) -
         F.when(F.col("x") == F.col("y"), F.struct(F.col("y").alias("dst"), F.col("d2").alias("dup"))).alias("ex2"),
     ).distinct()
     e3 = follows.select(F.col("src").alias("y"), F.col("dst").alias("z"), F.col("dup").alias("d3"))
+    if ends is not None:
+        e3 = e3.join(ends.select(F.col("end_id").alias("z")).distinct(), "z", "left_semi")
     step = keyed.join(e3, "y")
     reused_1 = F.coalesce((F.col("ex1.dst") == F.col("z")) & (F.col("ex1.dup") == F.col("d3")), F.lit(False))
     reused_2 = F.coalesce((F.col("ex2.dst") == F.col("z")) & (F.col("ex2.dup") == F.col("d3")), F.lit(False))
@@ -126,13 +131,19 @@ def pagerank(
     """``(id, rank)``: stationary PageRank with dangling mass spread evenly.
 
     ``rank(v) = (1 - d)/N + d * (sum over u -> v of rank(u)/out(u) + dangling/N)``.
-    Power iteration stops once the L1 change of a round is below ``tolerance``.
+    Power iteration stops once the L1 change of a round is below ``tolerance``. The links
+    are stored in buckets by source, so a round shuffles ranks and sums but no link.
     """
+    spark = nodes.sparkSession
     ids = checkpoint(nodes.select("id").distinct())
     total = ids.count()
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     out = links.groupBy("src").agg(F.count("*").alias("out"))
-    weighted = checkpoint(links.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
+    weighted = links.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
+    table, path = f"links_{uuid.uuid4().hex}", new_path(spark, "links")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    weighted.repartition(buckets, "src").write.bucketBy(buckets, "src").sortBy("src").option("path", path).saveAsTable(table)
+    weighted = spark.table(table)
     state = ids.join(out, ids["id"] == out["src"], "left").select(
         "id", F.col("out").isNull().alias("dangling"), F.lit(1.0 / total).alias("rank")
     )
@@ -159,4 +170,5 @@ def pagerank(
         ).first()
         state = fresh.select("id", "dangling", "rank")
         if change < tolerance:
+            spark.sql(f"DROP TABLE {table}")
             return state.select("id", "rank")

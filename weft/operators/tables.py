@@ -8,12 +8,12 @@ of ``name:type`` fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions import fields
 from weft.functions.compare import compare
-from weft.session import checkpoint
+from weft.session import checkpoint, stored
 
 # The registry table: column names and declared types, in header order.
 REGISTRY_COLUMNS = (("country", "varchar"), ("capital", "varchar"), ("population", "int"))
@@ -38,49 +38,104 @@ def _header_fields(line: Column) -> Column:
     return F.transform(F.split(line, ","), one)
 
 
-def file_status(lines: DataFrame, columns=REGISTRY_COLUMNS) -> DataFrame:
-    """``(file_name, reason)`` for every file; ``reason`` is null for a loadable file.
+def file_headers(lines: DataFrame) -> DataFrame:
+    """``(file_name, columns, reason)`` for every file: the ``name, type`` fields of its
+    header and why it cannot be loaded, null if it can.
 
-    ``header``: a header field has no colon or an unknown type. ``schema``: the
-    header is well formed but names other columns than the table's.
-    ``field_count``: a data line has a different number of fields than the header.
+    ``header``: a header field has no colon or an unknown type. ``field_count``: a data line
+    has a different number of fields than the header.
     """
     clean = _lines(lines)
     known = F.array(*[F.lit(t) for t in fields.TYPES])
-    expected = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(t).alias("type")) for n, t in columns])
     headers = clean.where(F.col("line_no") == 1).select("file_name", _header_fields(F.col("line")).alias("h"))
-    headers = headers.select(
-        "file_name",
-        F.size("h").alias("width"),
-        F.forall("h", lambda x: x["has_colon"] & F.array_contains(known, x["type"])).alias("well_formed"),
-        (F.transform("h", lambda x: F.struct(x["name"].alias("name"), x["type"].alias("type"))) == expected).alias(
-            "matches"
-        ),
-    )
     widths = clean.where(F.col("line_no") > 1).select("file_name", F.size(fields.split_fields(F.col("line"))).alias("n"))
     ranges = widths.groupBy("file_name").agg(F.min("n").alias("lo"), F.max("n").alias("hi"))
-    joined = headers.join(ranges, "file_name", "left")
-    reason = (
-        F.when(~F.col("well_formed"), "header")
-        .when(~F.col("matches"), "schema")
-        .when(F.col("lo").isNotNull() & ((F.col("lo") != F.col("width")) | (F.col("hi") != F.col("width"))), "field_count")
+    reason = F.when(~F.forall("h", lambda x: x["has_colon"] & F.array_contains(known, x["type"])), "header").when(
+        (F.col("lo") != F.size("h")) | (F.col("hi") != F.size("h")), "field_count"
     )
-    return joined.select("file_name", reason.alias("reason"))
+    columns = F.transform("h", lambda x: F.struct(x["name"].alias("name"), x["type"].alias("type")))
+    return headers.join(ranges, "file_name", "left").select("file_name", columns.alias("columns"), reason.alias("reason"))
+
+
+def file_status(lines: DataFrame, columns=REGISTRY_COLUMNS) -> DataFrame:
+    """``file_headers`` for loading into one table with ``columns``: a well-formed file that
+    lacks one of them, by name and type, is rejected as ``schema``."""
+    expected = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(t).alias("type")) for n, t in columns])
+    lacking = F.size(F.array_except(expected, "columns")) > 0
+    reason = F.when((F.coalesce("reason", F.lit("")) != "header") & lacking, "schema").otherwise(F.col("reason"))
+    return file_headers(lines).withColumn("reason", reason)
 
 
 def bad_files(lines: DataFrame, columns=REGISTRY_COLUMNS) -> DataFrame:
-    return file_status(lines, columns).where(F.col("reason").isNotNull())
+    return file_status(lines, columns).where(F.col("reason").isNotNull()).select("file_name", "reason")
+
+
+def _data_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Fields ``f`` of every data line of the accepted files, with their other columns."""
+    data = _lines(lines).where(F.col("line_no") > 1).join(accepted, "file_name")
+    return data.withColumn("f", fields.split_fields(F.col("line"))).drop("line")
 
 
 def load_registry(lines: DataFrame, columns=REGISTRY_COLUMNS, status: DataFrame | None = None) -> DataFrame:
-    """One typed row per data line of every loadable file:
-    ``file_name, line_no`` and the declared columns."""
+    """One typed row per data line of every loadable file: ``file_name, line_no`` and the
+    declared columns, found by their names in the file's header."""
     status = file_status(lines, columns) if status is None else status
-    good = status.where(F.col("reason").isNull()).select("file_name")
-    data = _lines(lines).where(F.col("line_no") > 1).join(good, "file_name", "left_semi")
-    split = data.select("file_name", "line_no", fields.split_fields(F.col("line")).alias("f"))
-    typed = [fields.coerce(F.try_element_at("f", F.lit(i + 1)), kind).alias(name) for i, (name, kind) in enumerate(columns)]
-    return split.select("file_name", "line_no", *typed)
+    good = status.where(F.col("reason").isNull()).select("file_name", F.col("columns.name").alias("names"))
+    place = lambda name: (F.array_position("names", name) - 1).cast("int")
+    typed = [fields.coerce(F.get("f", place(name)), kind).alias(name) for name, kind in columns]
+    return _data_lines(lines, good).select("file_name", "line_no", *typed)
+
+
+# Header names hold no colon, so columns named with one never clash with a file's own.
+SOURCE_COLUMNS = ("source:file", "source:line")
+
+
+def _column_name(column) -> str:
+    """The header's name; a repeated or empty one gets its count: ``a``, ``a:2``, ``:1``."""
+    return column["name"] if column["nth"] == 1 and column["name"] else f"{column['name']}:{column['nth']}"
+
+
+def load_by_header(lines: DataFrame, path: str) -> None:
+    """Load files of any columns, each described by its own header, into new tables.
+
+    ``path/table=k`` gets the files of one schema: columns are matched by name, so their
+    order may differ between files. Each row also has its file and line
+    (``SOURCE_COLUMNS``). ``path/headers`` lists every file with its columns, its table, and
+    the reason if it was rejected.
+    """
+    spark = lines.sparkSession
+    names, key = F.col("columns.name"), lambda c: F.concat(c["name"], F.lit(":"), c["nth"])
+    nth = lambda x, i: F.size(F.filter(F.slice(names, 1, i + 1), lambda n: n == x["name"]))
+    numbered = F.transform("columns", lambda x, i: F.struct(x["name"].alias("name"), nth(x, i).alias("nth"), x["type"].alias("type")))
+    headers = stored(file_headers(lines).withColumn("columns", numbered), "headers")
+    schemas = headers.where("reason is null").select(F.array_sort("columns").alias("schema")).distinct()
+    schemas = stored(dense_index(schemas, [F.asc("schema")], "table"), "schemas")
+    tables = headers.withColumn("schema", F.when(F.col("reason").isNull(), F.array_sort("columns"))).join(schemas, "schema", "left")
+    tables.select("file_name", "columns", "table", "reason").write.parquet(f"{path}/headers")
+    accepted = spark.read.parquet(f"{path}/headers").where("reason is null").select("file_name", F.transform("columns", key).alias("keys"), "table")
+    split = stored(_data_lines(lines, accepted), "fields")
+    for schema, table in schemas.select("schema", "table").toLocalIterator():
+        place = lambda c: F.array_position("keys", f"{c['name']}:{c['nth']}")
+        typed = [fields.coerce(F.get("f", (place(c) - 1).cast("int")), c["type"]).alias(_column_name(c)) for c in schema]
+        source = [F.col(c).alias(name) for c, name in zip(("file_name", "line_no"), SOURCE_COLUMNS)]
+        split.where(F.col("table") == table).select(*source, *typed).write.parquet(f"{path}/table={table}")
+
+
+def loaded_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Every field of the tables that ``load_by_header`` wrote, one per row:
+    ``file_name, line_no, position, name, type, value``, with the value as text."""
+    headers = spark.read.parquet(f"{path}/headers").where("reason is null")
+    out = spark.createDataFrame([], "file_name string, line_no bigint, name string, nth int, type string, value string")
+    for table, schema in headers.select("table", F.array_sort("columns")).distinct().toLocalIterator():
+        cells = [
+            F.struct(F.lit(c["name"]).alias("name"), F.lit(c["nth"]).alias("nth"), F.lit(c["type"]).alias("type"), F.col(f"`{_column_name(c)}`").cast("string").alias("value"))
+            for c in schema
+        ]
+        source = [F.col(f"`{name}`").alias(c) for c, name in zip(("file_name", "line_no"), SOURCE_COLUMNS)]
+        rows = spark.read.parquet(f"{path}/table={table}").select(*source, F.explode(F.array(*cells)).alias("c"))
+        out = out.unionByName(rows.select("file_name", "line_no", "c.*"))
+    places = headers.select("file_name", F.posexplode("columns").alias("i", "c")).select("file_name", (F.col("i") + 1).alias("position"), "c.name", "c.nth")
+    return out.join(places, ["file_name", "name", "nth"]).select("file_name", "line_no", "position", "name", "type", "value")
 
 
 def dense_index(df: DataFrame, order: list[Column], name: str, start: int = 0) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from weft.operators import graph as G
 from weft.session import new_path
 from weft.sources.tables import read_table
+from weft.streaming.sinks import read_or_none
 
 EDGE_SOURCES = (("Follows", "follows"), ("Sent", "sent"), ("Mentions", "mentions"), ("Contains", "contains"))
 
@@ -83,18 +84,41 @@ def graph_most_tagged(spark, root, k: int = 1):
     return G.most_tagged(load(spark, root), k)
 
 
-def _new_version(spark: SparkSession, g: G.Graph, name: str) -> G.Graph:
-    return G.read_graph(spark, G.write_graph(g, new_path(spark, name)))
+GRAPH_TABLES = ("users", "tweets", "hashtags", "follows", "sent", "mentions", "contains")
+
+
+def write_version(spark: SparkSession, g: G.Graph, base: str | None = None, before: G.Graph | None = None) -> str:
+    """Store ``g`` as a new version and return its folder. Only tables that differ from
+    ``before`` are written; the others stay in ``base``, the version or the folder of source
+    tables that ``before`` was read from."""
+    path = new_path(spark, "graph")
+    changed = [t for t in GRAPH_TABLES if before is None or getattr(g, t) is not getattr(before, t)]
+    for table in changed:
+        getattr(g, table).write.parquet(f"{path}/{table}")
+    spark.createDataFrame([(base, changed)], "base string, changed array<string>").write.parquet(f"{path}/version")
+    return path
+
+
+def read_version(spark: SparkSession, path: str) -> G.Graph:
+    """The graph stored at ``path`` by ``write_version``, or loaded from source tables."""
+    version = read_or_none(spark, f"{path}/version")
+    if version is None:
+        return load(spark, path)
+    base, changed = version.first()
+    tables = {t: spark.read.parquet(f"{path}/{t}") for t in changed}
+    return read_version(spark, base).replace(**tables) if base else G.Graph(**tables)
 
 
 def graph_set_property(spark, root, old: str = "Tobiah", new: str = "Tobi"):
     """Rename users, store the updated graph as a new version and return its users."""
-    return _new_version(spark, G.set_property(load(spark, root), old, new), "graph-renamed").users
+    g = load(spark, root)
+    return read_version(spark, write_version(spark, G.set_property(g, old, new), root, g)).users
 
 
 def graph_delete_mentioned(spark, root, name: str = "Orlin"):
     """Delete mentioned users, store the updated graph as a new version and return its users."""
-    return _new_version(spark, G.delete_mentioned(load(spark, root), name), "graph-deleted").users
+    g = load(spark, root)
+    return read_version(spark, write_version(spark, G.delete_mentioned(g, name), root, g)).users
 
 
 def graph_trails(spark, root, hops: int = 3):
@@ -133,13 +157,25 @@ def graph_mutual_follows(spark, root):
     return G.mutual_follows(load(spark, root))
 
 
-def query_session(g: G.Graph, spark: SparkSession) -> DataFrame:
-    """The eleven graph questions in order on one graph. The rename (step 9) and
+def graph_mention_reciprocity(spark, root):
+    return G.mention_reciprocity(load(spark, root))
+
+
+def graph_follow_suggestions(spark, root, k: int = 5):
+    return G.follow_suggestions(load(spark, root), k)
+
+
+def graph_communities(spark, root):
+    return G.communities(load(spark, root))
+
+
+def query_session(spark: SparkSession, version: str) -> DataFrame:
+    """The eleven graph questions in order on one stored graph. The rename (step 9) and
     the deletion (step 11) change the graph that later steps see.
 
     Returns ``(step, question, row)`` with each answer row as JSON.
     """
-    answers = []
+    g, answers = read_version(spark, version), []
 
     def ask(step, question, df):
         answers.append(df.select(F.lit(step).alias("step"), F.lit(question).alias("question"), F.to_json(F.struct(*df.columns)).alias("row")))
@@ -152,10 +188,11 @@ def query_session(g: G.Graph, spark: SparkSession) -> DataFrame:
     ask(6, "tagged_with_prefix", G.tagged_with_prefix(g, "flashsale", "we"))
     ask(7, "count_matching", G.count_matching(g, ".*run.*"))
     ask(8, "most_tagged", G.most_tagged(g, 1))
-    g = _new_version(spark, G.set_property(g, "Tobiah", "Tobi"), "graph-session")
+    version = write_version(spark, G.set_property(g, "Tobiah", "Tobi"), version, g)
+    g = read_version(spark, version)
     ask(9, "set_property", g.users.where(F.col("name") == "Tobi"))
     ask(10, "distant_mentions", G.distant_mentions(g, 3, 15))
-    g = _new_version(spark, G.delete_mentioned(g, "Orlin"), "graph-session")
+    g = read_version(spark, write_version(spark, G.delete_mentioned(g, "Orlin"), version, g))
     ask(11, "delete_mentioned", g.users.agg(F.count("*").alias("users_left")))
     out = answers[0]
     for part in answers[1:]:
@@ -166,7 +203,7 @@ def query_session(g: G.Graph, spark: SparkSession) -> DataFrame:
 def graph_query_session(spark, root):
     """Build the graph once and store it, so the questions read numbered edges
     instead of each rebuilding them from the source tables."""
-    return query_session(_new_version(spark, load(spark, root), "graph-session"), spark)
+    return query_session(spark, write_version(spark, load(spark, root)))
 
 
 # DuckDB SQL stating the same results, for tests (stored tables registered as views by name).
@@ -289,6 +326,17 @@ SELECT u.user_id, u.name,
   (SELECT count(DISTINCT src) FROM men WHERE dst = u.user_id) AS mentioned_in
 FROM users u
 """
+MENTION_RECIPROCITY_SQL = GRAPH_SQL + """,
+told AS (SELECT DISTINCT s.src AS x, m.dst AS y, s.dst AS t FROM snt s JOIN men m ON m.src = s.dst WHERE s.src <> m.dst)
+SELECT least(x, y) AS user_a, greatest(x, y) AS user_b,
+       count(*) FILTER (x < y) AS a_to_b, count(*) FILTER (x > y) AS b_to_a FROM told GROUP BY 1, 2
+"""
+FOLLOW_SUGGESTIONS_SQL = GRAPH_SQL + """,
+pairs AS (SELECT DISTINCT src, dst FROM fol WHERE src <> dst),
+counts AS (SELECT a.src AS user_id, b.dst AS suggested_id, count(*) AS via FROM pairs a JOIN pairs b ON b.src = a.dst
+           WHERE a.src <> b.dst AND NOT EXISTS (SELECT 1 FROM pairs p WHERE p.src = a.src AND p.dst = b.dst) GROUP BY 1, 2)
+SELECT * FROM counts QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY via DESC, suggested_id) <= 5
+"""
 TAG_COOCCURRENCE_SQL = GRAPH_SQL + """
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(DISTINCT a.src) AS tweets
 FROM (SELECT DISTINCT c.src, h.tag FROM con c JOIN hashtags h ON h.hashtag_id = c.dst WHERE h.tag IS NOT NULL) a

@@ -106,6 +106,10 @@ def log_daily_bytes(spark, root):
     return logs.daily_bytes(_clean(spark, root))
 
 
+def log_broken_links(spark, root):
+    return logs.broken_links(_raw(spark, root))
+
+
 def log_host_counts(spark, root):
     return logs.host_counts(_clean(spark, root))
 
@@ -403,3 +407,17 @@ GROUP BY host
 HAVING count(*) FILTER (WHERE failed) > 0
 """
 )
+
+BROKEN_LINKS_SQL = CHECKED_LOG_SQL + r"""
+SELECT referrer, url, count(*) AS requests
+FROM (SELECT DISTINCT line_id, split_part(request, ' ', 2) AS url,
+             regexp_extract(line, '^\S+ \S+ \S+ \[[^\]]*\] "[^"]*" \S+ \S+ "([^"]*)"', 1) AS referrer
+      FROM checked WHERE valid AND status_raw = '404')
+WHERE referrer NOT IN ('', '-') GROUP BY 1, 2
+"""
+DAILY_REPORT_SQL = _over_clean("""
+SELECT day, sum(n) AS requests, sum(failed) AS failed, any_value(hosts) AS hosts,
+       printf('%02d:00', arg_max(hour, n * 100 - hour) + 1) AS peak_hour
+FROM (SELECT day, hour, count(*) AS n, count(*) FILTER (status >= 400) AS failed FROM clean GROUP BY 1, 2)
+JOIN (SELECT day, count(DISTINCT host) AS hosts FROM clean GROUP BY day) USING (day) GROUP BY day
+""")

@@ -28,13 +28,14 @@ def with_row_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def registry_load(spark, root):
-    """Load the files, list rejected ones, store the table and a copy clustered by
-    population, and return the stored table."""
+    """Load the files into a stored table with a copy clustered by population; rejected files
+    are listed with their reasons in a table beside them. Returns the stored table."""
     lines = _lines(spark, root)
     status = checkpoint(T.file_status(lines))
-    for row in status.where(F.col("reason").isNotNull()).orderBy("file_name").collect():
-        print(f"rejected {row.file_name}: {row.reason}")
     out = new_path(spark, "registry")
+    rejected = status.where(F.col("reason").isNotNull()).select("file_name", "reason")
+    T.write_table(rejected, f"{out}/rejected", mode="errorifexists")
+    print(f"registry load: {rejected.count()} rejected files listed under {out}/rejected")
     table = T.load_registry(lines, status=status)
     T.write_table(table, f"{out}/table", mode="errorifexists")
     stored = spark.read.parquet(f"{out}/table")

@@ -9,6 +9,9 @@ which is written last, and a batch that dies half-way leaves an uncommitted
 version that the next run overwrites. The stored table is the latest compacted
 base plus the newer deltas.
 
+``update_daily_report``: the merged log with a report per day, of which a batch rewrites
+only the days it has lines of.
+
 ``merge_edge_batch``: new edges of all types are numbered after the stored
 parallel copies and appended in one write.
 """
@@ -18,10 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weft.functions import logline
 from weft.operators import baskets as B
 from weft.operators import graph as G
 from weft.operators import logs
-from weft.session import checkpoint
+from weft.session import checkpoint, small_side
 from weft.streaming.sinks import read_or_none
 
 
@@ -55,6 +59,26 @@ def read_merged_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).where(~F.col("valid").cast("boolean")).select("line_id", "line")
 
 
+def update_daily_report(batch: DataFrame, store: str) -> None:
+    """Merge raw log rows into ``store`` and bring its daily report up to date.
+
+    Only the days that the batch has lines of are counted again, from their stored lines,
+    so late lines correct past days. A repeated batch, or one that died half-way and runs
+    again, gives the same report.
+    """
+    spark = batch.sparkSession
+    merge_log_batch(batch, f"{store}/log")
+    days = checkpoint(logs.parse_log(batch).where("valid").select(logline.written_day(F.col("ts_raw")).alias("day")).distinct())
+    touched = read_merged_log(spark, f"{store}/log").join(small_side(days, 100_000), "day", "left_semi")
+    report = logs.daily_report(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    report.partitionBy("day").parquet(f"{store}/report")
+
+
+def read_daily_report(spark: SparkSession, store: str) -> DataFrame:
+    report = spark.read.parquet(f"{store}/report")
+    return report.select(F.col("day").cast("date").alias("day"), "requests", "failed", "hosts", "peak_hour")
+
+
 def load_log_text(spark: SparkSession, path: str, store: str) -> int:
     """Load the plain-text logs under ``path`` that ``store`` does not hold yet.
 
