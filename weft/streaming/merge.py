@@ -184,6 +184,9 @@ def merge_edge_batch(nodes: G.Graph, batch: DataFrame, store: str) -> None:
     """Merge raw ``(edge_type, src, dst)`` rows into the stored edges of ``store``."""
     spark = batch.sparkSession
     stored = read_or_none(spark, store)
+    if stored is not None:
+        low, high = batch.agg(F.min("src"), F.max("src")).first()
+        stored = stored.where(F.col("src").between(low, high))
     parts = []
     for edge_type, (src_table, dst_table) in EDGE_ENDS.items():
         raw = batch.where(F.col("edge_type") == edge_type).select("src", "dst")
