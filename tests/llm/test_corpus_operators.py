@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from weft.llm import mixing
 from weft.llm import near_duplicates as near
 from weft.llm.decontamination import contamination_report, find_passages
 from weft.llm.host_reputation import host_reputation, judge_urls
@@ -96,7 +97,8 @@ def test_passages_match_brute_force(spark):
     assert contamination_report(table(docs, "doc_id"), table(items, "item_id").limit(0)).where("contaminated").isEmpty()
 
 
-def test_mix_meets_targets_and_keeps_texts(spark):
+def test_mix_meets_targets_and_keeps_texts(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BUCKET_ROWS", 40)
     rng = random.Random(4)
     rows = [(i, "\n".join(f"w{rng.random():.3f} z" for _ in range(rng.randint(0, 120))), rng.choice(["a", "a", "a", "b", "é", None])) for i in range(300)]
     docs = spark.createDataFrame([*rows, (900, None, "a"), (901, "only one", "tiny")], "doc_id bigint, text string, source string")
@@ -110,9 +112,14 @@ def test_mix_meets_targets_and_keeps_texts(spark):
     assert all(abs(taken - target) <= 130 for target, taken in by_source.values())
     assert abs(sum(t for t, _ in by_source.values()) - 1.5 * total) < 1
     texts = {i: t for i, t, _ in rows} | {901: "only one"}
+    filled = {}
     for piece in mixed_texts(docs).collect():
+        slot = (piece.source_no, piece.slot)
+        filled[slot] = filled.get(slot, 0) + piece.words
         assert piece.text.split() == texts[piece.doc_id].split()[piece.first : piece.first + piece.words]
         assert piece.text.strip() in texts[piece.doc_id]
+    assert max(filled.values()) == mixing.BLOCK_WORDS
+    assert sum(filled.values()) == sum(taken for _, taken in by_source.values())
     assert mix_report(docs.limit(0)).count() == 0
 
 

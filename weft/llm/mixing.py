@@ -26,7 +26,7 @@ from weft.session import small_side, stored
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
 SHARD_SLOTS = 65_536
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 WEIGHTS = (5, 2, 1)
 
 
