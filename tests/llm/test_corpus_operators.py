@@ -123,6 +123,15 @@ def test_mix_meets_targets_and_keeps_texts(spark, monkeypatch):
     assert mix_report(docs.limit(0)).count() == 0
 
 
+def test_mixed_texts_skip_any_leading_white_space(spark):
+    texts = ["\none two three", "\t\r\n\x0b\f one two", "\nsingle", " \tlast word\n", "plain text"]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    pieces = mixed_texts(docs).collect()
+    assert {p.doc_id for p in pieces} == set(range(len(texts)))
+    for piece in pieces:
+        assert piece.text.split() == texts[piece.doc_id].split()[piece.first : piece.first + piece.words]
+
+
 def test_index_permutations():
     for size in (1, 2, 3, 17, 1000):
         for key in (0, 99):

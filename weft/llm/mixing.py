@@ -154,7 +154,7 @@ def mixed_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     """
     known, pieces = plan_mix(docs, text=text, doc_id=doc_id)
     uses = pieces.join(known.select("row", "doc_id"), "row").groupBy("doc_id").agg(F.collect_list(F.struct("shard", "slot", "first", "words")).alias("uses"))
-    words = F.split(F.ltrim(F.col("text")), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    words = F.split(F.ltrim(F.col("text"), F.lit(" \t\n\x0b\f\r")), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).dropDuplicates(["doc_id"])
     split = texts.join(uses, "doc_id").select("doc_id", "uses", F.explode(F.array(words)).alias("w"))
     cut = F.transform("uses", lambda u: F.struct(u.alias("u"), F.array_join(F.slice("w", (u["first"] + 1).cast("int"), u["words"].cast("int")), "").alias("text")))
