@@ -132,6 +132,15 @@ def test_mixed_texts_skip_any_leading_white_space(spark):
         assert piece.text.split() == texts[piece.doc_id].split()[piece.first : piece.first + piece.words]
 
 
+def test_mix_holds_documents_without_an_id_or_with_a_shared_one(spark):
+    texts = [f"a{i} b{i} c{i}" + " d" * i for i in range(60)]
+    docs = spark.createDataFrame([(None if i % 2 else i % 4, t, "a") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    pieces = mixed_texts(docs).collect()
+    assert {w for p in pieces for w in p.text.split()} == {w for t in texts for w in t.split()}
+    assert all(len(p.text.split()) == p.words for p in pieces)
+    assert sum(p.words for p in pieces) == sum(r.taken for r in mix_report(docs).collect())
+
+
 def test_index_permutations():
     for size in (1, 2, 3, 17, 1000):
         for key in (0, 99):

@@ -54,19 +54,28 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     return table.select("source", "source_no", "source_size", F.least(limit, F.col("weight") * level).alias("target"))
 
 
-def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id", seed: int = 11) -> tuple[DataFrame, DataFrame]:
+def plan_mix(
+    docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id", seed: int = 11, row: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Two stored tables: the documents, and the pieces of them that the mix takes.
 
-    Documents: ``row, doc_id, source_no, source_size, target, size``, sizes in words.
+    Documents: ``row, doc_id, key, source_no, source_size, target, size``, sizes in words.
+    ``row`` is the column of that name, if given, which must number the rows of a stored
+    table; otherwise they are numbered here. ``key`` spreads and orders the documents: a hash
+    of the id, or of the text where there is no id.
     Pieces: ``row, first, words, shard, slot``, where ``first`` counts the document's words
     from 0. Pieces with the same shard and slot form a block. Null and empty texts have no
     words and no piece; a null source is a source like any other; repeated rows are taken
     as documents of their own.
     """
     counted = docs.select(
-        F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
+        (F.col(row) if row else F.monotonically_increasing_id()).alias("row"),
+        F.col(doc_id).alias("doc_id"),
+        F.xxhash64(F.col(doc_id), F.when(F.col(doc_id).isNull(), F.col(text))).alias("key"),
+        F.col(source).alias("source"),
+        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
     )
-    sized = stored(counted.withColumn("row", F.monotonically_increasing_id()), "sizes")
+    sized = stored(counted, "sizes")
     targets = stored(source_targets(sized), "targets")
     known = sized.join(small_side(targets, 100_000), sized["source"].eqNullSafe(targets["source"])).drop("source")
     known = stored(known, "documents")
@@ -100,10 +109,10 @@ def _pieces(known: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
 
     # Where a document begins among its source's words: buckets of documents are summed
     # first, so that no source has to pass through one task.
-    rows = Window.partitionBy("source_no", "bucket").orderBy("doc_id", "size", "row")
+    rows = Window.partitionBy("source_no", "bucket").orderBy("doc_id", "size", "key", "row")
     per_source = known.groupBy("source_no").agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("buckets"))
     placed = known.where("size > 0").join(small_side(stored(per_source, "buckets"), 100_000), "source_no")
-    placed = placed.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.col("buckets")))
+    placed = placed.withColumn("bucket", F.pmod("key", F.col("buckets")))
     before = F.sum("size").over(Window.partitionBy("source_no").orderBy("bucket")) - F.col("size")
     offsets = placed.groupBy("source_no", "bucket").agg(F.sum("size").alias("size")).select("source_no", "bucket", before.alias("base"))
     begin = F.col("base") + F.sum("size").over(rows) - F.col("size")
@@ -150,13 +159,15 @@ def mixed_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     """The mix itself: ``shard, source_no, slot, doc_id, first, words, text``, one row per
     piece of a document. White space inside a piece is kept as it is.
 
-    Rows that share an id must share their text, or each text is cut at the other's words.
+    Texts are stored with a row number and found by it, so documents without an id or with
+    the id of another one are mixed like any other.
     """
-    known, pieces = plan_mix(docs, text=text, doc_id=doc_id)
-    uses = pieces.join(known.select("row", "doc_id"), "row").groupBy("doc_id").agg(F.collect_list(F.struct("shard", "slot", "first", "words")).alias("uses"))
+    columns = [F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), "source"]
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), *columns), "texts")
+    _, pieces = plan_mix(texts, row="row")
+    uses = pieces.groupBy("row").agg(F.collect_list(F.struct("shard", "slot", "first", "words")).alias("uses"))
     words = F.split(F.ltrim(F.col("text"), F.lit(" \t\n\x0b\f\r")), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).dropDuplicates(["doc_id"])
-    split = texts.join(uses, "doc_id").select("doc_id", "uses", F.explode(F.array(words)).alias("w"))
+    split = texts.join(uses, "row").select("doc_id", "uses", F.explode(F.array(words)).alias("w"))
     cut = F.transform("uses", lambda u: F.struct(u.alias("u"), F.array_join(F.slice("w", (u["first"] + 1).cast("int"), u["words"].cast("int")), "").alias("text")))
     rows = split.select("doc_id", F.explode(cut).alias("p"))
     return rows.select("p.u.shard", "p.u.slot.source_no", "p.u.slot.slot", "doc_id", "p.u.first", "p.u.words", "p.text")
