@@ -19,9 +19,19 @@ from weft.llm.toxicity import REJECT_FROM, score_toxicity, train_toxicity, train
 from weft.session import small_side, stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in ``ids``; rows without an id stay."""
-    return docs.join(small_side(stored(ids.distinct(), "rejected")), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``, which only true copies share: the id, or a hash of id and text
+    where there is no id or where different texts have the same one."""
+    both = F.xxhash64("doc_id", "text")
+    texts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(both).alias("low"), F.max(both).alias("high"))
+    shared = stored(texts.where("low < high").select("doc_id", F.lit(True).alias("_shared")), "shared-ids")
+    key = F.when(F.col("doc_id").isNull() | F.col("_shared"), both).otherwise(F.col("doc_id"))
+    return docs.join(small_side(shared), "doc_id", "left").withColumn("_key", key)
+
+
+def _without(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """``keyed`` without the rows whose key is in the only column of ``keys``."""
+    return keyed.join(small_side(stored(keys.toDF("_key").distinct(), "rejected")), "_key", "left_anti")
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,18 +47,21 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of each repeated id."""
-    found = stored(near_duplicates(docs), "near")
-    kept = _without(docs, found.where("not kept").select("doc_id"))
-    twice = found.where("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
-    repeated = small_side(stored(twice.select("doc_id"), "repeated"))
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    """Keep one document of each group of near duplicates, and one row of each repeated document."""
+    keyed = _keyed(docs)
+    found = stored(near_duplicates(keyed, doc_id="_key"), "near")
+    kept = _without(keyed, found.where("not kept").select("doc_id"))
+    twice = found.where("kept").groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").alias("n")).where("n > 1")
+    repeated = small_side(stored(twice.select("_key"), "repeated"))
+    once = kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.join(repeated, "_key", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    return _without(docs, find_passages(docs, read(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id"))
+    keyed = _keyed(docs)
+    found = find_passages(keyed, read(spark, sf_dir, "benchmark"), doc_id="_key")
+    return _without(keyed, found.where("n_hit > 0").select("doc_id")).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -186,3 +186,16 @@ def test_pipeline_stages_keep_clean_documents_and_columns(spark, sf01):
         assert docs.columns == columns and 0.7 * before < docs.count() < before, name
         before = docs.count()
     assert contamination_report(docs, spark.read.parquet(f"{sf01}/benchmark.parquet")).where(F.col("contaminated")).isEmpty()
+
+
+def test_pipeline_tells_documents_with_one_id_apart(spark, tmp):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(6)]
+    a, b, c, d, e, leak = texts
+    spark.createDataFrame([(1, leak)], "item_id bigint, text string").write.parquet(f"{tmp}/benchmark.parquet")
+    rows = [(1, a), (1, b), (1, b), (2, c), (3, c), (3, d), (None, e), (None, e), (None, a), (2, leak), (None, leak)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    once = corpus_pipeline.deduplicate(spark, docs, tmp)
+    assert sorted(r.text for r in once.collect()) == sorted(texts)
+    clean = corpus_pipeline.decontaminate(spark, docs, tmp)
+    assert sorted(r.text for r in clean.collect()) == sorted(t for _, t in rows if t != leak)
