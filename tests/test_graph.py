@@ -1,3 +1,7 @@
+import collections
+import itertools
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -231,6 +235,18 @@ def test_communities_find_planted_groups(spark):
     assert len(set(found.values())) == 4
 
 
+def test_no_merge_improves_communities(spark):
+    """Two large groups whose members each follow only two of it, and a long chain."""
+    rng = random.Random(3)
+    follows = {(u, rng.randrange(start, start + 150)) for start in (0, 150) for u in range(start, start + 150) for _ in range(2)}
+    follows = sorted((a, b) for a, b in follows | {(u, u + 1) for u in range(299, 400)} if a != b)
+    found = dict(rows(G.communities(graph(spark, users=[(u, "u") for u in range(401)], follows=follows))))
+    size = collections.Counter(found[u] for pair in follows for u in pair)
+    shared = collections.Counter(frozenset((found[a], found[b])) for a, b in follows)
+    for a, b in itertools.combinations(size, 2):
+        assert shared[frozenset((a, b))] * 2 * len(follows) <= size[a] * size[b]
+
+
 def test_tag_cooccurrence_pools_equal_texts_and_skips_nulls(spark):
     hashtags = [(1, "a"), (2, "b"), (3, "a"), (4, None), (5, "c")]
     tags = [(1, 1), (1, 2), (1, 3), (1, 4), (2, 3), (2, 2), (2, 2), (3, 5), (4, 1)]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import dataclasses
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.operators import baskets, paths
@@ -418,34 +418,85 @@ def follow_suggestions(g: Graph, k: int = 5) -> DataFrame:
     return fresh.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "suggested_id", "via")
 
 
-def communities(g: Graph, rounds: int = 12) -> DataFrame:
+def communities(g: Graph) -> DataFrame:
     """``(user_id, community)``: groups of users with many more follows inside than chance gives.
 
-    Every user starts alone. In each round half of the users (chosen by the hash of id and
-    round, so neighbours do not swap places forever) move to the neighbouring community that
-    raises modularity most: follows shared with it, less those expected from its size. So a
-    large community draws no one by size alone. ``rounds`` bounds how long groups are
-    refined; after any number every user has a community, those without follows their own.
+    Every user starts alone and moves to the neighbouring community that raises modularity
+    most, until no user gains by moving. Then each community becomes one node and the same
+    is done on the smaller graph, until nothing merges. Modularity weighs shared follows
+    against those expected from a community's size, so a large one draws no one by size
+    alone. Users without follows are their own community.
     """
     pairs = g.follows.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    links = stored(pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))), "links")
-    total = float(links.count() or 1)
-    degrees = links.groupBy(F.col("src").alias("user_id")).agg(F.count("*").alias("degree"))
-    start = g.users.select("user_id").join(degrees, "user_id", "left")
-    labels = stored(start.select("user_id", F.col("user_id").alias("community"), F.coalesce("degree", F.lit(0)).alias("degree")), "labels")
-    for turn in range(rounds):
-        sizes = labels.groupBy("community").agg(F.sum("degree").alias("size"))
-        heard = links.join(labels.select(F.col("user_id").alias("src"), "community"), "src").groupBy(F.col("dst").alias("user_id"), "community").agg(F.count("*").alias("n"))
-        stay = labels.select("user_id", "community", F.lit(0).cast("bigint").alias("n"))
-        options = heard.unionByName(stay).groupBy("user_id", "community").agg(F.sum("n").alias("n")).join(sizes, "community")
-        options = options.join(labels.select("user_id", F.col("community").alias("now"), "degree"), "user_id")
-        others = F.col("size") - F.when(F.col("community") == F.col("now"), F.col("degree")).otherwise(0)
-        gain = F.col("n") - F.col("degree") * others / total
-        best = F.max_by("community", F.struct(gain, -F.col("community"))).alias("best")
-        moved = options.groupBy("user_id").agg(best, F.first("now").alias("now"), F.first("degree").alias("degree"))
-        moves = F.pmod(F.xxhash64("user_id", F.lit(turn)), F.lit(2)) == 0
-        labels = stored(moved.select("user_id", F.when(moves, F.col("best")).otherwise(F.col("now")).alias("community"), "degree"), "labels")
-    return labels.select("user_id", "community")
+    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    links = stored(both.groupBy("src", "dst").agg(F.count("*").alias("n")), "links")
+    nodes = stored(links.groupBy(F.col("src").alias("node")).agg(F.sum("n").alias("degree")), "nodes")
+    total = nodes.agg(F.sum("degree")).first()[0]
+    found = nodes.select(F.col("node").alias("user_id"), F.col("node").alias("community"))
+    while not links.isEmpty():
+        settled = _settled(links, nodes, total)
+        if settled.where("community != node").isEmpty():
+            break
+        place = settled.select("node", F.col("community").alias("to"))
+        found = stored(found.join(place.withColumnRenamed("node", "community"), "community").select("user_id", F.col("to").alias("community")), "found")
+        ends = links.join(place.toDF("src", "a"), "src").join(place.toDF("dst", "b"), "dst").where("a != b")
+        links = stored(ends.groupBy(F.col("a").alias("src"), F.col("b").alias("dst")).agg(F.sum("n").alias("n")), "links")
+        nodes = stored(settled.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree")), "nodes")
+    return g.users.select("user_id").join(found, "user_id", "left").select("user_id", F.coalesce("community", "user_id").alias("community"))
+
+
+def _settled(links: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
+    """``(node, community, degree, ...)`` such that no node raises modularity by moving.
+
+    Nodes that move at once can spoil each other's gain. So only a share of those that want
+    to move does, chosen by hash. If modularity does not rise, the moves are taken back and
+    a smaller share is tried, down to a single node, whose gain is certain.
+    """
+    best = value = None
+    share, turn = 2, 0
+    labels = nodes.select("node", F.col("node").alias("community"), "degree")
+    while True:
+        wishes = stored(_wishes(links, labels, total), "wishes")
+        wants = F.col("wish") != F.col("community")
+        by_community = wishes.groupBy("community").agg(F.sum("inside").alias("inside"), F.sum("degree").alias("size"), F.count_if(wants).alias("wants"))
+        reached, wanting = by_community.agg(F.sum(_product(F.col("inside"), F.lit(total)) - _product(F.col("size"), F.col("size"))), F.sum("wants")).first()
+        if best is None or reached > value:
+            best, value, left = wishes, reached, wanting
+            share = max(2, share // 2)
+        else:
+            share *= 2
+        if not left:
+            return best
+        order = F.xxhash64("node", F.lit(turn))
+        if share < left:
+            moves = wants & (F.pmod(order, F.lit(share)) == 0)
+        else:
+            moves = F.col("node") == best.where(wants).agg(F.min_by("node", order)).first()[0]
+        labels = best.select("node", F.when(moves, F.col("wish")).otherwise(F.col("community")).alias("community"), "degree")
+        turn += 1
+
+
+def _product(a: Column, b: Column) -> Column:
+    """Exact product of two whole numbers, so that equal gains compare as equal."""
+    return a.cast("decimal(18,0)") * b.cast("decimal(18,0)")
+
+
+def _wishes(links: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+    """Per node: its ``community``, the one it gains most in (``wish``; its own if none is
+    better), its ``degree`` and its links ``inside`` its community."""
+    sizes = labels.groupBy("community").agg(F.sum("degree").alias("size"))
+    heard = links.join(labels.select(F.col("node").alias("src"), "community"), "src").select(F.col("dst").alias("node"), "community", "n")
+    stay = labels.select("node", "community", F.lit(0).cast("bigint").alias("n"))
+    options = heard.unionByName(stay).groupBy("node", "community").agg(F.sum("n").alias("n")).join(sizes, "community")
+    options = options.join(labels.select("node", F.col("community").alias("now"), "degree"), "node")
+    own = F.col("community") == F.col("now")
+    gain = _product(F.col("n"), F.lit(total)) - _product(F.col("degree"), F.col("size") - F.when(own, F.col("degree")).otherwise(0))
+    return options.groupBy("node").agg(
+        F.first("now").alias("community"),
+        F.max_by("community", F.struct(gain, own, -F.col("community"))).alias("wish"),
+        F.first("degree").alias("degree"),
+        F.sum(F.when(own, F.col("n")).otherwise(0)).alias("inside"),
+    )
 
 
 def upsert_edges(stored: DataFrame, batch: DataFrame, src_ids: DataFrame, dst_ids: DataFrame) -> DataFrame:
