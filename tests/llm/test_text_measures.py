@@ -88,6 +88,16 @@ def test_licence_expressions(text, expected):
     assert parse_expression(text) == expected
 
 
+def test_long_licence_expressions_are_read_to_their_end(spark):
+    # A made-up package of many components, once in parentheses.
+    names = [f"LicenseRef-part-{i:03d}" for i in range(200)]
+    long = " AND ".join([*names, "GPL-2.0-only"])
+    docs = spark.createDataFrame([(i, f"x SPDX-License-Identifier: {t} */ code") for i, t in enumerate([long, f"({long})"])], "doc_id bigint, text string")
+    for row in scan_licenses(docs).collect():
+        assert row.labels.split(",") == sorted(n.lower() for n in [*names, "GPL-2.0-only"])
+        assert row.score == 0.3
+
+
 def test_factor_terms_catch_a_pair_that_is_harmless_apart():
     rng = np.random.default_rng(0)
     texts, labels = [], []

@@ -51,17 +51,17 @@ def freedom(licence: str) -> float:
     return FREEDOM[max(known, key=len)] if known else UNKNOWN_FREEDOM
 
 
-def parse_expression(text: str) -> tuple[list[str], float] | None:
-    """The licences of the expression at the start of ``text`` and how free it leaves the user.
+def parse_expression(text: str, at: int = 0) -> tuple[list[str], float] | None:
+    """The licences of the expression at ``at`` in ``text`` and how free it leaves the user.
 
     ``or`` lets the user choose the freer side, ``and`` binds them to both, and an exception
     after ``with`` never makes a licence stricter. Reading stops where the text no longer
-    continues an expression. ``None`` if it does not start with a complete one.
+    continues an expression. ``None`` if no complete one starts there.
     """
     output: list[float] = []
     waiting: list[str] = []
     licences: list[str] = []
-    expects_name, at = True, 0
+    expects_name = True
 
     def reduce_top() -> None:
         right, left = output.pop(), output.pop()
@@ -129,7 +129,7 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple:
             base.add(label)
     if tagged:
         for tag in _TAG_TEXT.finditer(text):
-            if parsed := parse_expression(text[tag.end() : tag.end() + 1000]):
+            if parsed := parse_expression(text, tag.end()):
                 labels.update(parsed[0])
                 scores.append(parsed[1])
     first, last = (min(places), max(places)) if places else (None, None)
