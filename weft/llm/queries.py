@@ -13,6 +13,7 @@ from weft.llm.mixing import mix_report
 from weft.llm.near_duplicates import near_duplicates
 from weft.llm.quality_classifier import score_quality, train_quality
 from weft.llm.quality_rules import quality_report
+from weft.llm.token_counts import count_tokens
 from weft.llm.toxicity import REJECT_FROM, score_toxicity, train_toxicity, training_labels
 from weft.llm.warc import archive_pages
 
@@ -81,3 +82,10 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passages in every document."""
     return contamination_report(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it is longer than a context of 4,096."""
+    counted = count_tokens(read(spark, root, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
