@@ -142,7 +142,9 @@ def test_delete_leaves_no_dangling_edges(spark, sf01):
     assert after.tweets.count() == g.tweets.count()
 
 
-def test_components_match_union_find(spark, sf01):
+@pytest.mark.parametrize("task_links", [1_000_000, 0])
+def test_components_match_union_find(spark, sf01, monkeypatch, task_links):
+    monkeypatch.setattr(G.paths, "TASK_LINKS", task_links)  # 0: links are joined up in rounds
     g = plans.load(spark, sf01)
     parent = {r.user_id: r.user_id for r in g.users.collect()}
 

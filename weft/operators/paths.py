@@ -8,12 +8,18 @@ and lets a lost executor recompute from the last round only.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.session import checkpoint, new_path, stored
 
+# Links that one task can join up within a second and 100 MB.
+TASK_LINKS = 1_000_000
+
 
 def breadth_first(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Shortest hop counts from each seed: ``(seed, node, hops)``, seeds included at 0.
@@ -84,20 +90,25 @@ def trails(follows: DataFrame, hops: int = 3, starts: DataFrame | None = None, e
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: the smallest id of each node's undirected component.
 
-    Nodes that only ``edges`` names are included; null ends are ignored. The large-star
-    and small-star steps of Kiveris et al. (2014) take turns: each links neighbours to the
-    smallest id in reach, so even a long chain is done after about log(n)^2 rounds, and a
-    hub's neighbours are joined to one number and never gathered in one list.
+    Nodes that only ``edges`` names are included; null ends are ignored. Each task first
+    replaces its links by those from nodes to the smallest id that they reach. If few links are
+    left, one task joins them up. For more, the large-star and small-star steps of Kiveris et
+    al. (2014) take turns: each links neighbours to the smallest id in reach, so even a long
+    chain is done after about log(n)^2 rounds, and a hub's neighbours are joined to one number
+    and never gathered in one list.
     """
-    ends = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-    links = stored(ends.where(F.col("u") > F.col("v")).distinct(), "links")
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-        links = stored(_small_star(_large_star(links)), "links")
+    ends = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).where(F.col("u") > F.col("v"))
+    links = stored(ends.mapInArrow(_joined_up, ends.schema), "links")
+    if links.count() <= TASK_LINKS:
+        links = stored(links.coalesce(1).mapInArrow(_joined_up, ends.schema), "links")
+    else:
+        links, before = stored(links.distinct(), "links"), None
+        while True:
+            state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+            if state == before:
+                break
+            before = state
+            links = stored(_small_star(_large_star(links)), "links")
     alone = nodes.select("id").distinct().join(links.select(F.col("u").alias("id")), "id", "left_anti")
     roots = links.select(F.col("v").alias("id")).distinct().join(alone, "id", "left_anti")
     return (
@@ -107,6 +118,34 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _joined_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace links ``(u, v)`` by ones from each node to the smallest that it reaches, ``TASK_LINKS`` at a time."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows > TASK_LINKS:
+            yield _to_smallest(pa.Table.from_batches(held))
+            held, rows = [], 0
+    if rows:
+        yield _to_smallest(pa.Table.from_batches(held))
+
+
+def _to_smallest(links: pa.Table) -> pa.RecordBatch:
+    ids, ends = np.unique(np.concatenate([links.column(c).to_numpy() for c in ("u", "v")]), return_inverse=True)
+    one, two = ends.reshape(2, -1)
+    low = np.arange(len(ids))
+    while len(one):
+        np.minimum.at(low, np.maximum(one, two), np.minimum(one, two))
+        while (low[low] != low).any():
+            low = low[low]
+        one, two = low[one], low[two]
+        apart = one != two
+        one, two = one[apart], two[apart]
+    moved = low != np.arange(len(ids))
+    return pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[low[moved]])], ["u", "v"])
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour (or itself)."""
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
