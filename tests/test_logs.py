@@ -120,6 +120,13 @@ def test_copies_count_once_and_partition_the_log(spark):
     assert logs.clean_log(copies).count() + logs.bad_row_count(copies).first().bad == distinct
 
 
+def test_status_class_is_the_first_digit(spark):
+    # Made up: a status of four digits and one of two are valid numbers, too.
+    made = '10.0.0.1 - - [25/Feb/2030:10:00:00 +0200] "GET / HTTP/1.1" {} {} "-" "a"'
+    clean = logs.clean_log(make_log(spark, [made.format(200, 30), made.format(4040, 10), made.format(40, 20)]))
+    assert {(r.status_class, int(r.bytes), r.error_share) for r in logs.daily_bytes(clean).collect()} == {(2, 30, 1 / 6), (4, 30, 1 / 6)}
+
+
 def test_peak_hour_labels_and_ties(spark):
     at = lambda h: GOOD.replace("01:10:00", f"{h:02d}:10:00")
     lines = [at(23), at(23), at(5), at(7), at(7), at(5)]

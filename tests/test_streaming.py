@@ -103,6 +103,15 @@ def test_text_logs_keep_every_line_and_load_each_file_once(spark, tmp):
     assert M.read_text_log(spark, f"{tmp}/store", valid=False).count() == 2
 
 
+def test_text_log_servers_keep_their_names(spark, tmp):
+    for server in ("007", "7", "2030-02-25"):
+        os.makedirs(f"{tmp}/text/server={server}")
+        with open(f"{tmp}/text/server={server}/a.log", "w") as out:
+            out.write(line(1, 1) + "\n")
+    M.load_log_text(spark, f"{tmp}/text", f"{tmp}/store")
+    assert {r.server for r in M.read_text_log(spark, f"{tmp}/store").collect()} == {"007", "7", "2030-02-25"}
+
+
 def test_window_traffic_may_drop_only_very_late_lines(spark, tmp):
     on_time = log_rows(spark, [(i, 1, 40 + i, 200) for i in range(5)])
     # A line written two hours before the stream's latest time, arriving last.
@@ -153,6 +162,19 @@ def test_log_merge_is_idempotent(spark, tmp):
     assert rows(M.read_merged_log(spark, store)) == rows(logs.clean_log(df))
 
 
+def test_a_merge_reads_only_blocks_that_the_batch_touches(spark, tmp, capsys):
+    old, new = 5, 3 << M.ROW_BITS
+    stored = log_rows(spark, [(old, 1, 1, 200), (2 << M.ROW_BITS, 1, 2, 200), (new, 1, 3, 200)])
+    M.merge_log_batch(stored, f"{tmp}/log")
+    # One old line comes again beside a new one.
+    batch = log_rows(spark, [(old, 1, 1, 200), (new + 1, 1, 4, 200)])
+    M.touched_blocks(spark.read.parquet(f"{tmp}/log"), batch, "line_id", M.ROW_BITS).explain("formatted")
+    filters = capsys.readouterr().out.split("PartitionFilters: [")[1].split("\n")[0]
+    assert "block" in filters and "IN (0,3)" in filters
+    M.merge_log_batch(batch, f"{tmp}/log")
+    assert [r.line_id for r in M.read_merged_log(spark, f"{tmp}/log").orderBy("line_id").collect()] == [old, 2 << M.ROW_BITS, new, new + 1]
+
+
 def test_basket_merge_ignores_redelivered_batches(spark, tmp):
     df = spark.createDataFrame([(1, "2", ["a", "b"]), (2, "2", ["a", "b"]), (3, "2", ["b", "c"])], S.BASKETS)
     store = f"{tmp}/pairs"
@@ -180,7 +202,7 @@ def test_half_written_basket_version_is_ignored(spark, tmp):
     store = f"{tmp}/pairs"
     M.merge_basket_batch(df, store)
     # A later batch that died after recording its baskets but before committing.
-    spark.createDataFrame([(9,)], "basket_id long").write.parquet(f"{store}/seen/version=2")
+    spark.createDataFrame([(9,)], "basket_id long").write.parquet(f"{store}/seen/version=2/block=0")
     again = spark.createDataFrame([(9, "2", ["x", "y"])], S.BASKETS)
     assert M.merge_basket_batch(again, store) == 2
     assert ("x", "y", 1) in rows(M.read_pair_store(spark, store))
@@ -192,7 +214,6 @@ def test_table_dense_ids_after_stream(spark, tmp):
 
 
 
-
 def test_daily_report_corrects_past_days(spark, sf01, duck01, tmp):
     """Batches in any order, one of them twice, give the report of the whole log."""
     log = spark.read.parquet(f"{sf01}/access_log.parquet")

@@ -49,6 +49,11 @@ def test_headers_and_field_counts(spark):
     assert rows(T.load_registry(lines).select("file_name", "population")) == [("crlf", 1), ("good", 1)]
 
 
+def test_wrong_field_count_goes_before_missing_columns(spark):
+    lines = files(spark, both=["Country:varchar,Founded:int", "A,1,2"], other=["Country:varchar,Founded:int", "A,1"])
+    assert rows(T.bad_files(lines)) == [("both", "field_count"), ("other", "schema")]
+
+
 def test_integer_coercion(spark):
     # Made-up population fields, malformed on purpose.
     values = ["12x", "abc", " -7 ", "3000000000", "", "+5", "007"]

@@ -94,11 +94,13 @@ def daily_bytes(clean: DataFrame) -> DataFrame:
     """Bytes per day and status class (first digit), with the share of the day's bytes that
     error responses take; null if the day served none."""
     size = F.col("bytes").cast("decimal(38,0)")
-    counts = clean.groupBy("day", F.floor(F.col("status") / 100).cast("int").alias("status_class")).agg(F.sum(size).cast("decimal(38,0)").alias("bytes"))
+    failed = F.when(F.col("status") >= 400, size).otherwise(0)
+    first_digit = F.substring(F.col("status").cast("string"), 1, 1).cast("int").alias("status_class")
+    counts = clean.groupBy("day", first_digit).agg(*[F.sum(c).cast("decimal(38,0)").alias(n) for c, n in ((size, "bytes"), (failed, "failed"))])
     day = Window.partitionBy("day")
-    total, failed = F.sum("bytes").over(day), F.sum(F.when(F.col("status_class") >= 4, F.col("bytes")).otherwise(0)).over(day)
-    share = F.when(total > 0, failed.cast("double") / total.cast("double"))
-    return counts.withColumn("error_share", share)
+    total = F.sum("bytes").over(day)
+    share = F.when(total > 0, F.sum("failed").over(day).cast("double") / total.cast("double"))
+    return counts.withColumn("error_share", share).drop("failed")
 
 
 def broken_links(access_log: DataFrame) -> DataFrame:

@@ -59,10 +59,10 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def file_status(lines: DataFrame, columns=REGISTRY_COLUMNS) -> DataFrame:
     """``file_headers`` for loading into one table with ``columns``: a well-formed file that
-    lacks one of them, by name and type, is rejected as ``schema``."""
+    lacks one of them, by name and type, and has no other fault is rejected as ``schema``."""
     expected = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(t).alias("type")) for n, t in columns])
     lacking = F.size(F.array_except(expected, "columns")) > 0
-    reason = F.when((F.coalesce("reason", F.lit("")) != "header") & lacking, "schema").otherwise(F.col("reason"))
+    reason = F.coalesce("reason", F.when(lacking, "schema"))
     return file_headers(lines).withColumn("reason", reason)
 
 

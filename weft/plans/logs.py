@@ -325,9 +325,9 @@ TOP_STATUS_SHARE_SQL = _over_clean(
 )
 STATUS_BY_DAY_SQL = _over_clean("SELECT day, status, count(*) AS n FROM clean GROUP BY day, status")
 DAILY_BYTES_SQL = _over_clean(
-    "SELECT day, status // 100 AS status_class, CAST(sum(bytes) AS DECIMAL(38,0)) AS bytes, "
+    "SELECT day, CAST(left(CAST(status AS VARCHAR), 1) AS INTEGER) AS status_class, CAST(sum(bytes) AS DECIMAL(38,0)) AS bytes, "
     "sum(sum(bytes) FILTER (WHERE status >= 400)) OVER (PARTITION BY day) / nullif(sum(sum(bytes)) OVER (PARTITION BY day), 0) AS error_share "
-    "FROM clean GROUP BY day, status // 100"
+    "FROM clean GROUP BY 1, 2"
 )
 HOST_COUNTS_SQL = _over_clean("SELECT host, count(*) AS n FROM clean GROUP BY host")
 UNIQUE_HOSTS_SQL = _over_clean("SELECT count(DISTINCT host) AS hosts FROM clean")

@@ -14,11 +14,15 @@ only the days it has lines of.
 
 ``merge_edge_batch``: new edges of all types are numbered after the stored
 parallel copies and appended in one write.
+
+All three stores keep their rows in one folder per block of neighbouring ids. A merge reads
+the folders of the blocks that its batch has ids in, and no others. So one very old row
+that is sent again costs the reading of its own block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions import logline
@@ -29,25 +33,36 @@ from weft.session import checkpoint, small_side
 from weft.streaming.sinks import read_or_none
 
 
-def _in_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored keys between the batch's lowest and highest: the bounds reach the Parquet
-    scan, so a merge reads what may match and not every stored key."""
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(low, high)).select(key)
+# Ids that differ only in this many low bits share a block: 16 million lines or baskets,
+# a million nodes that edges start from.
+ROW_BITS = 24
+NODE_BITS = 20
+
+
+def _block(key: str, bits: int) -> Column:
+    return F.shiftright(key, bits).alias("block")
+
+
+def touched_blocks(stored: DataFrame, batch: DataFrame, key: str, bits: int) -> DataFrame:
+    """The rows of ``stored`` in blocks that ``batch`` has ids of. The blocks are named in the
+    filter, so the scan lists only their folders. A batch has few: ids rise with time."""
+    blocks = [row.block for row in batch.where(F.col(key).isNotNull()).select(_block(key, bits)).distinct().collect()]
+    return stored.where(F.col("block").isin(blocks))
 
 
 def merge_log_batch(batch: DataFrame, table_dir: str) -> None:
     """Merge raw access-log rows into the stored log of ``table_dir``.
 
     The batch is parsed once; rows whose ``line_id`` is stored already are
-    dropped, and the rest are appended under ``valid=true/day=...`` (clean log)
-    or ``valid=false`` (quarantine) in one write.
+    dropped, and the rest are appended under ``block=.../valid=true/day=...`` (clean log)
+    or ``block=.../valid=false`` (quarantine) in one write.
     """
     rows = logs.ingest_rows(batch)
     stored = read_or_none(batch.sparkSession, table_dir)
     if stored is not None:
-        rows = rows.join(_in_range(stored, batch, "line_id"), "line_id", "left_anti")
-    rows.write.mode("append").partitionBy("valid", "day").parquet(table_dir)
+        rows = rows.join(touched_blocks(stored, batch, "line_id", ROW_BITS).select("line_id"), "line_id", "left_anti")
+    blocks = rows.withColumn("block", _block("line_id", ROW_BITS))
+    blocks.write.mode("append").partitionBy("block", "valid", "day").parquet(table_dir)
 
 
 def read_merged_log(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -88,7 +103,10 @@ def load_log_text(spark: SparkSession, path: str, store: str) -> int:
     half-way is written again. If ``path`` has folders ``server=...``, their names become
     the column ``server``, else it is the file. Returns the number of invalid lines loaded.
     """
-    lines = spark.read.text(path).withColumn("file", F.col("_metadata.file_path"))
+    lines = spark.read.text(path)
+    if "server" in lines.columns:  # a name like 007 is text, whatever it looks like
+        lines = spark.read.schema("value string, server string").text(path)
+    lines = lines.withColumn("file", F.col("_metadata.file_path"))
     lines = lines if "server" in lines.columns else lines.withColumn("server", F.col("file"))
     known, load, first = read_or_none(spark, f"{store}/files"), 0, 0
     if known is not None:
@@ -150,13 +168,14 @@ def merge_basket_batch(batch: DataFrame, store: str, compact_every: int = 8) ->
     version = committed_version(spark, store)
     parsed = B.parse_baskets(batch)
     if version:
-        seen = _in_range(spark.read.parquet(f"{store}/seen").where(F.col("version") <= version), batch, "basket_id")
-        parsed = parsed.join(seen, "basket_id", "left_anti")
+        seen = spark.read.parquet(f"{store}/seen").where(F.col("version") <= version)
+        parsed = parsed.join(touched_blocks(seen, batch, "basket_id", ROW_BITS).select("basket_id"), "basket_id", "left_anti")
     parsed = checkpoint(parsed)
     if parsed.isEmpty():
         return version
     nxt = version + 1
-    parsed.select("basket_id").write.mode("overwrite").parquet(f"{store}/seen/version={nxt}")
+    seen = parsed.select("basket_id", _block("basket_id", ROW_BITS))
+    seen.write.mode("overwrite").partitionBy("block").parquet(f"{store}/seen/version={nxt}")
     delta = B.basket_pairs(parsed).groupBy("item_a", "item_b").agg(F.count("*").alias("n"))
     delta.write.mode("overwrite").parquet(f"{store}/deltas/version={nxt}")
     spark.createDataFrame([(nxt,)], "version int").write.mode("append").parquet(f"{store}/commits")
@@ -185,8 +204,7 @@ def merge_edge_batch(nodes: G.Graph, batch: DataFrame, store: str) -> None:
     spark = batch.sparkSession
     stored = read_or_none(spark, store)
     if stored is not None:
-        low, high = batch.agg(F.min("src"), F.max("src")).first()
-        stored = stored.where(F.col("src").between(low, high))
+        stored = touched_blocks(stored, batch, "src", NODE_BITS)
     parts = []
     for edge_type, (src_table, dst_table) in EDGE_ENDS.items():
         raw = batch.where(F.col("edge_type") == edge_type).select("src", "dst")
@@ -200,7 +218,7 @@ def merge_edge_batch(nodes: G.Graph, batch: DataFrame, store: str) -> None:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    out.write.mode("append").partitionBy("edge_type").parquet(store)
+    out.withColumn("block", _block("src", NODE_BITS)).write.mode("append").partitionBy("edge_type", "block").parquet(store)
 
 
 def read_edges(spark: SparkSession, store: str) -> DataFrame:
