@@ -110,9 +110,12 @@ def brute_cosenders(sent):
     return {u: len(v) for u, v in out.items()}
 
 
-def test_cosenders_with_hot_tweets_match_brute_force(spark):
+@pytest.mark.parametrize("large", [3, 12, 512])
+def test_cosenders_with_hot_tweets_match_brute_force(spark, monkeypatch, large):
     import random
 
+    monkeypatch.setattr(G, "LARGE_TWEET", large)
+
     rng = random.Random(5)
     users = [(i, f"u{i}") for i in range(1, 31)]
     tweets = [(i, f"t{i}") for i in range(1, 21)]
@@ -125,6 +128,17 @@ def test_cosenders_with_hot_tweets_match_brute_force(spark):
     assert [r.cosenders for r in G.top_cosenders(g, 5).collect()] == best
 
 
+def test_two_tweets_of_the_same_many_senders_list_no_pairs(spark):
+    """Listing them would take 2 * 10^10 pairs."""
+    n = 100_000
+    users = spark.range(1, n + 1).select(F.col("id").alias("user_id"), F.lit("a").alias("name"))
+    twice = users.select(F.col("user_id").alias("src"), F.expr("explode(array(1L, 2L))").alias("dst"), F.lit(1).alias("dup"))
+    one_more = spark.createDataFrame([(5, 3, 1), (n + 7, 3, 1)], "src bigint, dst bigint, dup int")
+    g = graph(spark).replace(users=users, sent=twice.unionByName(one_more))
+    counts = G.cosender_counts(g).groupBy("cosenders").count()
+    assert {(r.cosenders, r["count"]) for r in counts.collect()} == {(n - 1, n - 1), (n, 1), (1, 1)}
+
+
 def test_full_match_of_regular_expression(spark):
     # Made-up tweet texts: 'run' must match the whole text and '.' stops at line breaks.
     texts = [(1, "brunch"), (2, "Run"), (3, "go\nrun"), (4, "sunrun"), (5, None), (6, "running late")]

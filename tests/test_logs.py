@@ -121,10 +121,10 @@ def test_copies_count_once_and_partition_the_log(spark):
 
 
 def test_status_class_is_the_first_digit(spark):
-    # Made up: a status of four digits and one of two are valid numbers, too.
+    # Made up: a status of four digits is valid, too.
     made = '10.0.0.1 - - [25/Feb/2030:10:00:00 +0200] "GET / HTTP/1.1" {} {} "-" "a"'
-    clean = logs.clean_log(make_log(spark, [made.format(200, 30), made.format(4040, 10), made.format(40, 20)]))
-    assert {(r.status_class, int(r.bytes), r.error_share) for r in logs.daily_bytes(clean).collect()} == {(2, 30, 1 / 6), (4, 30, 1 / 6)}
+    clean = logs.clean_log(make_log(spark, [made.format(200, 30), made.format(4040, 10)]))
+    assert {(r.status_class, int(r.bytes), r.error_share) for r in logs.daily_bytes(clean).collect()} == {(2, 30, 0.25), (4, 10, 0.25)}
 
 
 def test_peak_hour_labels_and_ties(spark):

@@ -1,6 +1,7 @@
+import csv
 import os
+import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows
@@ -25,13 +26,40 @@ def test_log_text_feeds_the_clean_log(spark, tmp):
     assert logs.bad_row_count(raw).first().bad == 1
 
 
-def test_basket_csv_keeps_all_cells_and_rejects_overlong_rows(spark, tmp):
-    write(f"{tmp}/b/one.csv", "items,header\n2,milk,bread\n3,a,b\n1,x,y,z\n")
-    parsed = B.parse_baskets(files.read_basket_csv(spark, f"{tmp}/b", 4))
-    assert sorted(tuple(r.items) for r in parsed.collect()) == [("a", "b"), ("milk", "bread"), ("x",)]
-    write(f"{tmp}/c/one.csv", "9,a,b\n")
-    with pytest.raises(Exception):
-        B.parse_baskets(files.read_basket_csv(spark, f"{tmp}/c", 4)).collect()
+def test_basket_csv_keeps_all_cells(spark, tmp):
+    wide = ",".join(f"i{k}" for k in range(3000))
+    write(f"{tmp}/b/one.csv", f'items,header\n2,milk,bread\n2,milk,bread\n3, a ,"b,""\nc",\n1,x,y,z\n9,a\n3000,{wide}\n')
+    parsed = B.parse_baskets(files.read_basket_csv(spark, f"{tmp}/b"))
+    want = [("milk", "bread"), ("milk", "bread"), (" a ", 'b,"\nc'), ("x",), ("a",), tuple(wide.split(","))]
+    assert sorted(tuple(r["items"]) for r in parsed.collect()) == sorted(want)
+
+
+def test_many_tasks_number_lines_and_find_records(spark, tmp):
+    """Files cut into ranges of 64 bytes, which begin inside lines, quotes and line breaks."""
+    draw = random.Random(4)
+    want = {}
+    for name in ("one", "two"):
+        cells = [["id", "text"]] + [[str(k), "".join(draw.choices('ab ,"\n\\é', k=draw.randint(0, 30)))] for k in range(200)]
+        with open(f"{tmp}/{name}.csv", "w", newline="", encoding="utf-8") as out:
+            csv.writer(out, lineterminator="\n").writerows(cells)
+        want[name] = [(int(k), text or None) for k, text in cells[1:]]
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        lines = files.read_lines(spark, f"{tmp}/one.csv").orderBy("line_no").collect()
+        nodes = {name: files.read_node_csv(spark, f"{tmp}/{name}.csv", "id", "text").orderBy("id").collect() for name in want}
+        tasks = spark.read.text(f"{tmp}/one.csv").rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+    with open(f"{tmp}/one.csv", encoding="utf-8", newline="") as text:
+        assert [r.line for r in lines] == text.read().split("\n")[:-1]
+    assert [r.line_no for r in lines] == list(range(1, len(lines) + 1)) and tasks > 20
+    assert {name: [tuple(r) for r in found] for name, found in nodes.items()} == want
+
+
+def test_a_quote_that_nothing_closes_ends_with_its_line(spark, tmp):
+    write(f"{tmp}/n.csv", 'id,text\n1,"a\nb"\n2,"open\n3,c\n')
+    assert rows(files.read_node_csv(spark, f"{tmp}/n.csv", "id", "text")) == [(1, "a\nb"), (2, "open"), (3, "c")]
 
 
 def test_table_files_load_with_line_numbers(spark, tmp):

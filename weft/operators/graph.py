@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.operators import baskets, paths
+from weft.operators.tables import dense_index
 from weft.session import checkpoint, stored
 
 EDGE_TYPES = ("Follows", "Sent", "Mentions", "Contains")
 NODE_LABELS = ("User", "Tweet", "Hashtag")
+# Co-senders of tweets with more senders are counted with bitmaps.
+LARGE_TWEET = 512
 
 
 @dataclass(frozen=True)
@@ -175,32 +178,53 @@ def least_followed(g: Graph, k: int = 5) -> DataFrame:
 def cosender_counts(g: Graph, k: int | None = None) -> DataFrame:
     """``(user_id, cosenders)``: distinct users who sent one of the user's tweets by another edge.
 
-    A user's most-sent tweet gives its senders by their number alone; only the senders of
-    its other tweets are listed, to find those who are new. With ``k``, users who cannot be
+    Tweets of up to ``LARGE_TWEET`` senders list them to each other. The senders of larger ones
+    are bitmaps, which are united once for each set of large tweets that some user sent, so
+    many users with the same large tweets list no pairs. With ``k``, users who cannot be
     among the k highest (their tweets' senders together are fewer than what the k best are
     sure of) are left out before anything is listed.
     """
     user_tweet = checkpoint(g.sent.select(F.col("src").alias("u"), F.col("dst").alias("t")).distinct())
-    others = user_tweet.groupBy("t").agg((F.count("*") - 1).alias("others"))
-    placed = user_tweet.join(others, "t")
+    placed = user_tweet.join(user_tweet.groupBy("t").agg(F.count("*").alias("senders")), "t")
     itself = g.sent.where(F.col("dup") >= 2).select(F.col("src").alias("u")).distinct().withColumn("self", F.lit(1))
-    bounds = placed.groupBy("u").agg(F.max(F.struct("others", "t")).alias("main"), F.sum("others").alias("all"))
-    own = F.coalesce("self", F.lit(0))
-    bounds = bounds.join(itself, "u", "left").select(
-        "u", F.col("main.t").alias("main"), (F.col("main.others") + own).alias("sure"), (F.col("all") + own).alias("most")
-    )
-    bounds = checkpoint(bounds.where(F.col("most") > 0))
+    others = F.col("senders") - 1
+    large = F.array_sort(F.collect_list(F.when(F.col("senders") > LARGE_TWEET, F.col("t"))))
+    bounds = placed.groupBy("u").agg(F.max(others).alias("sure"), F.sum(others).alias("most"), large.alias("large"))
+    bounds = bounds.join(itself, "u", "left").withColumn("self", F.coalesce("self", F.lit(0)))
+    bounds = checkpoint(bounds.where(F.col("most") + F.col("self") > 0))
     if k is not None:
-        floor = bounds.orderBy(F.desc("sure")).limit(k).agg(F.min("sure")).first()[0]
-        bounds = bounds.where(F.col("most") >= F.lit(floor))
-    rest = user_tweet.join(bounds.where(F.col("most") > F.col("sure")).select("u", "main"), "u").where(F.col("t") != F.col("main"))
+        floor = bounds.orderBy(F.desc(F.col("sure") + F.col("self"))).limit(k).agg(F.min(F.col("sure") + F.col("self"))).first()[0]
+        bounds = bounds.where(F.col("most") + F.col("self") >= F.lit(floor))
+
+    # A user's one large tweet is its most sent, so ``sure`` counts its other senders.
+    in_large = F.when(F.size("large") == 1, F.col("sure")).when(F.size("large") == 0, 0)
+    sets = bounds.where(F.size("large") > 1).select("large").distinct()
+    if sets.isEmpty():
+        bounds = bounds.withColumn("in_large", in_large)
+    else:
+        bounds = bounds.join(_senders_together(sets, user_tweet), "large", "left").withColumn("in_large", F.coalesce(in_large, F.col("together") - 1))
+
+    small = placed.where(F.col("senders").between(2, LARGE_TWEET)).select("u", "t")
     senders = user_tweet.select(F.col("u").alias("v"), "t")
-    listed = rest.join(senders, "t").where(F.col("u") != F.col("v")).select("u", "main", "v").distinct()
-    new = listed.join(senders.withColumnRenamed("t", "main"), ["main", "v"], "left_anti").groupBy("u").agg(F.count("*").alias("new"))
-    total = F.col("sure") + F.coalesce("new", F.lit(0))
+    listed = small.join(bounds.select("u", "large"), "u").join(senders, "t").where(F.col("u") != F.col("v")).select("u", "v", "large").distinct()
+    known = listed.select("u", "v", F.explode_outer("large").alias("t")).join(senders.withColumn("known", F.lit(1)), ["v", "t"], "left")
+    new = known.groupBy("u", "v").agg(F.max("known").alias("known")).where("known is null").groupBy("u").agg(F.count("*").alias("new"))
+    total = F.col("in_large") + F.coalesce("new", F.lit(0)) + F.col("self")
     return bounds.join(new, "u", "left").select(F.col("u").alias("user_id"), total.cast("bigint").alias("cosenders"))
 
 
+def _senders_together(sets: DataFrame, user_tweet: DataFrame) -> DataFrame:
+    """``(large, together)``: the distinct senders of each set of tweets ``large``."""
+    chosen = sets.select("large", F.explode("large").alias("t"))
+    sent = user_tweet.join(chosen.select("t").distinct(), "t", "left_semi")
+    # Dense numbers keep the bitmaps full, whatever the ids look like.
+    numbered = sent.join(dense_index(sent.select("u").distinct(), [F.asc("u")], "number", 1), "u")
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits")
+    bitmaps = numbered.groupBy("t", F.bitmap_bucket_number("number").alias("bucket")).agg(bits)
+    united = chosen.join(bitmaps, "t").groupBy("large", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+    return united.groupBy("large").agg(F.sum(F.bitmap_count("bits")).alias("together"))
+
+
 def top_cosenders(g: Graph, k: int = 5) -> DataFrame:
     return (
         g.users.join(cosender_counts(g, k), "user_id")
