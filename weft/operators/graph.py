@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,6 +107,23 @@ def edge_table(g: Graph) -> DataFrame:
     return out
 
 
+# The labels at both ends of each edge type.
+EDGE_LABELS = {"Follows": ("User", "User"), "Sent": ("User", "Tweet"), "Mentions": ("Tweet", "User"), "Contains": ("Tweet", "Hashtag")}
+
+
+def node_degrees(g: Graph) -> DataFrame:
+    """``(label, id, prop, out_edges, in_edges)``: every node with the number of edges that start
+    and end at it. Parallel edges count each, and a self-loop counts on both sides."""
+    ends = []
+    for edge_type, labels in EDGE_LABELS.items():
+        for label, end, counts in zip(labels, ("src", "dst"), ((1, 0), (0, 1))):
+            starts, stops = (F.lit(n).alias(c) for n, c in zip(counts, ("out_edges", "in_edges")))
+            ends.append(g.edges(edge_type).select(F.lit(label).alias("label"), F.col(end).alias("id"), starts, stops))
+    sums = reduce(DataFrame.unionByName, ends).groupBy("label", "id").agg(F.sum("out_edges").alias("out_edges"), F.sum("in_edges").alias("in_edges"))
+    nodes = node_table(g.users, g.tweets, g.hashtags).join(sums, ["label", "id"], "left")
+    return nodes.select("label", "id", "prop", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("out_edges", "in_edges")])
+
+
 GRAPH_TABLES = ("users", "tweets", "hashtags", "follows", "sent", "mentions", "contains")
 
 

@@ -8,6 +8,8 @@ of ``name:type`` fields.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,6 +197,16 @@ def key_scan(table: DataFrame, op: str, value, key: str = "population") -> DataF
     return dense_index(hits, [F.asc(key), F.desc("file_name"), F.desc("line_no")], "pos", 1)
 
 
+def key_scans(table: DataFrame, scans, key: str = "population") -> DataFrame:
+    """Several key scans ``(op, value)`` at once: their rows as in ``key_scan``, with the number
+    ``scan`` of the scan from 1, in the order of scan and ``pos``."""
+    hits = [table.where(compare(F.col(key), op, value)).withColumn("scan", F.lit(n)) for n, (op, value) in enumerate(scans, 1)]
+    order = [F.asc("scan"), F.asc(key), F.desc("file_name"), F.desc("line_no")]
+    placed = dense_index(reduce(DataFrame.unionByName, hits), order, "pos", 1)
+    first = placed.groupBy("scan").agg(F.min("pos").alias("first"))
+    return placed.join(F.broadcast(first), "scan").withColumn("pos", F.col("pos") - F.col("first") + 1).drop("first")
+
+
 def split_scan(table: DataFrame, pivot, key: str = "population") -> DataFrame:
     """Every row labelled ``low`` (key <= pivot), ``high`` (key > pivot) or null (null key)."""
     side = F.when(F.col(key) <= F.lit(pivot), "low").when(F.col(key) > F.lit(pivot), "high")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weft.operators import graph as G
 from weft.session import new_path
+from weft.sources.files import read_edge_csv, read_node_csv
 from weft.sources.tables import read_table
 from weft.streaming.sinks import read_or_none
 
@@ -44,6 +45,27 @@ def graph_load_edges(spark, root):
     return out
 
 
+# The seven files of a graph and their columns, by position.
+NODE_FILES = {"members": ("user_id", "name"), "tweets": ("tweet_id", "text"), "hashtags": ("hashtag_id", "tag")}
+EDGE_FILES = {
+    "follows": ("follower_id", "followee_id"),
+    "sent": ("user_id", "tweet_id"),
+    "mentions": ("tweet_id", "user_id"),
+    "tweet_tags": ("tweet_id", "hashtag_id"),
+}
+
+
+def graph_csv_load(spark, folder):
+    """Build the graph from the CSV files ``folder/members``, ``folder/follows`` and so on, store
+    a table for each node label and edge type, and count each node's edges."""
+    parts = {name: read_node_csv(spark, f"{folder}/{name}", *columns) for name, columns in NODE_FILES.items()}
+    parts |= {name: read_edge_csv(spark, f"{folder}/{name}", *columns) for name, columns in EDGE_FILES.items()}
+    g, path = G.build_graph(**parts), new_path(spark, "graph-from-csv")
+    for name in G.GRAPH_TABLES:
+        getattr(g, name).write.parquet(f"{path}/{name}")
+    return G.node_degrees(G.Graph(**{name: spark.read.parquet(f"{path}/{name}") for name in G.GRAPH_TABLES}))
+
+
 def graph_mentioned_via_tags(spark, root, name: str = "Orlin"):
     return G.mentioned_via_tags(load(spark, root), name)
 
@@ -368,3 +390,13 @@ reach(user_id, other) USING KEY (user_id, other) AS (
 )
 SELECT user_id, min(other) AS component FROM reach GROUP BY user_id
 """
+NODE_DEGREES_SQL = f"""
+WITH nodes AS ({LOAD_NODES_SQL}), edges AS ({LOAD_EDGES_SQL}),
+labels AS (SELECT * FROM (VALUES ('Follows', 'User', 'User'), ('Sent', 'User', 'Tweet'), ('Mentions', 'Tweet', 'User'), ('Contains', 'Tweet', 'Hashtag')) t(edge_type, a, b)),
+ends AS (
+  SELECT a AS label, src AS id, 1 AS o, 0 AS i FROM edges JOIN labels USING (edge_type)
+  UNION ALL SELECT b, dst, 0, 1 FROM edges JOIN labels USING (edge_type)
+)
+SELECT n.label, n.id, nullif(n.prop, '') AS prop, coalesce(sum(o), 0) AS out_edges, coalesce(sum(i), 0) AS in_edges
+FROM nodes n LEFT JOIN ends e ON n.label = e.label AND n.id = e.id GROUP BY n.label, n.id, n.prop
+"""

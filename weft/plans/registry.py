@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from weft.operators import tables as T
 from weft.session import checkpoint, new_path
+from weft.sources.files import read_table_files
 from weft.sources.tables import read_table, write_lines
 
 VALUE_COLUMNS = [name for name, _ in T.REGISTRY_COLUMNS]
@@ -43,6 +44,23 @@ def registry_load(spark, root):
     return stored
 
 
+# What the table dump tool is asked for: population compared with a value.
+DUMP_SCANS = (("=", 44271041), ("<", 100000), ("<=", 430835), (">", 100000), (">=", 430835))
+
+
+def registry_csv_session(spark, path, scans=DUMP_SCANS):
+    """Load the CSV files under ``path`` into a table clustered by population, list rejected files
+    beside it, run key scans on it and write each one's rows as CSV in key order."""
+    lines = checkpoint(read_table_files(spark, path))
+    status, out = checkpoint(T.file_status(lines)), new_path(spark, "registry-session")
+    status.where("reason is not null").select("file_name", "reason").write.parquet(f"{out}/rejected")
+    T.cluster_write(T.load_registry(lines, status=status), KEY, f"{out}/table")
+    columns = ["scan", "pos", "file_name", *VALUE_COLUMNS]
+    found = checkpoint(T.key_scans(spark.read.parquet(f"{out}/table"), scans, KEY).select(columns))
+    found.drop("pos", "file_name").write.partitionBy("scan").csv(f"{out}/scans")
+    return found
+
+
 def registry_bad_files(spark, root):
     return T.bad_files(_lines(spark, root))
 
@@ -154,3 +172,9 @@ SPLIT_SCAN_SQL = (
     f"SELECT *, CASE WHEN population <= 100000 THEN 'low' WHEN population > 100000 THEN 'high' END AS side "
     f"FROM ({LOADED_SQL})"
 )
+CSV_SESSION_SQL = f"""
+WITH loaded AS ({LOADED_SQL}),
+found AS ({" UNION ALL ".join(f"SELECT {n} AS scan, * FROM loaded WHERE population {op} {value}" for n, (op, value) in enumerate(DUMP_SCANS, 1))})
+SELECT scan, row_number() OVER (PARTITION BY scan ORDER BY population, file_name DESC, line_no DESC) AS pos,
+       file_name, country, capital, population FROM found
+"""
