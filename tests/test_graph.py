@@ -95,6 +95,24 @@ def test_shortest_hops_and_empty_answers(spark):
     assert G.more_followed_than(g, "u1").count() == 0
 
 
+def test_hops_along_a_chain(spark):
+    chain = spark.range(1, 41).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    found = G.paths.breadth_first(chain.union(chain.limit(3)), spark.createDataFrame([(1,), (38,), (38,), (99,)], "seed bigint"))
+    want = [(1, n, n - 1) for n in range(1, 42)] + [(38, n, n - 38) for n in range(38, 42)] + [(99, 99, 0)]
+    assert rows(found) == sorted(want)
+
+
+def test_pagerank_without_users(spark):
+    nobody = spark.createDataFrame([], "id bigint")
+    assert G.paths.pagerank(nobody, spark.createDataFrame([], "src bigint, dst bigint")).collect() == []
+
+
+def test_node_degrees_count_parallel_edges_and_self_loops(spark):
+    g = graph(spark, users=[(1, "a"), (2, "b")], tweets=[(1, "t")], hashtags=[(1, "h")], follows=[(1, 1), (1, 2), (1, 2)], sent=[(2, 1)], tags=[(1, 1)])
+    want = [("Hashtag", 1, "h", 0, 1), ("Tweet", 1, "t", 1, 1), ("User", 1, "a", 3, 1), ("User", 2, "b", 1, 2)]
+    assert rows(G.node_degrees(g)) == want
+
+
 def test_cosender_counts_itself_only_through_parallel_edges(spark):
     g = graph(spark, sent=[(1, 1), (1, 1), (2, 2)])
     assert rows(G.cosender_counts(g)) == [(1, 1)]

@@ -202,3 +202,9 @@ def test_registry_columns_are_found_by_name(spark):
     lines = files(spark, turned=["Population:int,Country:varchar,Capital:varchar", "7,A,B"], lacks=["Country:varchar", "A"])
     assert rows(T.load_registry(lines)) == [("turned", 2, "A", "B", 7)]
     assert rows(T.bad_files(lines)) == [("lacks", "schema")]
+
+
+def test_several_scans_number_their_rows_apart(spark):
+    table = spark.createDataFrame([("f", 2, 5), ("f", 3, 5), ("g", 2, 9), ("g", 3, None)], "file_name string, line_no bigint, population int")
+    found = T.key_scans(table, [("=", 5), (">", 100), (">=", 5)]).select("scan", "pos", "file_name", "line_no")
+    assert rows(found) == [(1, 1, "f", 3), (1, 2, "f", 2), (3, 1, "f", 3), (3, 2, "f", 2), (3, 3, "g", 2)]

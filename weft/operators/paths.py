@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from weft.session import checkpoint, new_path, stored
 
@@ -21,30 +22,37 @@ from weft.session import checkpoint, new_path, stored
 TASK_LINKS = 1_000_000
 
 
+def _buckets(df: DataFrame, table: str, path: str, *keys: str, folders: tuple[str, ...] = ()) -> None:
+    """Append to a table with files by the hash of ``keys``, which joins on them need not shuffle."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartition(parts, *keys).write.mode("append").option("path", path)
+    (rows.partitionBy(*folders) if folders else rows).bucketBy(parts, *keys).sortBy(*keys).saveAsTable(table)
+
+
 def breadth_first(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Shortest hop counts from each seed: ``(seed, node, hops)``, seeds included at 0.
 
-    ``edges`` holds ``(src, dst)``; ``seeds`` holds ``seed``. The loop
-    stops when a level adds no node.
+    ``edges`` holds ``(src, dst)``; ``seeds`` holds ``seed``. The loop stops when a level
+    adds no node. All levels are in one stored table, so the plan of a level does not grow with
+    its depth. Edges and visited nodes lie in buckets; a level shuffles only what it reaches.
     """
-    pairs = checkpoint(edges.select("src", "dst").distinct())
-    frontier = checkpoint(seeds.select("seed", F.col("seed").alias("node")).distinct())
-    levels = [frontier.withColumn("hops", F.lit(0))]
-    visited = frontier
-    level = 0
+    spark = edges.sparkSession
+    pairs, visited = (f"{name}_{uuid.uuid4().hex}" for name in ("edges", "visited"))
+    path = new_path(spark, "visited")
+    _buckets(edges.select("src", "dst").distinct(), pairs, new_path(spark, "edges"), "src")
+    reached, level = seeds.select("seed", F.col("seed").alias("node")).distinct(), 0
     while True:
-        level += 1
-        step = frontier.join(pairs, frontier["node"] == pairs["src"]).select("seed", F.col("dst").alias("node"))
-        fresh = checkpoint(step.distinct().join(visited, ["seed", "node"], "left_anti"))
-        if fresh.isEmpty():
+        _buckets(reached.withColumn("hops", F.lit(level)), visited, path, "seed", "node", folders=("hops",))
+        known = spark.table(visited)
+        frontier = known.where(F.col("hops") == level).select("seed", F.col("node").alias("src"))
+        if frontier.isEmpty():
             break
-        levels.append(fresh.withColumn("hops", F.lit(level)))
-        visited = visited.unionByName(fresh)
-        frontier = fresh
-    result = levels[0]
-    for part in levels[1:]:
-        result = result.unionByName(part)
-    return result
+        step = spark.table(pairs).join(frontier, "src").select("seed", F.col("dst").alias("node")).distinct()
+        reached, level = step.join(known.select("seed", "node"), ["seed", "node"], "left_anti"), level + 1
+    for table in (pairs, visited):
+        spark.sql(f"DROP TABLE {table}")
+    schema = StructType([*reached.schema, StructField("hops", IntegerType())])
+    return spark.read.schema(schema).parquet(path)
 
 
 def trails(follows: DataFrame, hops: int = 3, starts: DataFrame | None = None, ends: DataFrame | None = None) -> DataFrame:
@@ -176,12 +184,13 @@ def pagerank(
     spark = nodes.sparkSession
     ids = checkpoint(nodes.select("id").distinct())
     total = ids.count()
+    if not total:
+        return ids.withColumn("rank", F.lit(0.0))
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     out = links.groupBy("src").agg(F.count("*").alias("out"))
     weighted = links.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-    table, path = f"links_{uuid.uuid4().hex}", new_path(spark, "links")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    weighted.repartition(buckets, "src").write.bucketBy(buckets, "src").sortBy("src").option("path", path).saveAsTable(table)
+    table = f"links_{uuid.uuid4().hex}"
+    _buckets(weighted, table, new_path(spark, "links"), "src")
     weighted = spark.table(table)
     state = ids.join(out, ids["id"] == out["src"], "left").select(
         "id", F.col("out").isNull().alias("dangling"), F.lit(1.0 / total).alias("rank")
