@@ -208,3 +208,13 @@ def test_several_scans_number_their_rows_apart(spark):
     table = spark.createDataFrame([("f", 2, 5), ("f", 3, 5), ("g", 2, 9), ("g", 3, None)], "file_name string, line_no bigint, population int")
     found = T.key_scans(table, [("=", 5), (">", 100), (">=", 5)]).select("scan", "pos", "file_name", "line_no")
     assert rows(found) == [(1, 1, "f", 3), (1, 2, "f", 2), (3, 1, "f", 3), (3, 2, "f", 2), (3, 3, "g", 2)]
+
+
+def test_postings_of_a_common_key_are_cut_into_segments(spark):
+    n = 3 * T.SEGMENT_IDS + 5
+    table = spark.range(n).select(F.col("id").alias("row_id"), F.when(F.col("id") % 3 == 0, 7).when(F.col("id") == 1, 8).alias("population"))
+    segments = T.posting_segments(table)
+    assert segments.where("population = 7").count() == 4
+    assert segments.agg(F.max(F.size("ids"))).first()[0] <= T.SEGMENT_IDS
+    found = {r.population: r.row_ids for r in T.postings(segments).collect()}
+    assert found == {7: list(range(0, n, 3)), 8: [1]}

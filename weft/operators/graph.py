@@ -463,59 +463,29 @@ def follow_suggestions(g: Graph, k: int = 5) -> DataFrame:
 def communities(g: Graph) -> DataFrame:
     """``(user_id, community)``: groups of users with many more follows inside than chance gives.
 
-    Every user starts alone and moves to the neighbouring community that raises modularity
-    most, until no user gains by moving. Then each community becomes one node and the same
-    is done on the smaller graph, until nothing merges. Modularity weighs shared follows
-    against those expected from a community's size, so a large one draws no one by size
-    alone. Users without follows are their own community.
+    Every user starts alone. In each round communities merge with the neighbour that raises
+    modularity most, and become one node of a smaller graph, until no merge raises it. About
+    a third of the communities that can gain merge in a round, so rounds grow with the
+    logarithm of the users. Modularity weighs shared follows against those expected from a
+    community's size, so a large one draws no one by size alone. Users without follows are
+    their own community. A community bears its smallest user's id.
     """
     pairs = g.follows.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = stored(both.groupBy("src", "dst").agg(F.count("*").alias("n")), "links")
-    nodes = stored(links.groupBy(F.col("src").alias("node")).agg(F.sum("n").alias("degree")), "nodes")
-    total = nodes.agg(F.sum("degree")).first()[0]
-    found = nodes.select(F.col("node").alias("user_id"), F.col("node").alias("community"))
-    while not links.isEmpty():
-        settled = _settled(links, nodes, total)
-        if settled.where("community != node").isEmpty():
-            break
-        place = settled.select("node", F.col("community").alias("to"))
-        found = stored(found.join(place.withColumnRenamed("node", "community"), "community").select("user_id", F.col("to").alias("community")), "found")
-        ends = links.join(place.toDF("src", "a"), "src").join(place.toDF("dst", "b"), "dst").where("a != b")
-        links = stored(ends.groupBy(F.col("a").alias("src"), F.col("b").alias("dst")).agg(F.sum("n").alias("n")), "links")
-        nodes = stored(settled.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree")), "nodes")
-    return g.users.select("user_id").join(found, "user_id", "left").select("user_id", F.coalesce("community", "user_id").alias("community"))
-
-
-def _settled(links: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
-    """``(node, community, degree, ...)`` such that no node raises modularity by moving.
-
-    Nodes that move at once can spoil each other's gain. So only a share of those that want
-    to move does, chosen by hash. If modularity does not rise, the moves are taken back and
-    a smaller share is tried, down to a single node, whose gain is certain.
-    """
-    best = value = None
-    share, turn = 2, 0
-    labels = nodes.select("node", F.col("node").alias("community"), "degree")
+    total = links.agg(F.sum("n")).first()[0]
+    merged = links.select("src", "dst").limit(0)
     while True:
-        wishes = stored(_wishes(links, labels, total), "wishes")
-        wants = F.col("wish") != F.col("community")
-        by_community = wishes.groupBy("community").agg(F.sum("inside").alias("inside"), F.sum("degree").alias("size"), F.count_if(wants).alias("wants"))
-        reached, wanting = by_community.agg(F.sum(_product(F.col("inside"), F.lit(total)) - _product(F.col("size"), F.col("size"))), F.sum("wants")).first()
-        if best is None or reached > value:
-            best, value, left = wishes, reached, wanting
-            share = max(2, share // 2)
-        else:
-            share *= 2
-        if not left:
-            return best
-        order = F.xxhash64("node", F.lit(turn))
-        if share < left:
-            moves = wants & (F.pmod(order, F.lit(share)) == 0)
-        else:
-            moves = F.col("node") == best.where(wants).agg(F.min_by("node", order)).first()[0]
-        labels = best.select("node", F.when(moves, F.col("wish")).otherwise(F.col("community")).alias("community"), "degree")
-        turn += 1
+        wishes = stored(_wishes(links, total), "wishes")
+        if wishes.isEmpty():
+            break
+        moves = stored(_merges(wishes, total), "merges")
+        merged = merged.unionByName(moves)
+        place = moves.toDF("src", "a"), moves.toDF("dst", "b")
+        ends = links.join(place[0], "src", "left").join(place[1], "dst", "left")
+        links = stored(ends.groupBy(F.coalesce("a", "src").alias("src"), F.coalesce("b", "dst").alias("dst")).agg(F.sum("n").alias("n")), "links")
+    found = paths.connected_components(g.users.select(F.col("user_id").alias("id")), merged)
+    return found.select(F.col("id").alias("user_id"), F.col("component").alias("community"))
 
 
 def _product(a: Column, b: Column) -> Column:
@@ -523,22 +493,27 @@ def _product(a: Column, b: Column) -> Column:
     return a.cast("decimal(18,0)") * b.cast("decimal(18,0)")
 
 
-def _wishes(links: DataFrame, labels: DataFrame, total: int) -> DataFrame:
-    """Per node: its ``community``, the one it gains most in (``wish``; its own if none is
-    better), its ``degree`` and its links ``inside`` its community."""
-    sizes = labels.groupBy("community").agg(F.sum("degree").alias("size"))
-    heard = links.join(labels.select(F.col("node").alias("src"), "community"), "src").select(F.col("dst").alias("node"), "community", "n")
-    stay = labels.select("node", "community", F.lit(0).cast("bigint").alias("n"))
-    options = heard.unionByName(stay).groupBy("node", "community").agg(F.sum("n").alias("n")).join(sizes, "community")
-    options = options.join(labels.select("node", F.col("community").alias("now"), "degree"), "node")
-    own = F.col("community") == F.col("now")
-    gain = _product(F.col("n"), F.lit(total)) - _product(F.col("degree"), F.col("size") - F.when(own, F.col("degree")).otherwise(0))
-    return options.groupBy("node").agg(
-        F.first("now").alias("community"),
-        F.max_by("community", F.struct(gain, own, -F.col("community"))).alias("wish"),
-        F.first("degree").alias("degree"),
-        F.sum(F.when(own, F.col("n")).otherwise(0)).alias("inside"),
-    )
+def _wishes(links: DataFrame, total: int) -> DataFrame:
+    """``(node, into, n, degree, goal)``: per node that can gain, the neighbour to merge with, their
+    links and both degrees. Links of a node to itself are those inside its community."""
+    degrees = stored(links.groupBy("src").agg(F.sum("n").alias("degree")), "degrees")
+    placed = links.where("src != dst").join(degrees, "src").join(degrees.toDF("dst", "goal"), "dst")
+    gain = _product(F.col("n"), F.lit(total)) - _product(F.col("degree"), F.col("goal"))
+    best = F.max_by(F.struct(F.col("dst").alias("into"), "n", "degree", "goal"), F.struct("gain", -F.col("dst"))).alias("best")
+    return placed.withColumn("gain", gain).where("gain > 0").groupBy(F.col("src").alias("node")).agg(best).select("node", "best.*")
+
+
+def _merges(wishes: DataFrame, total: int) -> DataFrame:
+    """``(src, dst)``: wishes granted at once. A node moves if its hash is above that of its goal
+    and the goal itself stays. Of several nodes with one goal, those with most links go first, and
+    each must still gain after the ones before it."""
+    up = F.xxhash64("node", "n", "degree") > F.xxhash64("into", "n", "goal")
+    moving = wishes.withColumn("up", up)
+    stays = moving.where("not up").select(F.col("node").alias("into"))
+    before = Window.partitionBy("into").orderBy(F.desc("n"), "node").rowsBetween(Window.unboundedPreceding, -1)
+    asked = moving.where("up").join(stays, "into", "left_semi").withColumn("before", F.coalesce(F.sum("degree").over(before), F.lit(0)))
+    gains = _product(F.col("n"), F.lit(total)) > _product(F.col("degree"), F.col("goal") + F.col("before"))
+    return asked.where(gains).select(F.col("node").alias("src"), F.col("into").alias("dst"))
 
 
 def upsert_edges(stored: DataFrame, batch: DataFrame, src_ids: DataFrame, dst_ids: DataFrame) -> DataFrame:

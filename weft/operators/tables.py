@@ -20,6 +20,8 @@ from weft.session import checkpoint, stored
 # The registry table: column names and declared types, in header order.
 REGISTRY_COLUMNS = (("country", "varchar"), ("capital", "varchar"), ("population", "int"))
 
+SEGMENT_IDS = 65_536
+
 
 def _lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_name", "line_no"]).select(
@@ -176,13 +178,19 @@ def fetch(table: DataFrame, ids: DataFrame, id_col: str = "row_id") -> DataFrame
     return table.join(ids.select(id_col).distinct(), id_col, "left_semi")
 
 
-def postings(table: DataFrame, key: str = "population", id_col: str = "row_id") -> DataFrame:
-    """Per non-null key value, the ascending list of ids holding it."""
-    return (
-        table.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.array_sort(F.collect_list(id_col)).alias(f"{id_col}s"))
-    )
+def posting_segments(table: DataFrame, key: str = "population", id_col: str = "row_id") -> DataFrame:
+    """``(key, segment, ids)``: the ascending ids that hold each non-null key value, in segments of
+    at most ``SEGMENT_IDS`` neighbouring ids. A key that very many rows hold is spread
+    over tasks, and a reader of some ids needs only their segments."""
+    segment = F.floor(F.col(id_col) / SEGMENT_IDS).alias("segment")
+    rows = table.where(F.col(key).isNotNull()).groupBy(key, segment)
+    return rows.agg(F.array_sort(F.collect_list(id_col)).alias("ids"))
+
+
+def postings(segments: DataFrame, key: str = "population", id_col: str = "row_id") -> DataFrame:
+    """Per key value of ``posting_segments`` all its ids in one ascending list."""
+    whole = F.array_sort(F.collect_list(F.struct("segment", "ids")))["ids"]
+    return segments.groupBy(key).agg(F.flatten(whole).alias(f"{id_col}s"))
 
 
 def ordered_scan(table: DataFrame, key: str = "population", id_col: str = "row_id") -> DataFrame:

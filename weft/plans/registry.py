@@ -90,7 +90,10 @@ def table_row_ids(spark, root):
 
 
 def table_postings(spark, root):
-    return T.postings(with_row_ids(spark, root), KEY, "row_id")
+    """Store the postings in segments and return each population's whole list."""
+    path = new_path(spark, "postings")
+    T.write_table(T.posting_segments(with_row_ids(spark, root), KEY, "row_id"), path, mode="errorifexists")
+    return T.postings(spark.read.parquet(path), KEY, "row_id")
 
 
 def table_ordered_scan(spark, root):
