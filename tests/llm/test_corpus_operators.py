@@ -1,11 +1,13 @@
 """Operators that compare or combine documents, against brute force and round trips."""
 
 import base64
+import gzip
 import hashlib
 import itertools
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -141,6 +143,37 @@ def test_mix_holds_documents_without_an_id_or_with_a_shared_one(spark):
     assert sum(p.words for p in pieces) == sum(r.taken for r in mix_report(docs).collect())
 
 
+def test_targets_follow_the_weights(spark):
+    """A made-up corpus whose second source is too small for its share, and whose third has no words."""
+    sizes = {"a": 400, "b": 10, "c": 0, "d": 900, None: 300}
+    sized = spark.createDataFrame([(s, n) for s, n in sizes.items()], "source string, size bigint")
+    weights, wanted, full = dict(zip(sizes, (5, 2, 1, 5, 2))), {}, set()
+    while True:
+        rest = 1.5 * sum(sizes.values()) - sum(2 * sizes[s] for s in full)
+        wanted = {s: 2 * n if s in full else rest * weights[s] / sum(w for t, w in weights.items() if t not in full) for s, n in sizes.items()}
+        above = {s for s, t in wanted.items() if t > 2 * sizes[s]}
+        if not above:
+            break
+        full |= above
+    assert {r.source: round(r.target, 6) for r in mixing.source_targets(sized).collect()} == {s: round(t, 6) for s, t in wanted.items()}
+
+
+def test_slots_are_drawn_for_every_shard(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 50)
+    monkeypatch.setattr(mixing, "TASK_SLOTS", 20)
+    docs = spark.range(400).selectExpr("id as doc_id", "repeat('word ', 100) as text", "if(id % 3 = 0, 'b', 'a') as source")
+    documents, pieces = mixing.plan_mix(docs)
+    slots = pieces.select("shard", "slot").distinct()
+    per_shard = {(r.shard, r.source_no): r["count"] for r in slots.groupBy("shard", "slot.source_no").count().collect()}
+    shards = {shard for shard, _ in per_shard}
+    assert len(shards) == -(-sum(per_shard.values()) // 50) and len(per_shard) == 2 * len(shards)
+    for source, in documents.select("source_no").distinct().collect():
+        counts = [per_shard[shard, source] for shard in shards]
+        mean = sum(counts) / len(counts)
+        assert all(abs(n - mean) < 5 * mean**0.5 for n in counts)
+    assert sum(r.taken for r in mix_report(docs).collect()) == pieces.agg({"words": "sum"}).first()[0]
+
+
 def test_index_permutations():
     for size in (1, 2, 3, 17, 1000):
         for key in (0, 99):
@@ -199,3 +232,17 @@ def test_pipeline_tells_documents_with_one_id_apart(spark, tmp):
     assert sorted(r.text for r in once.collect()) == sorted(texts)
     clean = corpus_pipeline.decontaminate(spark, docs, tmp)
     assert sorted(r.text for r in clean.collect()) == sorted(t for _, t in rows if t != leak)
+
+
+def test_many_tasks_read_an_archive(spark, tmp):
+    pages = spark.range(500).selectExpr("id as page_id", "'http://h/' as url", "repeat(cast(id as string), 300) as html").coalesce(1)
+    found = read_warc(spark, write_warc(pages, f"{tmp}/warc"), range_bytes=5000)
+    tasks = found.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(t["count"] for t in tasks) == 500 and len(tasks) > 10
+
+
+def test_compressed_archives_are_refused(spark, tmp):
+    with gzip.open(f"{tmp}/a.warc.gz", "wb") as out:
+        out.write(b"WARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n")
+    with pytest.raises(Exception, match="is compressed"):
+        read_warc(spark, tmp).collect()

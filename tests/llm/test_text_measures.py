@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weft.llm import language, quality_classifier, quality_rules, toxicity
 from weft.llm.licenses import BASE_PHRASES, parse_expression, scan_licenses
+from weft.llm.samples import hashed_sample
 from weft.llm.words import WHITE_SPACE, hash_words, shingles, text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -48,6 +49,9 @@ def test_quality_filter_keeps_columns_and_ablations_count_rules(spark):
     rules = {r.rule: (r.failed, r.only_by_rule) for r in quality_rules.rule_ablations(quality_rules.quality_ledger(docs)).collect()}
     assert rules["few_words"] == (2, 2) and rules["many_symbols"] == (1, 1)
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
+    named = docs.selectExpr("doc_id", "text", "1 as _words", "2 as _lines", "3 as _runs", "4 as _ledger", "5 as doc")
+    assert [tuple(r) for r in quality_rules.keep_good(named).collect()] == [(1, good, 1, 2, 3, 4, 5)]
+    assert quality_rules.quality_ledger(named).columns == ["doc_id", "text", "_words", "_lines", "_runs", "doc", "_ledger"]
 
 
 def test_word_hashes_follow_words_not_positions():
@@ -80,6 +84,10 @@ def test_licences_match_a_search_word_by_word(spark):
         ("(GPL-2.0-only OR MIT) AND CC-BY-NC-4.0 then text", (["cc-by-nc-4.0", "gpl-2.0-only", "mit"], 0.2)),
         ("GPL-2.0-only WITH Classpath-exception-2.0", (["gpl-2.0-only"], 0.4)),
         ("(MIT", None),
+        ("MIT\n\nAnd so it begins", (["mit"], 1.0)),
+        ("MIT\nor contact us", (["mit"], 1.0)),
+        ("MIT OR\n (GPL-2.0-only\n AND ISC)\nor so", (["gpl-2.0-only", "isc", "mit"], 1.0)),
+        ("\nMIT", None),
         ("AND MIT", None),
         ("", None),
     ],
@@ -160,3 +168,10 @@ def test_quality_scorer_separates_junk(spark, odd):
     assert all(r.kept == (r.doc_id % 4 != 1) for r in quality_classifier.score_quality(docs, model).collect())
     assert quality_classifier.score_quality(odd, model).where("text is null and kept").isEmpty()
     assert quality_classifier.score_quality(docs, quality_classifier.train_quality(docs.limit(0))).count() == 400
+
+
+def test_documents_without_an_id_do_not_swell_the_sample(spark):
+    docs = spark.range(4000).selectExpr("if(id % 2 = 0, id, null) as doc_id", "concat('some words ', id) as text")
+    sample = hashed_sample(docs, 400, 4000)
+    assert 100 < sample.where("doc_id is null").count() < 300 and 100 < sample.where("doc_id is not null").count() < 300
+    assert hashed_sample(docs, 4000, 4000).count() == 4000

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weft.llm.samples import hashed_sample
 from weft.llm.words import LOWER, text_bytes, text_slices
 
 BUCKETS = 1 << 16
@@ -47,11 +48,9 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def train_language(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", rows: int = TRAINING_ROWS) -> NaiveBayes:
-    """Learn from about ``rows`` of the texts that have a language, chosen by the hash of the
-    id (all of them if there are fewer). Null or empty texts teach nothing."""
+    """Learn from about ``rows`` of the texts that have a language. Null or empty texts teach nothing."""
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    total = known.count()
-    chosen = known if total <= rows else known.where(F.pmod(F.xxhash64(doc_id), F.lit(total)) < rows)
+    chosen = hashed_sample(known, rows, known.count(), text, doc_id)
     pairs = chosen.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
     counts = pairs.mapInArrow(_count_grams, "lang string, bucket int, n bigint, texts bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
     table = counts.toPandas()

@@ -56,7 +56,8 @@ def parse_expression(text: str, at: int = 0) -> tuple[list[str], float] | None:
 
     ``or`` lets the user choose the freer side, ``and`` binds them to both, and an exception
     after ``with`` never makes a licence stricter. Reading stops where the text no longer
-    continues an expression. ``None`` if no complete one starts there.
+    continues an expression, and at a line's end unless a parenthesis is open or an operator
+    came last. ``None`` if no complete one starts there.
     """
     output: list[float] = []
     waiting: list[str] = []
@@ -69,6 +70,9 @@ def parse_expression(text: str, at: int = 0) -> tuple[list[str], float] | None:
 
     while match := _TOKEN.match(text, at):
         token = match[1].lower()
+        complete = not expects_name or not output
+        if complete and "(" not in waiting and "\n" in text[at : match.start(1)]:
+            break
         if expects_name:
             if token == "(":
                 waiting.append(token)

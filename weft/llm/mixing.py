@@ -26,6 +26,7 @@ from weft.session import small_side, stored
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
 SHARD_SLOTS = 65_536
+TASK_SLOTS = 50_000
 BUCKET_ROWS = 2_000
 WEIGHTS = (5, 2, 1)
 
@@ -96,7 +97,8 @@ def _pieces(known: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
                 yield pd.DataFrame({"source_no": s.source_no, "blocks": s.blocks, "shard": np.arange(shards), "start": np.cumsum(counts) - counts, "n": counts})
 
     drawn = quotas.mapInPandas(draw, "source_no bigint, blocks bigint, shard bigint, start bigint, n bigint").where("n > 0")
-    spread = drawn.repartition("source_no", "shard")
+    # A row stands for all slots of a source in a shard, so the number of tasks is stated.
+    spread = drawn.repartition(1 + total // TASK_SLOTS, "source_no", "shard")
     numbered = spread.select("source_no", "blocks", "shard", F.explode(F.expr("sequence(start, start + n - 1)")).alias("slot"))
 
     @F.pandas_udf("bigint")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weft.llm.samples import hashed_sample
 from weft.llm.words import WHITE_SPACE, Words, hash_words, mix, shingles, text_bytes, text_slices
 from weft.session import stored
 
@@ -57,13 +58,14 @@ def _shares(data: np.ndarray, offsets: np.ndarray, words: Words) -> dict[str, np
 
 def _votes(shares: dict[str, np.ndarray], n_words: np.ndarray) -> np.ndarray:
     """One row per text, one column per labeller. Most can only tell bad texts; a text
-    without words is bad to all of them."""
+    without words is bad to all of them. New words get rarer as a text goes on, so the variety
+    asked for falls with the root of the length beyond 2,000 words."""
     bad = lambda flags: np.where(flags, BAD, NONE)
     votes = {
         "symbols": bad(shares["symbols"] >= 0.015),
         "repeated_runs": bad(shares["repeated_runs"] >= 0.5),
         "neighbours": bad(shares["neighbours"] >= 0.2),
-        "variety": bad((shares["variety"] <= 0.2) & (n_words < 2000)),
+        "variety": bad(shares["variety"] <= 0.2 / np.sqrt(np.maximum(n_words / 2000, 1))),
         "prose": np.select([(shares["others"] <= 0.005) & (shares["repeated_runs"] <= 0.3), shares["others"] >= 0.03], [GOOD, BAD], NONE),
     }
     votes = np.stack([votes[name] for name in LABELLERS], 1)
@@ -125,8 +127,7 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
 
 
 def train_quality(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", rows: int = TRAINING_ROWS, seed: int = 3) -> QualityModel:
-    """Label by the heuristics of all ``docs``, then fit the scorer on about ``rows`` of them,
-    chosen by the hash of the id."""
+    """Label by the heuristics of all ``docs``, then fit the scorer on about ``rows`` of them."""
     votes = stored(labeller_votes(docs, text, doc_id), "votes")
     table = votes.groupBy("pattern").count().orderBy("pattern").toPandas()
     if table.empty:
@@ -134,7 +135,7 @@ def train_quality(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", r
     good, _ = estimate_accuracies(table["pattern"].to_numpy(), table["count"].to_numpy(float))
     verdict = np.full(3 ** len(LABELLERS), 0.5)
     verdict[table["pattern"]] = good
-    chosen = docs.where(F.pmod(F.xxhash64(doc_id), F.lit(int(table["count"].sum()))) < rows).select(F.col(text).alias("text"))
+    chosen = hashed_sample(docs, rows, int(table["count"].sum()), text, doc_id).select(F.col(text).alias("text"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

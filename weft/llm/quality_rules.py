@@ -41,8 +41,16 @@ def quality_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words covered by a run of three words that the text has more than
     once (runs are compared by 64-bit hashes). Null counts as an empty text, which has 0 of
-    everything and fails ``few_words``. Other columns pass through untouched.
+    everything and fails ``few_words``. Other columns pass through untouched, but for an
+    earlier ``_ledger``, which is replaced.
     """
+    return _measured(docs.drop(_LEDGER), text).select("doc.*", _LEDGER)
+
+
+def _measured(docs: DataFrame, text: str) -> DataFrame:
+    """``(doc, text, _ledger)``: all columns of ``docs`` lie in the struct ``doc``, so none clashes
+    with those made on the way."""
+    docs, text = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text")), "text"
     inner = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(" \t\n\x0b\f\r"))
     words = F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, SPACE_RUN))
     # A generator computes the word array once; a plain column would be pasted into every use.
@@ -100,7 +108,7 @@ def passes(policy: str = "v1") -> Column:
 
 def keep_good(docs: DataFrame, text: str = "text", policy: str = "v1") -> DataFrame:
     """The rows of ``docs`` that the policy accepts, with their columns unchanged."""
-    return quality_ledger(docs, text).where(passes(policy)).drop(_LEDGER)
+    return _measured(docs, text).where(passes(policy)).select("doc.*")
 
 
 def rule_ablations(ledger: DataFrame, policy: str = "v1") -> DataFrame:

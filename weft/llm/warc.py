@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from weft.session import new_path, small_side, stored
 
 RANGE_BYTES = 8 << 20
+TASK_RANGES = 4
 BATCH_BYTES = 4 << 20
 MAGIC = b"WARC/1."
+GZIP = b"\x1f\x8b"
 END = "\r\n\r\n"
 PAGE_URN = "urn:page:"
 
@@ -81,14 +83,17 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True, range_bytes
 
     Length and digest (SHA-1 in base32) are taken of the payload as read. A revisit has no
     payload; its row has what its headers say. ``payloads=False`` leaves the payload null.
-    Where a file is damaged, its records up to there are returned. Executors open the files
+    Where a file is damaged, its records up to there are returned. Compressed archives are an
+    error: unpack them first. Executors open the files
     with pyarrow, so they must lie on a shared mount, HDFS, S3 or Google storage.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length").where("length > 0")
     start = F.explode(F.expr(f"sequence(0L, length - 1, {range_bytes}L)"))
     ranges = files.select("path", "length", start.alias("start")).withColumn("stop", F.col("start") + range_bytes)
     ranges = stored(ranges, "ranges")
-    spread = ranges.repartition("path", "start")
+    # A row is small but stands for a range of a file, so the number of tasks is stated.
+    tasks = 1 + ranges.count() // TASK_RANGES
+    spread = ranges.repartition(tasks, "path", "start")
     jumps = stored(spread.mapInArrow(_candidates, "path string, at bigint, next bigint"), "jumps")
     entries = jumps.where("at = 0").select("path", "at")
     rounds = ((ranges.agg(F.max("length")).first()[0] or 1) - 1) // range_bytes
@@ -97,7 +102,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True, range_bytes
         far = jumps.select("path", F.col("at").alias("next"), F.col("next").alias("far"))
         jumps = stored(jumps.join(far, ["path", "next"]).select("path", "at", F.col("far").alias("next")), "jumps")
     first = entries.distinct().withColumn("start", F.floor(F.col("at") / range_bytes) * range_bytes)
-    work = first.join(ranges, ["path", "start"]).repartition("path", "start").select("path", "stop", "at", F.lit(payloads).alias("payloads"))
+    work = first.join(ranges, ["path", "start"]).repartition(tasks, "path", "start").select("path", "stop", "at", F.lit(payloads).alias("payloads"))
     return work.mapInArrow(_records, _RECORD)
 
 
@@ -136,6 +141,8 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = {}
             with _open(path) as file:
                 data = file.read_at(stop - start + len(MAGIC) - 1, start)
+                if start == 0 and data.startswith(GZIP):
+                    raise ValueError(f"{path} is compressed")
                 at = data.find(MAGIC)
                 while at >= 0:
                     if parsed := _header(file, start + at, data, start):
