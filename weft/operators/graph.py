@@ -476,10 +476,9 @@ def communities(g: Graph) -> DataFrame:
     total = links.agg(F.sum("n")).first()[0]
     merged = links.select("src", "dst").limit(0)
     while True:
-        wishes = stored(_wishes(links, total), "wishes")
-        if wishes.isEmpty():
+        moves = stored(_merges(_wishes(links, total), total), "merges")
+        if moves.isEmpty():
             break
-        moves = stored(_merges(wishes, total), "merges")
         merged = merged.unionByName(moves)
         place = moves.toDF("src", "a"), moves.toDF("dst", "b")
         ends = links.join(place[0], "src", "left").join(place[1], "dst", "left")
@@ -496,7 +495,7 @@ def _product(a: Column, b: Column) -> Column:
 def _wishes(links: DataFrame, total: int) -> DataFrame:
     """``(node, into, n, degree, goal)``: per node that can gain, the neighbour to merge with, their
     links and both degrees. Links of a node to itself are those inside its community."""
-    degrees = stored(links.groupBy("src").agg(F.sum("n").alias("degree")), "degrees")
+    degrees = links.groupBy("src").agg(F.sum("n").alias("degree"))
     placed = links.where("src != dst").join(degrees, "src").join(degrees.toDF("dst", "goal"), "dst")
     gain = _product(F.col("n"), F.lit(total)) - _product(F.col("degree"), F.col("goal"))
     best = F.max_by(F.struct(F.col("dst").alias("into"), "n", "degree", "goal"), F.struct("gain", -F.col("dst"))).alias("best")
@@ -504,9 +503,9 @@ def _wishes(links: DataFrame, total: int) -> DataFrame:
 
 
 def _merges(wishes: DataFrame, total: int) -> DataFrame:
-    """``(src, dst)``: wishes granted at once. A node moves if its hash is above that of its goal
-    and the goal itself stays. Of several nodes with one goal, those with most links go first, and
-    each must still gain after the ones before it."""
+    """``(src, dst)``: wishes granted at once, at least one if there are any. A node moves if its
+    hash is above that of its goal and the goal itself stays. Of several nodes with one goal,
+    those with most links go first, and each must still gain after the ones before it."""
     up = F.xxhash64("node", "n", "degree") > F.xxhash64("into", "n", "goal")
     moving = wishes.withColumn("up", up)
     stays = moving.where("not up").select(F.col("node").alias("into"))
