@@ -120,6 +120,20 @@ def test_factor_terms_catch_a_pair_that_is_harmless_apart():
     assert pair > 0.5
 
 
+def test_terms_that_tell_nothing_apart_are_learned_as_a_pair():
+    """Texts are toxic if they hold exactly one of two terms, so neither alone says anything."""
+    rng = np.random.default_rng(2)
+    texts, labels = [], []
+    for _ in range(3000):
+        present = [t for t in (1, 2) if rng.random() < 0.5]
+        texts.append(np.array(sorted([*present, *(rng.choice(50, 5, replace=False) + 100)]), np.uint64))
+        labels.append(int(len(present) == 1))
+    assert not np.isin([1, 2], toxicity._informative(texts, np.array(labels))).any()
+    model = toxicity.fit(texts, np.array(labels))
+    score = lambda *terms: toxicity._score(np.searchsorted(model.terms, terms), np.zeros(len(terms), int), 1, model.weights, model.factors)[1][0] + model.bias
+    assert score(1) > 1 and score(2) > 1 and score(1, 2) < -1 and model.bias < -1
+
+
 def test_toxicity_learns_from_labels_and_handles_odd_rows(spark, odd):
     # Made-up insults among made-up harmless words.
     rng = np.random.default_rng(1)

@@ -5,8 +5,8 @@ still shares terms with its known forms. Besides one weight per term the model l
 short vector per term. The product of two terms' vectors scores the pair, so an insult next
 to the mention of a group can count for more than the two words do apart.
 
-Terms are 64-bit hashes. Only those that training finds informative stay in the model,
-which keeps it small and leaves a long text of harmless words at its prior.
+Terms are 64-bit hashes. Only those that training finds informative stay in the model, alone
+or in a pair, which keeps it small and leaves a long text of harmless words at its prior.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ HEADS = (4, 6)
 TRAINING_ROWS = 10_000
 MAX_TERMS = 4096
 MIN_EVIDENCE = 15.0
+# Pairs are looked for among this many of the commonest terms. There are millions of them, so
+# chance asks for more evidence.
+PAIRED_TERMS = 2048
+MIN_PAIR_EVIDENCE = 40.0
 REJECT_FROM = 0.7
 
 
@@ -63,7 +67,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, rank: int = 8, epochs: int
     bias = float(np.log(prior / (1 - prior)))
     if not positive or positive == len(labels):
         return FactorizationMachine(empty, bias, np.zeros(0), np.zeros((0, rank)))
-    terms = _informative(texts, labels)
+    terms = np.union1d(_informative(texts, labels), _informative_in_pairs(texts, labels))
     lists = [np.flatnonzero(np.isin(terms, t, assume_unique=True)) for t in texts]
     rng = np.random.default_rng(seed)
     weights, factors = np.zeros(len(terms) + 1), rng.normal(0, 0.1, (len(terms), rank))
@@ -86,19 +90,36 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, rank: int = 8, epochs: int
     return FactorizationMachine(terms, float(weights[-1]), weights[:-1], factors)
 
 
+def _evidence(seen: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratios: how much presence in ``seen[0]`` toxic and ``seen[1]`` other texts
+    tells about the label."""
+    totals = np.array([(labels == 1).sum(), (labels != 1).sum()], seen.dtype).reshape(2, *[1] * (seen.ndim - 1))
+    ratio = np.zeros(seen.shape[1:], seen.dtype)
+    for cells in (seen, totals - seen):
+        expected = cells.sum(0) * totals / totals.sum()
+        ratio += 2 * (cells * np.log(np.where(cells > 0, cells, 1) / np.where(cells > 0, expected, 1))).sum(0)
+    return ratio
+
+
 def _informative(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """The terms whose presence tells most about the label, by the log-likelihood ratio."""
+    """The terms whose presence tells most about the label."""
     terms, index = np.unique(np.concatenate(texts), return_inverse=True)
     of_label = np.repeat(labels == 1, [len(t) for t in texts])
-    seen = np.array([np.bincount(index[of_label], minlength=len(terms)), np.bincount(index[~of_label], minlength=len(terms))], float)
-    totals = np.array([[(labels == 1).sum()], [(labels != 1).sum()]], float)
-    cells = np.stack([seen, totals - seen])
-    expected = cells.sum(1, keepdims=True) * totals[None] / totals.sum()
-    ratio = 2 * (cells * np.log(np.where(cells > 0, cells, 1) / np.where(cells > 0, expected, 1))).sum((0, 1))
+    ratio = _evidence(np.array([np.bincount(index[of], minlength=len(terms)) for of in (of_label, ~of_label)], float), labels)
     best = np.argsort(-ratio, kind="stable")[:MAX_TERMS]
     return np.sort(terms[best[ratio[best] >= MIN_EVIDENCE]])
 
 
+def _informative_in_pairs(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Common terms of which two in one text tell much more about the label than either does."""
+    terms, counts = np.unique(np.concatenate(texts), return_counts=True)
+    terms = np.sort(terms[np.argsort(-counts, kind="stable")[:PAIRED_TERMS]])
+    held = np.stack([np.isin(terms, t, assume_unique=True) for t in texts]).astype(np.float32)
+    ratio = _evidence(np.stack([held[of].T @ held[of] for of in (labels == 1, labels != 1)]), labels)
+    alone = np.diag(ratio)
+    return terms[(ratio - np.maximum(alone[:, None], alone) >= MIN_PAIR_EVIDENCE).any(1)]
+
+
 def _score(at: np.ndarray, row: np.ndarray, rows: int, weights: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per row the sum of its terms' factors, and its score without the bias."""
     sums = np.stack([np.bincount(row, factors[at, k], rows) for k in range(factors.shape[1])], 1)
