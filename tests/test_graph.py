@@ -83,6 +83,28 @@ def test_parallel_edges_make_distinct_trails(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("hops", [1, 2, 3])
+def test_trails_match_brute_force(spark, hops):
+    # Many small graphs side by side, with self-loops and parallel edges.
+    rng = random.Random(hops)
+    edges = []
+    for part in range(60):
+        nodes = [part * 10 + i for i in range(rng.randint(1, 5))]
+        pairs = collections.Counter((rng.choice(nodes), rng.choice(nodes)) for _ in range(rng.randint(1, 8)))
+        edges += [(a, b, dup) for (a, b), n in pairs.items() for dup in range(1, n + 1)]
+    walks = [[e] for e in edges]
+    for _ in range(hops - 1):
+        walks = [[*w, e] for w in walks for e in edges if w[-1][1] == e[0] and e not in w]
+    want = {(w[0][0], w[-1][1]) for w in walks}
+    follows = spark.createDataFrame(edges, "src bigint, dst bigint, dup bigint")
+    assert rows(paths.trails(follows, hops)) == sorted(want)
+    some = lambda name, keep: spark.createDataFrame([(e[0],) for e in edges if keep(e[0])], f"{name} bigint")
+    limited = paths.trails(follows, hops, some("start_id", lambda i: i % 3), some("end_id", lambda i: i % 2))
+    froms = {e[0] for e in edges}
+    assert rows(limited) == sorted((s, e) for s, e in want if s % 3 and e % 2 and e in froms)
+    assert paths.trails(follows.limit(0), hops).count() == 0
+
+
 def test_unknown_ends_dropped_and_copies_numbered(spark):
     g = graph(spark, follows=[(1, 2), (1, 2), (1, 99), (None, 2), (3, None)])
     assert rows(g.follows) == [(1, 2, 1), (1, 2, 2)]

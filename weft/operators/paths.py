@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from weft.operators.tables import dense_index
 from weft.session import checkpoint, new_path, stored
 
 # Links that one task can join up within a second and 100 MB.
@@ -59,40 +60,58 @@ def trails(follows: DataFrame, hops: int = 3, starts: DataFrame | None = None, e
     """Distinct ``(start_id, end_id)`` joined by a walk of ``hops`` pairwise different edges.
 
     ``follows`` holds ``(src, dst, dup)``; an edge is the whole triple. ``starts``
-    (``start_id``) and ``ends`` (``end_id``) limit where three-step walks begin and end. After two
-    steps a walk only needs to remember the edges it used that leave its current
-    node (the first edge when it is back at its start, the second when that was a
-    self-loop), so walks collapse to a few keys per (start, node) before the last join.
+    (``start_id``) and ``ends`` (``end_id``) limit where walks begin and end.
+
+    Walks are never listed. The ends in reach of a node are a set of bits, 64 ends to a row, and
+    the sets of a node's neighbours are united. Ends are numbered by their followers, so the
+    often reached ones share rows. A walk uses an edge twice only by going to and fro between two
+    nodes or by staying at one, so self-loops are kept apart, and of a to-and-fro that has no
+    second way back, the one end that it reaches wrongly is taken out.
     """
     if hops not in (1, 2, 3):
         raise ValueError("hops must be 1, 2 or 3")
-    e1 = follows.select(F.col("src").alias("s"), F.col("dst").alias("x"), F.col("dup").alias("d1"))
-    if starts is not None:
-        e1 = e1.join(starts.select(F.col("start_id").alias("s")).distinct(), "s", "left_semi")
+    pairs = follows.groupBy("src", "dst").agg(F.count("*").alias("copies"))
+    last = pairs if ends is None else pairs.join(ends.select(F.col("end_id").alias("dst")), "dst", "left_semi")
+    begin = None if starts is None else stored(starts.select(F.col("start_id").alias("src")).distinct(), "starts")
+    from_start = lambda df: df if begin is None else df.join(begin, "src", "left_semi")
     if hops == 1:
-        return e1.select(F.col("s").alias("start_id"), F.col("x").alias("end_id")).distinct()
-    e2 = follows.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("dup").alias("d2"))
-    same_12 = (F.col("s") == F.col("x")) & (F.col("x") == F.col("y")) & (F.col("d1") == F.col("d2"))
-    walks = e1.join(e2, "x").where(~same_12)
+        return from_start(last).select(F.col("src").alias("start_id"), F.col("dst").alias("end_id"))
+
+    followed = last.groupBy("dst").agg(F.count("*").alias("followers"))
+    numbers = stored(dense_index(followed, [F.desc("followers"), F.asc("dst")], "number").select("dst", "number"), "numbers")
+    place = [F.expr("number div 64").alias("word"), F.expr("shiftleft(1L, cast(number % 64 as int))").alias("bits")]
+    placed = pairs.join(numbers, "dst", "left").select("src", "dst", "copies", *place)
+    loops = stored(placed.where("src = dst").select("src", F.col("copies").alias("loops"), "word", "bits"), "loops")
+    looped = lambda end: loops.select(F.col("src").alias(end), F.col("loops").alias(f"{end}_loops"))
+    steps = placed.where("src != dst").join(looped("src"), "src", "left").join(looped("dst"), "dst", "left")
+    steps = stored(steps.fillna(0, ["src_loops", "dst_loops"]), "steps")
+    final = steps.where("bits is not null")
+
+    one = _united(final).select(F.col("src").alias("dst"), "word", "bits")
+    two = stored(_united(steps.select("src", "dst").join(one, "dst")), "two-steps")
+    with_loop = final.where("src_loops > 0 or dst_loops > 0").select("src", "word", "bits")
+    after_two = two.unionByName(with_loop)
+    only_loops = loops.where((F.col("loops") >= hops) & F.col("bits").isNotNull()).select("src", "word", "bits")
     if hops == 2:
-        return walks.select(F.col("s").alias("start_id"), F.col("y").alias("end_id")).distinct()
-    keyed = walks.select(
-        "s",
-        "y",
-        F.when(F.col("s") == F.col("y"), F.struct(F.col("x").alias("dst"), F.col("d1").alias("dup"))).alias("ex1"),
-        F.when(F.col("x") == F.col("y"), F.struct(F.col("y").alias("dst"), F.col("d2").alias("dup"))).alias("ex2"),
-    ).distinct()
-    e3 = follows.select(F.col("src").alias("y"), F.col("dst").alias("z"), F.col("dup").alias("d3"))
-    if ends is not None:
-        e3 = e3.join(ends.select(F.col("end_id").alias("z")).distinct(), "z", "left_semi")
-    step = keyed.join(e3, "y")
-    reused_1 = F.coalesce((F.col("ex1.dst") == F.col("z")) & (F.col("ex1.dup") == F.col("d3")), F.lit(False))
-    reused_2 = F.coalesce((F.col("ex2.dst") == F.col("z")) & (F.col("ex2.dup") == F.col("d3")), F.lit(False))
-    return (
-        step.where(~reused_1 & ~reused_2)
-        .select(F.col("s").alias("start_id"), F.col("z").alias("end_id"))
-        .distinct()
-    )
+        reached = after_two.unionByName(only_loops)
+    else:
+        back = steps.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        mutual = steps.select("src", "dst", "copies").join(back, ["src", "dst"])
+        only_way = mutual.groupBy("dst").agg(F.count("*").alias("n"), F.min("src").alias("src"), F.min("copies").alias("copies"))
+        lone = only_way.where("n = 1 and copies = 1").select("src", "dst", F.lit(True).alias("lone"))
+        first = from_start(steps).join(lone, ["src", "dst"], "left").select("src", "dst", "lone", F.col("word").alias("own_word"), F.col("bits").alias("own"))
+        wrong = F.when(F.col("lone") & (F.col("word") == F.col("own_word")), F.col("own")).otherwise(F.lit(0))
+        onward = first.join(after_two.withColumnRenamed("src", "dst"), "dst").select("src", "word", F.col("bits").bitwiseAND(F.bitwise_not(wrong)).alias("bits"))
+        stay_then_two = two.join(loops.select("src"), "src", "left_semi")
+        two_loops = final.where("src_loops > 1 or dst_loops > 1 or (src_loops > 0 and dst_loops > 0)").select("src", "word", "bits")
+        reached = onward.unionByName(stay_then_two).unionByName(two_loops).unionByName(only_loops)
+    bit = F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")
+    found = _united(from_start(reached)).select("src", "word", "bits", bit).where(F.getbit("bits", F.col("bit")) == 1)
+    return found.select("src", (F.col("word") * 64 + F.col("bit")).alias("number")).join(numbers, "number").select(F.col("src").alias("start_id"), F.col("dst").alias("end_id"))
+
+
+def _united(sets: DataFrame) -> DataFrame:
+    return sets.groupBy("src", "word").agg(F.bit_or("bits").alias("bits"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
