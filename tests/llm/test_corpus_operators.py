@@ -14,7 +14,7 @@ import corpus_pipeline
 from weft.llm import mixing
 from weft.llm import near_duplicates as near
 from weft.llm.decontamination import contamination_report, find_passages
-from weft.llm.host_reputation import host_reputation, judge_urls
+from weft.llm.host_reputation import host_reputation, judge_urls, site_levels
 from weft.llm.mixing import mix_report, mixed_texts, permuted
 from weft.llm.warc import archive_pages, read_warc, write_warc
 
@@ -211,6 +211,67 @@ def test_host_reputation_shrinks_small_hosts(spark):
     assert (got[4].host, got[4].path, got[5].host, got[5].path, got[5].rule) == ("", "", "net", "", None)
 
 
+def shrunk(rows, levels):
+    """Posterior mean by host, level by level in plain Python; ``rows`` are (host, ok)."""
+    groups = lambda depth: {levels[host][:depth] for host, _ in rows}
+    parent = {(): (sum(ok for _, ok in rows) + 1) / (len(rows) + 2)}
+    for depth in (1, 2, 3):
+        n = {g: sum(levels[h][:depth] == g for h, _ in rows) for g in groups(depth)}
+        k = {g: sum(ok for h, ok in rows if levels[h][:depth] == g) for g in n}
+        prior = {g: parent[g[:-1]] for g in n}
+        noise = sum(p * (1 - p) for p in prior.values())
+        spread = sum(n[g] * (k[g] / n[g] - prior[g]) ** 2 for g in n) - noise
+        weight = sum(n.values()) - len(n)
+        strength = min(max(noise / len(n) / (spread / weight) - 1, 1), 1000) if weight and spread > 0 else 1000
+        parent = {g: (k[g] + prior[g] * strength) / (n[g] + strength) for g in n}
+    return {g[2]: mean for g, mean in parent.items()}
+
+
+def test_host_reputation_matches_plain_python_at_every_level(spark):
+    rng = random.Random(8)
+    levels, rows = {}, []
+    for suffix, base in (("com", 0.8), ("co.uk", 0.6), ("org", 0.95)):
+        for d in range(6):
+            good = min(max(base + rng.uniform(-0.4, 0.3), 0), 1)
+            for h in range(4):
+                host = f"h{h}.d{d}.{suffix}"
+                levels[host] = (suffix, f"d{d}.{suffix}", host)
+                rows += [(host, rng.random() < good) for _ in range(rng.choice([1, 2, 10, 60]))]
+    got = {r.host: r["mean"] for r in host_reputation(spark.createDataFrame(rows, "host string, ok boolean")).collect()}
+    assert got == pytest.approx(shrunk(rows, levels))
+
+
+def test_labelled_outcomes_decide_about_hosts(spark):
+    # Made-up labels: one domain is bad throughout, so its host with a single page is, too.
+    labelled = [(f"http://s{i % 5}.bad.example/{i}", False) for i in range(200)] + [(f"https://h{i % 40}.fine.example/{i}", True) for i in range(400)]
+    labelled += [("http://new.bad.example/", False)]
+    pages = [(1, "http://new.bad.example/x", "good text"), (2, "http://h1.fine.example", "$$$$"), (3, "http://unseen.example/", None), (3, "http://unseen.example/", None)]
+    outcomes = spark.createDataFrame(labelled, "url string, ok boolean")
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    got = judge_urls(table, outcomes=outcomes)
+    assert sorted((r.page_id, r.verdict) for r in got.collect()) == [(1, "block"), (2, "allow"), (3, "allow"), (3, "allow")]
+    assert judge_urls(table.limit(0)).count() == 0
+    assert judge_urls(table, outcomes=outcomes.limit(0)).where("verdict = 'allow' and upper is null").count() == 4
+
+
+def test_registered_domains_follow_suffix_rules(spark):
+    rules = ("com", "co.uk", "*.ck", "!www.ck", "a.b.example")
+    want = {
+        "x.y.com": ("com", "y.com"),
+        "x.y.co.uk": ("co.uk", "y.co.uk"),
+        "co.uk": ("co.uk", "co.uk"),
+        "p.q.r.ck": ("r.ck", "q.r.ck"),
+        "p.www.ck": ("ck", "www.ck"),
+        "ck": ("ck", "ck"),
+        "u:p@m.n.a.b.example:80": ("a.b.example", "n.a.b.example"),
+        "10.0.0.1:8080": ("10.0.0.1", "10.0.0.1"),
+        "": ("", ""),
+    }
+    levels = site_levels(F.col("host"), rules)
+    got = spark.createDataFrame([(h,) for h in want], "host string").select("host", levels["suffix"], levels["domain"]).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == want
+
+
 def test_pipeline_stages_keep_clean_documents_and_columns(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     columns, before = docs.columns, docs.count()

@@ -164,6 +164,19 @@ def test_language_on_held_out_texts_and_odd_rows(spark, odd):
     assert {r.lang_pred for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_language_reads_characters_of_any_script():
+    import pyarrow as pa
+
+    texts = ["ÉcoLE  12", "12 ДОМ", None, "", "名前、と", "क्या 𝒳?", "...", "aß\u0301", "😀 z"]
+    letters, bounds = language._letters(*text_bytes(pa.array(texts)))
+    parts = ["".join(" " if c == 0 else chr(c % language.MARK) for c in letters[a:b]) for a, b in zip(bounds, bounds[1:])]
+    assert [" ".join(p.split()) for p in parts] == ["école", "дом", "", "", "名前 と", "क्या 𝒳", "", "aß\u0301", "z"]
+    # One language in lower case, one in capitals of the same script: only the letters count.
+    grams = lambda text: [bucket[whole].tolist() for bucket, whole in language._grams(*language._letters(*text_bytes(pa.array([text]))))]
+    assert grams("добрый день") == grams("ДОБРЫЙ -- ДЕНЬ") != grams("добрый вечер")
+    assert [len(g) for g in grams("名前")] == [2, 1, 0, 0]
+
+
 def test_label_model_finds_the_careless_labeller():
     rng = np.random.default_rng(3)
     good, right = rng.random(20_000) < 0.7, [0.95, 0.9, 0.9, 0.9, 0.6]

@@ -10,14 +10,23 @@ host's posterior is poor. Rules for hosts and paths come first.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.session import small_side, stored
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Public suffixes of two labels; any other suffix is the last label.
-LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "org.au", "org.uk")
+# Public suffixes of two labels in common use; a suffix not listed is the last label. The full
+# public suffix list can be passed instead, with its rules for any label (*.ck) and exceptions (!www.ck).
+SUFFIXES = (
+    "ac.il", "co.il", "gov.il", "org.il", "ac.in", "co.in", "gov.in", "net.in", "org.in", "ac.jp", "co.jp", "go.jp", "ne.jp", "or.jp",
+    "ac.kr", "co.kr", "go.kr", "or.kr", "ac.nz", "co.nz", "govt.nz", "net.nz", "org.nz", "ac.uk", "co.uk", "gov.uk", "me.uk", "org.uk",
+    "ac.za", "co.za", "gov.za", "org.za", "com.ar", "com.au", "edu.au", "gov.au", "net.au", "org.au", "com.br", "gov.br", "net.br", "org.br",
+    "com.cn", "edu.cn", "gov.cn", "net.cn", "org.cn", "com.co", "com.hk", "co.id", "com.mx", "gob.mx", "org.mx", "com.my", "com.ph", "com.pl",
+    "com.sg", "edu.sg", "gov.sg", "org.sg", "co.th", "com.tr", "edu.tr", "gov.tr", "org.tr", "com.tw", "com.ua", "com.vn",
+)
 # (host and path, verdict)
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 LEVELS = ("suffix", "domain", "host")
@@ -41,28 +50,38 @@ def clean_page(html: Column) -> Column:
     return F.coalesce((F.length(html) > 0) & ~junk, F.lit(False))
 
 
-def site_levels(host: Column) -> dict[str, Column]:
+def site_levels(host: Column, suffixes: Collection[str] = SUFFIXES) -> dict[str, Column]:
     """The public suffix and the registered domain of a host, by level; ports and user names
-    are left out, and a numeric address is its own suffix and domain."""
+    are left out, and a numeric address is its own suffix and domain.
+
+    The longest fitting rule of ``suffixes`` decides, and an exception over all others."""
     name = F.regexp_replace(F.regexp_replace(host, r"^.*@", ""), r":\d*$", "")
     numeric = name.rlike(r"^\[|^[0-9.]+$")
     labels = F.split(name, r"\.")
-    last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
-    long = last(2).isin(*LONG_SUFFIXES)
-    return {
-        "suffix": F.when(numeric, name).when(long, last(2)).otherwise(last(1)),
-        "domain": F.when(numeric, name).when(long, last(3)).otherwise(last(2)),
-    }
+
+    def last(n: int | Column) -> Column:
+        n = F.least(F.size(labels), F.lit(n) if isinstance(n, int) else n)
+        return F.array_join(F.slice(labels, F.size(labels) - n + 1, n), ".")
+
+    length = F.lit(1)
+    sizes = sorted({rule.count(".") + 1 for rule in suffixes})
+    of = lambda n, mark: [rule.removeprefix(mark) for rule in suffixes if rule.count(".") + 1 == n and rule.startswith(mark)]
+    for n in sizes:
+        any_label = (F.size(labels) >= n) & last(n - 1).isin(of(n, "*."))
+        length = F.when(last(n).isin(of(n, "")) | any_label, n).otherwise(length)
+    for n in sizes:
+        length = F.when(last(n).isin(of(n, "!")), n - 1).otherwise(length)
+    return {"suffix": F.when(numeric, name).otherwise(last(length)), "domain": F.when(numeric, name).otherwise(last(length + 1))}
 
 
-def host_reputation(outcomes: DataFrame, bound: float = 1.64) -> DataFrame:
+def host_reputation(outcomes: DataFrame, bound: float = 1.64, suffixes: Collection[str] = SUFFIXES) -> DataFrame:
     """``(host, pages, good, mean, upper)`` from ``outcomes`` of ``host, ok``.
 
     ``mean`` is the posterior share of good pages and ``upper`` lies ``bound`` posterior
     standard deviations above it, at most 1. Rows with a null outcome count as bad.
     """
     counts = outcomes.groupBy("host").agg(F.count("*").alias("n"), F.count_if("ok").alias("k"))
-    hosts = stored(counts.select("host", *[c.alias(level) for level, c in site_levels(F.col("host")).items()], "n", "k"), "hosts")
+    hosts = stored(counts.select("host", *[c.alias(level) for level, c in site_levels(F.col("host"), suffixes).items()], "n", "k"), "hosts")
     total, good = hosts.agg(F.sum("n"), F.sum("k")).first()
     prior = F.lit(((good or 0) + 1.0) / ((total or 0) + 2.0))
     table, keys = None, []
@@ -100,18 +119,29 @@ def _prior_strength(group: DataFrame) -> float:
 
 
 def judge_urls(
-    pages: DataFrame, url: str = "url", html: str = "html", page_id: str = "page_id", rules: tuple[tuple[str, str], ...] = RULES, worst: float = 0.5
+    pages: DataFrame,
+    url: str = "url",
+    html: str = "html",
+    page_id: str = "page_id",
+    rules: tuple[tuple[str, str], ...] = RULES,
+    worst: float = 0.5,
+    outcomes: DataFrame | None = None,
+    suffixes: Collection[str] = SUFFIXES,
 ) -> DataFrame:
-    """``(page_id, host, path, rule, verdict, reputation, upper)`` per page.
+    """``(page_id, host, path, rule, verdict, reputation, upper)``, one row per row of ``pages``.
 
     A rule fits its host and all subdomains if the path starts with the rule's path; the
     longest fitting rule decides. Without one, a page is blocked if the upper bound of its
-    host's share of good pages is below ``worst``. Pages without a host are judged together,
-    as those of the host "".
+    host's share of good pages is below ``worst``. ``outcomes`` holds labelled pages as
+    ``url, ok``, for example verdicts of people or of an earlier crawl; without it, ``pages`` are
+    judged by their content. A host without outcomes has no reputation and is allowed. Pages
+    without a host are judged together, as those of the host "". Repeated rows count each time.
     """
     known = pages.select(F.col(page_id).alias("page_id"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-    outcomes = pages.select(url_host(F.col(url)).alias("host"), clean_page(F.col(html)).alias("ok"))
-    reputation = small_side(stored(host_reputation(outcomes), "reputation"), 100_000)
+    if outcomes is None:
+        outcomes = pages.select(F.col(url).alias("url"), clean_page(F.col(html)).alias("ok"))
+    judged = host_reputation(outcomes.select(url_host(F.col("url")).alias("host"), "ok"), suffixes=suffixes)
+    reputation = small_side(stored(judged, "reputation"), 100_000)
     rule = verdict = F.lit(None).cast("string")
     for pattern, decision in sorted(rules, key=lambda r: len(r[0])):
         site, _, start = pattern.partition("/")

@@ -1,13 +1,15 @@
 """Language identification: multinomial naive Bayes over hashed character n-grams.
 
-N-grams of two to four bytes are taken from the text in lower case, with every run of
-characters that cannot be letters seen as single separators. Training counts them per
+N-grams of one to four characters are taken from the text in lower case, with every run of
+characters that are no letters seen as a single separator. Training counts them per
 language on the executors; the model is one matrix of log-probabilities of fixed height
 (``BUCKETS``) with a column per language, broadcast to the tasks that score.
 """
 
 from __future__ import annotations
 
+import functools
+import unicodedata
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -17,15 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.llm.samples import hashed_sample
-from weft.llm.words import LOWER, text_bytes, text_slices
+from weft.llm.words import text_bytes, text_slices
 
 BUCKETS = 1 << 16
-SIZES = (2, 3, 4)
+LONGEST = 4
 TRAINING_ROWS = 20_000
 UNKNOWN = "und"
 
-# ASCII letters in lower case and all bytes of non-ASCII characters; the rest become 0.
-_LETTERS = np.array([LOWER[b] if b >= 0x80 or chr(b).isalpha() else 0 for b in range(256)], np.uint32)
+# All letters have lower code points; marks on letters count from this number on.
+MARK = 0x34000
 
 
 class NaiveBayes(NamedTuple):
@@ -34,17 +36,45 @@ class NaiveBayes(NamedTuple):
     log_likelihood: np.ndarray
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per n-gram size the bucket at each byte, and whether a whole n-gram begins there."""
-    letters = _LETTERS[data]
-    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+@functools.cache
+def _alphabet() -> np.ndarray:
+    """By code point: a letter's lower case, a mark's code point plus ``MARK``, or 0."""
+    table = np.zeros(MARK + 1, np.uint32)
+    for code in range(MARK):
+        kind = unicodedata.category(chr(code))[0]
+        if kind in "LM":
+            table[code] = ord(chr(code).lower()[0]) if kind == "L" else code + MARK
+    return table
+
+
+def _letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of UTF-8 texts on end, 0 for each run of other characters, and where each text starts."""
+    at = np.flatnonzero((data & 0xC0) != 0x80)
+    first = data[at]
+    code = first.astype(np.uint32)
+    padded = np.append(data, np.zeros(3, np.uint8))
+    for size, lead in ((2, 0xC0), (3, 0xE0), (4, 0xF0)):
+        wide = np.flatnonzero((first >= lead) & (first < (lead >> 1 | 0x80)))
+        value = code[wide] & (0x7F >> size)
+        for k in range(1, size):
+            value = value << 6 | (padded[at[wide] + k] & 0x3F)
+        code[wide] = value
+    letters = _alphabet()[np.minimum(code, MARK)]
+    kept = letters > 0
+    kept[1:] |= letters[:-1] > 0
+    return letters[kept], np.append(0, np.cumsum(kept))[np.searchsorted(at, offsets)]
+
+
+def _grams(letters: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per n-gram size the bucket at each letter, and whether a whole n-gram begins there."""
+    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(letters))
     code = letters.copy()
-    for size in range(2, max(SIZES) + 1):
-        room = max(len(code) - size + 1, 0)
-        code[:room] = code[:room] * np.uint32(0x01000193) + letters[size - 1 :]
-        if size in SIZES:
-            bucket = ((code ^ np.uint32(size)) * np.uint32(0x9E3779B1)) >> np.uint32(16)
-            yield bucket, (left >= size) & (letters > 0)
+    for size in range(1, LONGEST + 1):
+        if size > 1:
+            room = max(len(code) - size + 1, 0)
+            code[:room] = code[:room] * np.uint32(0x01000193) + letters[size - 1 :]
+        bucket = ((code ^ np.uint32(size)) * np.uint32(0x9E3779B1)) >> np.uint32(16)
+        yield bucket, (left >= size) & (letters > 0)
 
 
 def train_language(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", rows: int = TRAINING_ROWS) -> NaiveBayes:
@@ -70,10 +100,10 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts: dict[str, int] = {}
     for batch in batches:
         for part in text_slices(batch, "text"):
-            data, offsets = text_bytes(part.column("text"))
+            letters, offsets = _letters(*text_bytes(part.column("text")))
             names = np.array(part.column("lang").to_pylist(), object)
             owner = np.repeat(np.arange(len(names)), np.diff(offsets))
-            grams = list(_grams(data, offsets))
+            grams = list(_grams(letters, offsets))
             for name in set(names):
                 own = (names == name)[owner]
                 texts[name] = texts.get(name, 0) + int((names == name).sum())
@@ -104,22 +134,19 @@ def _scorer(shared, text: str) -> Callable:
         names = pa.array([*model.languages, UNKNOWN], pa.string())
         for batch in batches:
             for part in text_slices(batch, text):
-                data, offsets = text_bytes(part.column(text))
-                best, score = _classify(model, data, offsets)
-                for i in np.flatnonzero(best < len(model.languages)):
-                    if not _has_letter(data[offsets[i] : offsets[i + 1]]):
-                        best[i], score[i] = len(model.languages), 0.0
+                best, score = _classify(model, *_letters(*text_bytes(part.column(text))))
                 yield pa.RecordBatch.from_arrays([*part.columns, names.take(pa.array(best)), pa.array(score)], [*part.schema.names, "lang_pred", "score"])
 
     return run
 
 
-def _classify(model: NaiveBayes, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    texts, full = len(offsets) - 1, np.diff(offsets) > 0
+def _classify(model: NaiveBayes, letters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    texts, seen = len(offsets) - 1, np.append(0, np.cumsum((letters > 0) & (letters < MARK)))
+    full = seen[offsets[1:]] > seen[offsets[:-1]]
     if not model.languages or not full.any():
         return np.full(texts, len(model.languages)), np.zeros(texts)
     total = np.tile(model.log_prior, (texts, 1)).astype(float)
-    for bucket, whole in _grams(data, offsets):
+    for bucket, whole in _grams(letters, offsets):
         at = np.flatnonzero(whole)
         ends = np.searchsorted(at, offsets)
         some = ends[:-1] < ends[1:]
@@ -128,11 +155,3 @@ def _classify(model: NaiveBayes, data: np.ndarray, offsets: np.ndarray) -> tuple
     best = total.argmax(1)
     score = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
     return np.where(full, best, len(model.languages)), np.where(full, score, 0.0)
-
-
-def _has_letter(data: np.ndarray) -> bool:
-    """Whether a text has a letter of any script; only rare texts without ASCII letters are decoded."""
-    head = data[:256]
-    if ((head < 0x80) & (_LETTERS[head] > 0)).any() or ((data < 0x80) & (_LETTERS[data] > 0)).any():
-        return True
-    return (data >= 0x80).any() and any(c.isalpha() for c in data.tobytes().decode("utf-8", "ignore"))
