@@ -20,18 +20,19 @@ from weft.session import small_side, stored
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_key``, which only true copies share: the id, or a hash of id and text
-    where there is no id or where different texts have the same one."""
+    """``(doc, key)``: each row of ``docs`` and a key that only true copies share: the id, or a
+    hash of id and text where there is no id or where different texts have the same one."""
     both = F.xxhash64("doc_id", "text")
     texts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(both).alias("low"), F.max(both).alias("high"))
-    shared = stored(texts.where("low < high").select("doc_id", F.lit(True).alias("_shared")), "shared-ids")
-    key = F.when(F.col("doc_id").isNull() | F.col("_shared"), both).otherwise(F.col("doc_id"))
-    return docs.join(small_side(shared), "doc_id", "left").withColumn("_key", key)
+    shared = stored(texts.where("low < high").select(F.col("doc_id").alias("shared")), "shared-ids")
+    rows = docs.select(F.struct("*").alias("doc"), both.alias("both"), F.col("doc_id").alias("id"))
+    key = F.when(F.col("id").isNull() | F.col("shared").isNotNull(), F.col("both")).otherwise(F.col("id"))
+    return rows.join(small_side(shared), F.col("id") == F.col("shared"), "left").select("doc", key.alias("key"))
 
 
 def _without(keyed: DataFrame, keys: DataFrame) -> DataFrame:
     """``keyed`` without the rows whose key is in the only column of ``keys``."""
-    return keyed.join(small_side(stored(keys.toDF("_key").distinct(), "rejected")), "_key", "left_anti")
+    return keyed.join(small_side(stored(keys.toDF("key").distinct(), "rejected")), "key", "left_anti")
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,26 +43,28 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents; the model learns from the labelled ones that are left."""
     model = train_toxicity(docs, training_labels(read(spark, sf_dir, "labels")))
-    scored = score_toxicity(docs, model, score="_toxicity")
-    return scored.where(F.col("_toxicity") < REJECT_FROM).select(*docs.columns)
+    score = "toxicity".ljust(1 + max(map(len, docs.columns)), "_")  # longer than any column's name
+    return score_toxicity(docs, model, score=score).where(F.col(score) < REJECT_FROM).drop(score)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of each repeated document."""
+    """Keep one document of each group of near duplicates, and one row of each repeated document:
+    the one whose other columns come first as JSON."""
     keyed = _keyed(docs)
-    found = stored(near_duplicates(keyed, doc_id="_key"), "near")
+    found = stored(near_duplicates(keyed.select("key", "doc.text"), doc_id="key"), "near")
     kept = _without(keyed, found.where("not kept").select("doc_id"))
-    twice = found.where("kept").groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").alias("n")).where("n > 1")
-    repeated = small_side(stored(twice.select("_key"), "repeated"))
-    once = kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
-    return kept.join(repeated, "_key", "left_anti").unionByName(once).select(*docs.columns)
+    twice = found.where("kept").groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("n")).where("n > 1")
+    repeated = small_side(stored(twice.select("key"), "repeated"))
+    others = F.to_json(F.col("doc").dropFields("text"))
+    once = kept.join(repeated, "key", "left_semi").groupBy("key").agg(F.min_by("doc", others).alias("doc"))
+    return kept.join(repeated, "key", "left_anti").select("doc.*").unionByName(once.select("doc.*"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     keyed = _keyed(docs)
-    found = find_passages(keyed, read(spark, sf_dir, "benchmark"), doc_id="_key")
-    return _without(keyed, found.where("n_hit > 0").select("doc_id")).select(*docs.columns)
+    found = find_passages(keyed.select("key", "doc.text"), read(spark, sf_dir, "benchmark"), doc_id="key")
+    return _without(keyed, found.where("n_hit > 0").select("doc_id")).select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
