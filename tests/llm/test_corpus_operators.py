@@ -295,6 +295,39 @@ def test_pipeline_tells_documents_with_one_id_apart(spark, tmp):
     assert sorted(r.text for r in clean.collect()) == sorted(t for _, t in rows if t != leak)
 
 
+def test_pipeline_takes_odd_columns_and_keeps_the_same_row_of_copies(spark, tmp):
+    spark.createDataFrame([(1, "p q r s")], "item_id bigint, text string").write.parquet(f"{tmp}/benchmark.parquet")
+    spark.createDataFrame([(1, 0, 0)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp}/labels.parquet")
+    schema = "doc_id bigint, text string, source string, key string, doc string, `a b` string, _toxicity string"
+    rows = [(1, "a b c", s, "k", "d", "x", "y") for s in ("web", "books", "news")] + [(2, None, None, None, None, None, None), (3, "p q r s", "web", "", "", "", "")]
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, schema)
+        for stage in (corpus_pipeline.toxicity, corpus_pipeline.deduplicate, corpus_pipeline.decontaminate):
+            docs = stage(spark, docs, tmp)
+        assert docs.columns == ["doc_id", "text", "source", "key", "doc", "a b", "_toxicity"]
+        assert sorted(map(tuple, docs.collect())) == [rows[1], rows[3]]
+
+
+def test_pipeline_runs_on_empty_tables(spark, tmp):
+    tables = {
+        "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+        "labels": "doc_id bigint, quality int, toxic int",
+        "benchmark": "item_id bigint, text string",
+    }
+    for name, schema in tables.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp}/{name}.parquet")
+    assert corpus_pipeline.run(spark, tmp).isEmpty()
+
+
+def test_many_documents_share_many_items_windows(spark):
+    # One window that all items hold, and one common word that is an item of its own.
+    shared = " ".join(f"s{i}" for i in range(10))
+    items = spark.range(300).select(F.col("id").alias("item_id"), F.when(F.col("id") == 0, "the").otherwise(shared).alias("text"))
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.concat(F.repeat(F.lit("the x "), 50), F.when(F.col("id") % 2 == 0, shared).otherwise("")).alias("text"))
+    found = find_passages(docs, items).groupBy("n_hit", F.size("item_ids").alias("n")).count().collect()
+    assert sorted(map(tuple, found)) == [(50, 1, 100), (60, 300, 100)]
+
+
 def test_many_tasks_read_an_archive(spark, tmp):
     pages = spark.range(500).selectExpr("id as page_id", "'http://h/' as url", "repeat(cast(id as string), 300) as html").coalesce(1)
     found = read_warc(spark, write_warc(pages, f"{tmp}/warc"), range_bytes=5000)

@@ -41,7 +41,10 @@ def find_passages(
     counts as a letter. Null and empty texts have no words, and an item without words or id
     has no window. Rows that repeat a document are each reported.
     """
-    windows = stored(_windows(items.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text"))), "windows")
+    cut = stored(_cut(items.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text"))), "item-windows")
+    windows = stored(_anchored(cut.select("window").distinct()).withColumn("window_no", F.monotonically_increasing_id()), "windows")
+    # Items may share any number of windows, so a window's items are rows, not a list.
+    holders = stored(cut.join(windows.select("window", "window_no"), "window").select("window_no", "item").distinct(), "holders")
     table, lengths = _bit_table(windows), sorted(r[0] for r in windows.select(F.size("key")).distinct().collect())
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).withColumn("row", F.monotonically_increasing_id())
     kind = source.schema["doc_id"].dataType.simpleString()
@@ -53,11 +56,12 @@ def find_passages(
     first = F.col("start") - F.col("offset")
     fits = (first >= 0) & (first + F.size("window") <= F.col("n_words"))
     around = F.concat(F.slice("before", F.size("before") - F.col("offset") + 1, F.col("offset")), F.slice("after", 1, F.size("window") - F.col("offset")))
-    known = small_side(windows.select("shingle", "offset", "window", "items"), 100_000)
+    known = small_side(windows.select("shingle", "offset", "window", "window_no"), 100_000)
     hits = places.join(known, "shingle").where(fits).where(around == F.col("window"))
-    found = hits.select("row", F.struct(first.alias("first"), (first + F.size("window")).alias("after")).alias("span"), "items")
+    found = hits.select("row", F.struct(first.alias("first"), (first + F.size("window")).alias("after")).alias("span"), "window_no")
     spans = found.groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("spans"))
-    ids = found.select("row", F.explode("items").alias("item")).distinct().groupBy("row").agg(F.array_sort(F.collect_list("item")).alias("item_ids"))
+    held = found.select("row", "window_no").distinct().join(small_side(holders, 500_000), "window_no")
+    ids = held.groupBy("row").agg(F.array_sort(F.collect_set("item")).alias("item_ids"))
     none = F.array().cast("array<struct<first: int, after: int>>")
     joined = sent.select("row", "doc_id", "n_words").join(spans.join(ids, "row"), "row", "left").withColumn("spans", F.coalesce(_merged(F.col("spans")), none))
     length = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["after"] - s["first"])
@@ -82,11 +86,10 @@ def _hashed(texts: pa.Array) -> Words:
     return hash_words(*text_bytes(texts), NOT_ALPHANUMERIC)
 
 
-def _windows(items: DataFrame) -> DataFrame:
-    """Each distinct window: its words, the rarest of its shingles with that one's place,
-    and the items that have the window."""
+def _cut(items: DataFrame) -> DataFrame:
+    """``(item, window)``: the windows of each item, as lists of word hashes."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = _hashed(batch.column("text"))
             owners, rows = [], []
@@ -97,15 +100,18 @@ def _windows(items: DataFrame) -> DataFrame:
                 rows += [own[s : s + WINDOW] for s in starts]
             yield pa.RecordBatch.from_arrays([pa.array(owners, pa.string()), pa.array(rows, pa.list_(pa.int64()))], ["item", "window"])
 
-    windows = items.mapInArrow(cut, "item string, window array<bigint>").groupBy("window").agg(F.collect_set("item").alias("items"))
+    return items.mapInArrow(run, "item string, window array<bigint>")
+
+
+def _anchored(windows: DataFrame) -> DataFrame:
+    """Each distinct window with the rarest of its shingles and that one's place."""
     size = F.least(F.lit(SHINGLE), F.size("window"))
-    each = windows.select("window", "items", F.explode(F.sequence(F.lit(0), F.size("window") - size)).alias("offset"))
+    each = windows.select("window", F.explode(F.sequence(F.lit(0), F.size("window") - size)).alias("offset"))
     each = each.withColumn("key", F.slice("window", F.col("offset") + 1, size))
     counts = each.groupBy("key").agg(F.count("*").alias("n"))
     # Equally rare ones are told apart by their words, so that neighbouring windows agree.
-    best = each.join(counts.hint("merge"), "key").groupBy("window").agg(F.min_by(F.struct("key", "offset", "items"), F.struct("n", "key", "offset")).alias("b"))
-    keyed = best.select("window", "b.*")
-    return keyed.mapInArrow(_name_shingles, "window array<bigint>, key array<bigint>, offset int, items array<string>, shingle bigint")
+    best = each.join(counts.hint("merge"), "key").groupBy("window").agg(F.min_by(F.struct("key", "offset"), F.struct("n", "key", "offset")).alias("b"))
+    return best.select("window", "b.*").mapInArrow(_name_shingles, "window array<bigint>, key array<bigint>, offset int, shingle bigint")
 
 
 def _name_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,25 +133,28 @@ def _bit_table(windows: DataFrame) -> np.ndarray:
 
 def _places(table: np.ndarray, lengths: list[int]) -> Callable:
     """A task function: per document its word count, and each place where a sought shingle
-    may stand, with the up to ``WINDOW`` words before it and from it on."""
+    may stand, with the words around it that a window can reach. One of fewer words than a
+    shingle is a whole window, so it comes with its own words only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words = _hashed(part.column("text"))
                 h, bounds = words.hashes, words.bounds
-                found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+                found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
                 for size in lengths:
                     if len(h) >= size:
                         names = chain([h[j : len(h) - size + 1 + j] for j in range(size)])
                         low = names & np.uint64(TABLE_BITS - 1)
                         at = np.flatnonzero(table[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1)
-                        found.append((at, names[at]))
-                at, names = (np.concatenate(c) for c in zip(*found))
+                        found.append((at, names[at], np.full(len(at), size)))
+                at, names, size = (np.concatenate(c) for c in zip(*found))
                 doc = np.searchsorted(bounds, at, side="right") - 1
                 order = np.argsort(doc, kind="stable")
-                at, names, doc = at[order], names[order], doc[order]
-                low, high = np.maximum(at - WINDOW, bounds[doc]), np.minimum(at + WINDOW, bounds[doc + 1])
+                at, names, size, doc = at[order], names[order], size[order], doc[order]
+                whole = size < SHINGLE
+                low = np.maximum(at - np.where(whole, 0, WINDOW - SHINGLE), bounds[doc])
+                high = np.minimum(at + np.where(whole, size, WINDOW), bounds[doc + 1])
                 places = pa.StructArray.from_arrays(
                     [pa.array(names.view(np.int64)), pa.array((at - bounds[doc]).astype(np.int32)), _lists(h, low, at), _lists(h, at, high)],
                     ["shingle", "start", "before", "after"],
