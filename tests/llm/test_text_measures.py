@@ -149,6 +149,19 @@ def test_toxicity_learns_from_labels_and_handles_odd_rows(spark, odd):
     assert toxicity.score_toxicity(docs.limit(3), empty).count() == 3
 
 
+def test_models_do_not_depend_on_the_order_of_rows(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, " ".join([f"w{k}" for k in rng.integers(0, 200, 60)] + ["blorgface", "# $"] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(300)]
+    toxic, quality = [], []
+    for order, tasks in ((rows, 2), (rows[::-1], 5)):
+        docs = spark.createDataFrame(order, "doc_id bigint, text string, toxic int").repartition(tasks)
+        toxic.append(toxicity.train_toxicity(docs, toxicity.training_labels(docs)))
+        quality.append(quality_classifier.train_quality(docs))
+    for one, two in (toxic, quality):
+        assert all(np.array_equal(a, b) for a, b in zip(one, two))
+    assert len(toxic[0].terms) and quality[0][1].any()
+
+
 def test_language_on_held_out_texts_and_odd_rows(spark, odd):
     parts = {"xx": ["ba", "ko", "lu"], "yy": ["chi", "ße", "rü"]}  # invented languages
     rng = np.random.default_rng(2)

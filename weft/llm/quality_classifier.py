@@ -135,7 +135,7 @@ def train_quality(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", r
     good, _ = estimate_accuracies(table["pattern"].to_numpy(), table["count"].to_numpy(float))
     verdict = np.full(3 ** len(LABELLERS), 0.5)
     verdict[table["pattern"]] = good
-    chosen = hashed_sample(docs, rows, int(table["count"].sum()), text, doc_id).select(F.col(text).alias("text"))
+    chosen = hashed_sample(docs, rows, int(table["count"].sum()), text, doc_id).select(F.col(text).alias("text"), F.xxhash64(text).alias("place"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,9 +146,11 @@ def train_quality(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", r
                 ends = np.searchsorted(key // BUCKETS, np.arange(part.num_rows + 1)).astype(np.int32)
                 lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in ((key % BUCKETS).astype(np.int32), total)]
                 pattern = (votes * 3 ** np.arange(votes.shape[1])).sum(1)
-                yield pa.RecordBatch.from_arrays([pa.array(verdict[pattern]), *lists], ["good", "buckets", "amounts"])
+                yield pa.RecordBatch.from_arrays([part.column("place"), pa.array(verdict[pattern]), *lists], ["place", "good", "buckets", "amounts"])
 
-    sample = chosen.mapInArrow(collect, "good double, buckets array<int>, amounts array<float>").toArrow().combine_chunks()
+    sample = chosen.mapInArrow(collect, "place bigint, good double, buckets array<int>, amounts array<float>").toArrow()
+    # Rows come in the order of files and tasks, on which no score may depend.
+    sample = sample.sort_by("place").combine_chunks()
     if not sample.num_rows:
         return QualityModel(0.0, np.zeros(BUCKETS))
     target = sample.column("good").to_numpy()

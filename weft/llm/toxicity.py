@@ -54,9 +54,9 @@ def train_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", doc
     texts = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
     rows = texts.join(F.broadcast(labelled), "id").select("label", "text").mapInArrow(_term_lists, "label int, terms binary")
     table = rows.toArrow()
-    labels = table.column("label").to_numpy()
-    data = [np.frombuffer(t.as_py(), np.uint64) for t in table.column("terms")]
-    return fit(data, labels)
+    # Sorted, because rows come in the order of files and tasks, on which no score may depend.
+    pairs = sorted(zip(table.column("label").to_pylist(), table.column("terms").to_pylist()))
+    return fit([np.frombuffer(terms, np.uint64) for _, terms in pairs], np.array([label for label, _ in pairs], int))
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, rank: int = 8, epochs: int = 60, seed: int = 5) -> FactorizationMachine:
