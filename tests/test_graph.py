@@ -124,6 +124,25 @@ def test_hops_along_a_chain(spark):
     assert rows(found) == sorted(want)
 
 
+def brute_hops(edges, seed):
+    hops, level = {seed: 0}, {seed}
+    while level:
+        level = {b for a, b in edges if a in level} - set(hops)
+        hops |= dict.fromkeys(level, max(hops.values()) + 1)
+    return hops
+
+
+def test_hops_from_many_seeds_share_rows(spark):
+    """All 150 users are seeds: three rows a node and level hold what would be 150."""
+    rng = random.Random(4)
+    edges = sorted({(rng.randrange(150), rng.randrange(150)) for _ in range(400)})
+    follows, seeds = spark.createDataFrame(edges, "src bigint, dst bigint"), spark.range(150).toDF("seed")
+    want = [(s, n, h) for s in range(150) for n, h in brute_hops(edges, s).items()]
+    assert rows(paths.breadth_first(follows, seeds)) == sorted(want)
+    sets = paths.reached_sets(follows, paths.seed_words(seeds))
+    assert sets.count() == len({(n, s // 64, h) for s, n, h in want}) < len(want) / 4
+
+
 def test_pagerank_without_users(spark):
     nobody = spark.createDataFrame([], "id bigint")
     assert G.paths.pagerank(nobody, spark.createDataFrame([], "src bigint, dst bigint")).collect() == []
