@@ -143,6 +143,15 @@ def test_hops_from_many_seeds_share_rows(spark):
     assert sets.count() == len({(n, s // 64, h) for s, n, h in want}) < len(want) / 4
 
 
+def test_users_reached_both_ways_from_many_seeds(spark):
+    rng = random.Random(6)
+    follows = sorted({(rng.randrange(1, 121), rng.randrange(1, 121)) for _ in range(260)})
+    g = graph(spark, users=[(u, "seed" if u <= 80 else None if u == 81 else "other") for u in range(1, 121)], follows=follows)
+    hops = {s: brute_hops(follows, s) for s in range(1, 121)}
+    want = [(s, u) for s in range(1, 81) for u in hops[s] if u != s and s in hops[u]]
+    assert rows(G.reachable_both_ways(g, "seed")) == sorted(want)
+
+
 def test_pagerank_without_users(spark):
     nobody = spark.createDataFrame([], "id bigint")
     assert G.paths.pagerank(nobody, spark.createDataFrame([], "src bigint, dst bigint")).collect() == []
