@@ -150,6 +150,7 @@ def test_users_reached_both_ways_from_many_seeds(spark):
     hops = {s: brute_hops(follows, s) for s in range(1, 121)}
     want = [(s, u) for s in range(1, 81) for u in hops[s] if u != s and s in hops[u]]
     assert rows(G.reachable_both_ways(g, "seed")) == sorted(want)
+    assert G.max_hops(g, "seed").first().hops == max(max(hops[s][u], hops[u][s]) for s, u in want if u > 81)
 
 
 def test_pagerank_without_users(spark):
