@@ -153,6 +153,32 @@ def test_users_reached_both_ways_from_many_seeds(spark):
     assert G.max_hops(g, "seed").first().hops == max(max(hops[s][u], hops[u][s]) for s, u in want if u > 81)
 
 
+def test_followers_of_a_hub_are_suggested_whom_it_follows(spark):
+    """Listing every two-step follow would take 10^10 rows."""
+    n = 100_000
+    follows = spark.range(1, n + 1).select(F.col("id").alias("src"), F.lit(0).cast("bigint").alias("dst"))
+    follows = follows.unionByName(spark.range(n + 1, 2 * n + 1).select(F.lit(0).cast("bigint").alias("src"), F.col("id").alias("dst")))
+    one_known = spark.createDataFrame([(7, n + 2)], "src bigint, dst bigint")
+    g = graph(spark).replace(follows=follows.unionByName(one_known).withColumn("dup", F.lit(1)))
+    found = G.follow_suggestions(g, 2).groupBy("suggested_id", "via").count()
+    assert rows(found) == [(n + 1, 1, n), (n + 2, 1, n - 1), (n + 3, 1, 1)]
+
+
+@pytest.mark.parametrize("hubs", [1, 4, 16])
+def test_suggestions_match_brute_force(spark, monkeypatch, hubs):
+    monkeypatch.setattr(G, "HUBS", hubs)
+    rng = random.Random(hubs)
+    some = lambda: min(rng.randrange(1, 41), rng.randrange(1, 41))
+    follows = {(some(), some()) for _ in range(220)}
+    links = {(a, b) for a, b in follows if a != b}
+    via = collections.Counter((a, c) for a, b in links for b2, c in links if b == b2 and a != c and (a, c) not in links)
+    want = []
+    for u in range(1, 41):
+        want += sorted(((u, v, n) for (a, v), n in via.items() if a == u), key=lambda r: (-r[2], r[1]))[:3]
+    g = graph(spark, users=[(u, "u") for u in range(1, 41)], follows=sorted(follows))
+    assert rows(G.follow_suggestions(g, 3)) == sorted(want)
+
+
 def test_pagerank_without_users(spark):
     nobody = spark.createDataFrame([], "id bigint")
     assert G.paths.pagerank(nobody, spark.createDataFrame([], "src bigint, dst bigint")).collect() == []

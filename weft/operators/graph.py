@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from weft.operators import baskets, paths
 from weft.operators.tables import dense_index
-from weft.session import checkpoint, stored
+from weft.session import checkpoint, small_side, stored
 
 EDGE_TYPES = ("Follows", "Sent", "Mentions", "Contains")
 NODE_LABELS = ("User", "Tweet", "Hashtag")
 # Co-senders of tweets with more senders are counted with bitmaps.
 LARGE_TWEET = 512
+# Accounts whose followers share rankings of whom to follow; at most 30.
+HUBS = 16
 
 
 @dataclass(frozen=True)
@@ -456,16 +458,40 @@ def follow_suggestions(g: Graph, k: int = 5) -> DataFrame:
     """``(user_id, suggested_id, via)``: per user the ``k`` accounts it does not follow yet
     that most of those it follows do (``via`` of them), ties by the smaller id.
 
-    The ranking is planned as a window group limit, so only k rows per user and task are
-    shuffled for it.
+    Most two-step follows pass through a few hubs, so these are not listed user by user. Users who
+    follow the same hubs share one ranking of the accounts that the hubs follow, and each reads
+    only as many of its places as it could have to skip, and ``k`` more.
     """
-    pairs = checkpoint(g.follows.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
-    first = pairs.select(F.col("src").alias("user_id"), F.col("dst").alias("w"))
+    pairs = stored(g.follows.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), "pairs")
+    steps = pairs.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("n")).join(pairs.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("m")), "id")
+    hubs = [r.id for r in steps.orderBy(F.desc(F.col("n") * F.col("m")), "id").limit(HUBS).collect()]
+    place = lambda end: F.array_position(F.lit(hubs).cast("array<bigint>"), F.col(end))  # from 1; 0: no hub
+    bit = lambda end: F.when(place(end) > 0, F.call_function("shiftleft", F.lit(1), place(end).cast("int")).cast("bigint"))
+    none = F.lit(0).cast("bigint")
+    mine = stored(pairs.groupBy(F.col("src").alias("user_id")).agg(F.count("*").alias("n"), F.coalesce(F.bit_or(bit("dst")), none).alias("hubs")), "followed-hubs")
+    theirs = stored(pairs.where(place("src") > 0).groupBy(F.col("dst").alias("suggested_id")).agg(F.bit_or(bit("src")).alias("by")), "following-hubs")
+    known = pairs.toDF("user_id", "suggested_id")
+    order = F.desc("via"), F.asc("suggested_id")
+    best = lambda df: df.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order))).where(F.col("rank") <= k).drop("rank")
+
+    first = pairs.where(place("dst") == 0).select(F.col("src").alias("user_id"), F.col("dst").alias("w"))
     second = pairs.select(F.col("src").alias("w"), F.col("dst").alias("suggested_id"))
-    counts = first.join(second, "w").where(F.col("user_id") != F.col("suggested_id")).groupBy("user_id", "suggested_id").agg(F.count("*").alias("via"))
-    fresh = counts.join(pairs.toDF("user_id", "suggested_id"), ["user_id", "suggested_id"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("via"), "suggested_id"))
-    return fresh.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "suggested_id", "via")
+    counts = first.join(second, "w").where(F.col("user_id") != F.col("suggested_id")).groupBy("user_id", "suggested_id").agg(F.count("*").alias("others"))
+    fresh = counts.join(known, ["user_id", "suggested_id"], "left_anti")
+    fresh = fresh.join(small_side(theirs), "suggested_id", "left").join(small_side(mine.select("user_id", "hubs")), "user_id")
+    shared = F.bit_count(F.col("hubs").bitwiseAND(F.coalesce("by", none)))
+    listed = best(fresh.select("user_id", "suggested_id", (F.col("others") + shared).alias("via")))
+
+    users = mine.where("hubs != 0")
+    alike = users.groupBy("hubs").agg(F.max("n").alias("most")).withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(HUBS))))
+    followed = pairs.where(place("src") > 0).select(place("src").cast("int").alias("place"), F.col("dst").alias("suggested_id"))
+    together = alike.where(F.getbit("hubs", F.col("place")) == 1).join(followed, "place").groupBy("hubs", "most", "suggested_id").agg(F.count("*").alias("via"))
+    ranked = together.withColumn("rank", F.row_number().over(Window.partitionBy("hubs").orderBy(*order))).where(F.col("rank") <= F.col("most") + k + 1)
+    asked = users.select("user_id", "hubs", F.explode(F.sequence(F.lit(1), (F.col("n") + k + 1).cast("int"))).alias("rank"))
+    through_hubs = asked.join(ranked, ["hubs", "rank"]).where(F.col("user_id") != F.col("suggested_id")).join(known, ["user_id", "suggested_id"], "left_anti")
+
+    found = listed.unionByName(through_hubs.select("user_id", "suggested_id", "via"))
+    return best(found.groupBy("user_id", "suggested_id").agg(F.max("via").alias("via")))
 
 
 def communities(g: Graph) -> DataFrame:
