@@ -388,3 +388,19 @@ def test_triangles_of_a_hot_hub_match_brute_force(spark):
     expected = {i: sum((min(p, q), max(p, q)) in links for p, q in itertools.combinations(adjacent[i], 2)) for i, _ in users}
     got = {r.user_id: r.triangles for r in G.follow_triangles(graph(spark, users=users, follows=follows)).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_trails_are_decided_for_given_pairs_whatever_is_a_hub(spark, monkeypatch, seed):
+    """Made-up graphs with self-loops, parallel edges and two-way follows, against all walks listed."""
+    draw = random.Random(seed)
+    monkeypatch.setattr(paths, "HUBS", 2)
+    edges = [(u, v, dup) for u in range(14) for v in range(14) if draw.random() < 0.09 for dup in range(1, draw.choice((2, 2, 3, 5)))]
+    teams = {team: draw.sample(range(14), team % 3 + 1) for team in range(14)}
+    after = {u: [e for e in edges if e[0] == u] for u in range(14)}
+    walks = {(a[0], c[1]) for a in edges for b in after[a[1]] for c in after[b[1]] if len({a, b, c}) == 3}
+    starts = spark.createDataFrame([(team, u) for team, users in teams.items() for u in users], "team bigint, start_id bigint")
+    asked = spark.createDataFrame([(team, v, f"{team} {v}") for team in teams for v in range(14)], "team bigint, end_id bigint, note string")
+    got = paths.joined_by_trail(spark.createDataFrame(edges, "src bigint, dst bigint, dup int"), starts, asked)
+    want = [(team, v, f"{team} {v}") for team, users in teams.items() for v in range(14) if any((u, v) in walks for u in users)]
+    assert rows(got) == sorted(want) and 0 < len(want) < 14 * 14

@@ -319,16 +319,21 @@ def distant_mentions(g: Graph, hops: int = 3, tag_longer_than: int = 15) -> Data
     tagged = g.contains.join(long_tags, "dst", "left_semi").select(F.col("src").alias("t")).distinct()
     mentioned = g.mentions.select(F.col("src").alias("t"), F.col("dst").alias("b")).distinct().join(tagged, "t", "left_semi")
     followed = g.follows.select(F.col("src").alias("b"), F.col("dst").alias("a")).distinct()
-    # Walks start at senders of tweets that have such a user A, and end only at these users.
-    candidates = checkpoint(mentioned.join(followed, "b").select("t", "a").distinct())
-    senders = g.sent.select(F.col("src").alias("d"), F.col("dst").alias("t")).distinct().join(candidates, "t", "left_semi")
-    walks = paths.trails(g.follows, hops, senders.select(F.col("d").alias("start_id")), candidates.select(F.col("a").alias("end_id")))
-    # Users reached from any sender of each tweet. Joining senders with their walk
-    # ends costs walks times tweets per sender, not senders squared for a tweet
-    # that many users sent.
-    reached = senders.join(walks.select(F.col("start_id").alias("d"), F.col("end_id").alias("a")), "d").select("t", "a").distinct()
-    matched = candidates.join(reached, ["t", "a"], "left_semi")
-    named = matched.join(g.users, matched["a"] == g.users["user_id"]).join(g.tweets, matched["t"] == g.tweets["tweet_id"])
+    sent = g.sent.select(F.col("src").alias("start_id"), F.col("dst").alias("t")).distinct().join(mentioned, "t", "left_semi")
+    # The tweets of a user who alone sent them share one search; other tweets have one of their own.
+    senders = sent.groupBy("t").agg(F.count("*").alias("n"), F.min("start_id").alias("only"))
+    senders = stored(senders.select("t", F.when(F.col("n") == 1, F.col("only")).alias("only"), F.when(F.col("n") > 1, F.col("t")).alias("own")), "senders")
+    numbers = dense_index(senders.select("only", "own").distinct(), [F.asc("only"), F.asc("own")], "team")
+    same = senders["only"].eqNullSafe(numbers["only"]) & senders["own"].eqNullSafe(numbers["own"])
+    teams = stored(senders.join(numbers, same).select("t", "team"), "teams")
+    starts = stored(sent.join(teams, "t").select("team", "start_id").distinct(), "starts")
+    asked = mentioned.join(teams, "t").join(followed, "b").select("team", "t", F.col("a").alias("end_id"))
+    if hops == 3:
+        matched = paths.joined_by_trail(g.follows, starts, asked)
+    else:
+        reached = starts.join(paths.trails(g.follows, hops, starts, asked), "start_id")
+        matched = asked.join(reached, ["team", "end_id"], "left_semi")
+    named = matched.join(g.users, matched["end_id"] == g.users["user_id"]).join(g.tweets, matched["t"] == g.tweets["tweet_id"])
     return named.select("name", "text").distinct().orderBy(F.asc_nulls_last("text"), F.asc_nulls_last("name"))
 
 
