@@ -6,6 +6,7 @@ import time
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, rows
+from weft.functions import logline
 from weft.operators import baskets as B
 from weft.operators import logs, tables
 from weft.plans.logs import DAILY_REPORT_SQL
@@ -220,3 +221,12 @@ def test_daily_report_corrects_past_days(spark, sf01, duck01, tmp):
     for part in (1, 0, 1):
         M.update_daily_report(log.where(F.col("line_id") % 2 == part), tmp)
     assert_matches_sql(M.read_daily_report(spark, tmp), duck01, DAILY_REPORT_SQL)
+
+
+def test_lines_that_failed_are_told_before_parsing(spark):
+    """Made-up statuses: all that count as failures are found, and ordinary requests are not."""
+    items = [(k, 1, 1, status) for k, status in enumerate((200, 304, 399, 400, 404, 503, 599, 600, 1000, 4040, "-"))]
+    log = log_rows(spark, items)
+    hinted = {r.line_id for r in log.where(F.col("line").rlike(logline.FAILED_HINT)).collect()}
+    failed = {r.line_id for r in logs.clean_log(log).where("status >= 400").collect()}
+    assert hinted == failed == {3, 4, 5, 6, 8, 9}

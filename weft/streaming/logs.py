@@ -87,9 +87,9 @@ def read_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return counts.where(F.col("status").isNotNull()).orderBy("status")
 
 
-def _clocked(spark: SparkSession, source_dir: str, files_per_trigger: int) -> DataFrame:
+def _clocked(lines: DataFrame) -> DataFrame:
     """Parsed lines with ``clock`` (null for invalid lines), ``status`` and ``valid``."""
-    parsed = logs.parse_log(read_log_stream(spark, source_dir, files_per_trigger))
+    parsed = logs.parse_log(lines)
     valid = F.col("valid")
     return parsed.select(
         "line_id",
@@ -106,7 +106,7 @@ def window_traffic_stream(
     """Requests and failures per ten-minute window of the written clock. Lines ``delay`` or
     more behind the latest seen time may be dropped, so a line exactly an hour late counts."""
     counts = (
-        _clocked(spark, source_dir, files_per_trigger)
+        _clocked(read_log_stream(spark, source_dir, files_per_trigger))
         .withWatermark("clock", delay)
         .dropDuplicates(["line_id", "clock"])
         .groupBy(F.window("clock", "10 minutes"))
@@ -130,8 +130,9 @@ def failing_host_alert_stream(
     threshold. ``out_dir/counts`` gets its exact count whenever that grows, however late the
     lines arrive, so the state keeps every failed line's id and every window.
     """
+    lines = read_log_stream(spark, source_dir, files_per_trigger)
     failed = (
-        _clocked(spark, source_dir, files_per_trigger)
+        _clocked(lines.where(F.col("line").rlike(logline.FAILED_HINT)))  # the others need no parsing
         .where(F.col("valid") & (F.col("status") >= 400))
         .dropDuplicates(["line_id"])
         .groupBy("host", F.window("clock", "10 minutes"))
