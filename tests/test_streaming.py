@@ -230,3 +230,14 @@ def test_lines_that_failed_are_told_before_parsing(spark):
     hinted = {r.line_id for r in log.where(F.col("line").rlike(logline.FAILED_HINT)).collect()}
     failed = {r.line_id for r in logs.clean_log(log).where("status >= 400").collect()}
     assert hinted == failed == {3, 4, 5, 6, 8, 9}
+
+
+def test_daily_report_reads_the_log_once(spark, tmp, capsys):
+    # Two equally busy hours: the earlier one is named, by its end.
+    log_rows(spark, [(1, 1, 1, 200), (2, 2, 2, 404)]).unionByName(
+        log_rows(spark, [(3, 1, 3, 200), (4, 1, 4, 200)]).withColumn("line", F.replace("line", F.lit(":10:"), F.lit(":23:")))
+    ).write.parquet(f"{tmp}/log")
+    report = logs.daily_report(logs.clean_log(spark.read.parquet(f"{tmp}/log")))
+    report.explain("simple")
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert rows(report) == [(datetime.date(2030, 2, 25), 4, 1, 2, "11:00")]

@@ -83,7 +83,9 @@ def update_daily_report(batch: DataFrame, store: str) -> None:
     """
     spark = batch.sparkSession
     merge_log_batch(batch, f"{store}/log")
-    days = checkpoint(logs.parse_log(batch).where("valid").select(logline.written_day(F.col("ts_raw")).alias("day")).distinct())
+    # Days of bad lines may be among them: counting a day again does not change it.
+    written = F.regexp_extract("line", logline.LINE_PATTERN, 2)
+    days = checkpoint(batch.select(F.substring(written, 1, 12).alias("ts_raw")).distinct().select(logline.written_day(F.col("ts_raw")).alias("day")).distinct())
     touched = read_merged_log(spark, f"{store}/log").join(small_side(days, 100_000), "day", "left_semi")
     report = logs.daily_report(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     report.partitionBy("day").parquet(f"{store}/report")
