@@ -295,6 +295,25 @@ def test_pagerank_solves_the_linear_system(spark, sf01):
     assert max(abs(got[u] - want[index[u]]) for u in ids) < 1e-9
 
 
+def test_pagerank_of_groups_that_follow_their_own_takes_few_jobs(spark):
+    """Power iteration alone needs over 100 rounds here, as rank leaves the second group slowly."""
+    groups = [range(0, 10), range(10, 40)]
+    follows = [(a, b) for group in groups for a in group for b in group if a != b] + [(12, 3)]
+    g = graph(spark, users=[(u, "u") for u in range(41)], follows=follows)
+    spark.sparkContext.setJobGroup("pagerank", "pagerank")
+    got = dict(rows(G.follow_pagerank(g)))
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("pagerank"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    out = collections.Counter(a for a, _ in follows)
+    m = np.zeros((41, 41))
+    for a, b in follows:
+        m[b, a] = 1 / out[a]
+    m[:, 40] = 1 / 41
+    want = np.linalg.solve(np.eye(41) - 0.85 * m, np.full(41, 0.15 / 41))
+    assert max(abs(got[u] - want[u]) for u in range(41)) < 1e-9
+    assert jobs < 250
+
+
 def test_upsert_numbers_after_stored_copies(spark):
     stored = spark.createDataFrame([(1, 2, 1), (1, 2, 2)], "src long, dst long, dup int")
     batch = spark.createDataFrame([(1, 2), (1, 2), (2, 1), (1, 9)], "src long, dst long")
