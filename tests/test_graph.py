@@ -365,6 +365,15 @@ def test_communities_find_planted_groups(spark):
     assert len(set(found.values())) == 4
 
 
+def test_merges_tell_the_degree_of_the_grown_community(spark):
+    """A ring of 12 communities with one link to each neighbour."""
+    links = [(u, (u + step) % 12, 1, 2, 2) for u in range(12) for step in (1, 11)]
+    links = spark.createDataFrame(links, "src long, dst long, n long, degree long, goal long")
+    merges = rows(G._merges(G._wishes(links, 24), 24))
+    joined = collections.Counter(dst for _, dst, _ in merges)
+    assert merges and all(size == 2 + 2 * joined[dst] for _, dst, size in merges)
+
+
 def test_no_merge_improves_communities(spark):
     """Two large groups whose members each follow only two of it, and a long chain."""
     rng = random.Random(3)

@@ -511,47 +511,56 @@ def communities(g: Graph) -> DataFrame:
     """
     pairs = g.follows.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = stored(both.groupBy("src", "dst").agg(F.count("*").alias("n")), "links")
-    total = links.agg(F.sum("n")).first()[0]
+    counted = stored(both.groupBy("src", "dst").agg(F.count("*").alias("n")), "counted")
+    degrees = counted.groupBy("src").agg(F.sum("n").alias("degree"))
+    links = stored(counted.join(degrees, "src").join(degrees.toDF("dst", "goal"), "dst"), "links")
+    total = links.agg(F.sum("n")).first()[0] or 0
     merged = links.select("src", "dst").limit(0)
     while True:
         moves = stored(_merges(_wishes(links, total), total), "merges")
-        if moves.isEmpty():
+        count = moves.count()
+        if not count:
             break
-        merged = merged.unionByName(moves)
-        place = moves.toDF("src", "a"), moves.toDF("dst", "b")
-        ends = links.join(place[0], "src", "left").join(place[1], "dst", "left")
-        links = stored(ends.groupBy(F.coalesce("a", "src").alias("src"), F.coalesce("b", "dst").alias("dst")).agg(F.sum("n").alias("n")), "links")
+        merged = merged.unionByName(moves.select("src", "dst"))
+        grown = moves.select(F.col("dst").alias("src"), "dst", "size").distinct()
+        places = moves.unionByName(grown)
+        places = F.broadcast(places) if count <= 500_000 else places
+        ends = links.join(places.toDF("src", "a", "a_size"), "src", "left").join(places.toDF("dst", "b", "b_size"), "dst", "left")
+        pooled = ends.groupBy(F.coalesce("a", "src").alias("src"), F.coalesce("b", "dst").alias("dst"))
+        sizes = F.max(F.coalesce("a_size", "degree")).alias("degree"), F.max(F.coalesce("b_size", "goal")).alias("goal")
+        links = stored(pooled.agg(F.sum("n").alias("n"), *sizes), "links")
     found = paths.connected_components(g.users.select(F.col("user_id").alias("id")), merged)
     return found.select(F.col("id").alias("user_id"), F.col("component").alias("community"))
 
 
-def _product(a: Column, b: Column) -> Column:
-    """Exact product of two whole numbers, so that equal gains compare as equal."""
-    return a.cast("decimal(18,0)") * b.cast("decimal(18,0)")
+def _product(a: Column, b: Column, total: int) -> Column:
+    """Exact product of two whole numbers up to ``total``, so that equal gains compare as equal."""
+    width = "bigint" if total < 3_000_000_000 else "decimal(18,0)"
+    return a.cast(width) * b.cast(width)
 
 
 def _wishes(links: DataFrame, total: int) -> DataFrame:
     """``(node, into, n, degree, goal)``: per node that can gain, the neighbour to merge with, their
     links and both degrees. Links of a node to itself are those inside its community."""
-    degrees = links.groupBy("src").agg(F.sum("n").alias("degree"))
-    placed = links.where("src != dst").join(degrees, "src").join(degrees.toDF("dst", "goal"), "dst")
-    gain = _product(F.col("n"), F.lit(total)) - _product(F.col("degree"), F.col("goal"))
+    gain = _product(F.col("n"), F.lit(total), total) - _product(F.col("degree"), F.col("goal"), total)
     best = F.max_by(F.struct(F.col("dst").alias("into"), "n", "degree", "goal"), F.struct("gain", -F.col("dst"))).alias("best")
-    return placed.withColumn("gain", gain).where("gain > 0").groupBy(F.col("src").alias("node")).agg(best).select("node", "best.*")
+    placed = links.where("src != dst").withColumn("gain", gain).where("gain > 0")
+    return placed.groupBy(F.col("src").alias("node")).agg(best).select("node", "best.*")
 
 
 def _merges(wishes: DataFrame, total: int) -> DataFrame:
-    """``(src, dst)``: wishes granted at once, at least one if there are any. A node moves if its
-    hash is above that of its goal and the goal itself stays. Of several nodes with one goal,
-    those with most links go first, and each must still gain after the ones before it."""
+    """``(src, dst, size)``: wishes granted at once, at least one if there are any, and the degree
+    of ``dst`` after them. A node moves if its hash is above that of its goal and the goal itself
+    stays. Of several nodes with one goal, those with most links go first, and each must still
+    gain after the ones before it."""
     up = F.xxhash64("node", "n", "degree") > F.xxhash64("into", "n", "goal")
     moving = wishes.withColumn("up", up)
     stays = moving.where("not up").select(F.col("node").alias("into"))
     before = Window.partitionBy("into").orderBy(F.desc("n"), "node").rowsBetween(Window.unboundedPreceding, -1)
     asked = moving.where("up").join(stays, "into", "left_semi").withColumn("before", F.coalesce(F.sum("degree").over(before), F.lit(0)))
-    gains = _product(F.col("n"), F.lit(total)) > _product(F.col("degree"), F.col("goal") + F.col("before"))
-    return asked.where(gains).select(F.col("node").alias("src"), F.col("into").alias("dst"))
+    gains = _product(F.col("n"), F.lit(total), total) > _product(F.col("degree"), F.col("goal") + F.col("before"), 2 * total)
+    size = F.col("goal") + F.sum("degree").over(Window.partitionBy("into"))
+    return asked.where(gains).select(F.col("node").alias("src"), F.col("into").alias("dst"), size.alias("size"))
 
 
 def upsert_edges(stored: DataFrame, batch: DataFrame, src_ids: DataFrame, dst_ids: DataFrame) -> DataFrame:
