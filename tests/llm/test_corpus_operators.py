@@ -74,6 +74,11 @@ def test_near_duplicates_without_rows_or_ids(spark):
     assert near.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_an_empty_list_of_ids_needs_no_python_worker(spark, capsys):
+    near._no_ids(spark.range(1)).explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
+
+
 def test_passages_match_brute_force(spark):
     rng = random.Random(3)
     words = [f"v{i}" for i in range(40)]

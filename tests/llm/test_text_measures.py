@@ -4,13 +4,14 @@ import collections
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from weft.llm import language, quality_classifier, quality_rules, toxicity
 from weft.llm.licenses import BASE_PHRASES, parse_expression, scan_licenses
 from weft.llm.samples import hashed_sample
-from weft.llm.words import WHITE_SPACE, hash_words, shingles, text_bytes
+from weft.llm.words import WHITE_SPACE, hash_words, map_texts, shingles, text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n\t", "a", "a b", "a b c a b c", "x\n\nx\nx y\n", "é È\u00a0ß  z", "# $ %% a|b", "w " * 3000, "a\x00b c", "line\r\nline\r\n", "名前 と 名前 と 名前 と"]
@@ -215,3 +216,14 @@ def test_documents_without_an_id_do_not_swell_the_sample(spark):
     sample = hashed_sample(docs, 400, 4000)
     assert 100 < sample.where("doc_id is null").count() < 300 and 100 < sample.where("doc_id is not null").count() < 300
     assert hashed_sample(docs, 4000, 4000).count() == 4000
+
+
+def test_long_texts_reach_python_a_few_mb_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes]), pa.array([batch.num_rows])], ["bytes", "n"])
+
+    docs = spark.range(0, 4000, 1, 1).select("id", F.repeat(F.lit("word "), 1000).alias("text"))
+    got = map_texts(docs, sizes, "bytes bigint, n bigint").collect()
+    assert sum(r.n for r in got) == 4000
+    assert max(r.bytes for r in got) < 5_000_000
