@@ -176,6 +176,35 @@ def test_a_merge_reads_only_blocks_that_the_batch_touches(spark, tmp, capsys):
     assert [r.line_id for r in M.read_merged_log(spark, f"{tmp}/log").orderBy("line_id").collect()] == [old, 2 << M.ROW_BITS, new, new + 1]
 
 
+def test_a_merge_compares_only_ids_near_those_of_the_batch(spark, tmp):
+    M.merge_log_batch(log_rows(spark, [(k, 1, 1, 200) for k in range(1, 9)]), f"{tmp}/log")
+    stored = spark.read.parquet(f"{tmp}/log")
+
+    def compared(ids):
+        near = M.touched_blocks(stored, log_rows(spark, [(k, 1, 1, 200) for k in ids]), "line_id", M.ROW_BITS)
+        return sorted(r.line_id for r in near.select("line_id").collect())
+
+    assert (compared([9, 12]), compared([7, 5, 7]), compared([])) == ([], [5, 6, 7], [])
+
+
+def test_a_merge_keeps_odd_lines_and_copies_once(spark, tmp):
+    """Made-up lines: an empty one, one without fields, and one of a day that does not exist."""
+    good = log_rows(spark, [(1, 1, 1, 200), (2, 2, 2, 404), (2, 2, 2, 404)])
+    texts = F.when(F.col("line_id") == 3, "").when(F.col("line_id") == 4, "none").otherwise(F.replace("line", F.lit("25/Feb"), F.lit("30/Feb")))
+    odd = log_rows(spark, [(3, 1, 1, 200), (4, 1, 1, 200), (5, 1, 1, 200), (5, 1, 1, 200)]).withColumn("line", texts)
+    both = good.unionByName(odd)
+    for batch in (good, both.where("false"), both, odd):
+        M.merge_log_batch(batch, f"{tmp}/log")
+    assert rows(M.read_merged_log(spark, f"{tmp}/log")) == rows(logs.clean_log(both))
+    assert rows(M.read_merged_quarantine(spark, f"{tmp}/log")) == rows(logs.bad_lines(both))
+
+
+def test_ingest_drops_copies_before_parsing(spark, capsys):
+    logs.ingest_rows(log_rows(spark, [(1, 1, 1, 200)])).explain()
+    above, below = capsys.readouterr().out.split("Exchange hashpartitioning(line_id")
+    assert "regexp_extract" in above and "regexp_extract" not in below
+
+
 def test_basket_merge_ignores_redelivered_batches(spark, tmp):
     df = spark.createDataFrame([(1, "2", ["a", "b"]), (2, "2", ["a", "b"]), (3, "2", ["b", "c"])], S.BASKETS)
     store = f"{tmp}/pairs"

@@ -44,24 +44,25 @@ def _block(key: str, bits: int) -> Column:
 
 
 def touched_blocks(stored: DataFrame, batch: DataFrame, key: str, bits: int) -> DataFrame:
-    """The rows of ``stored`` in blocks that ``batch`` has ids of. The blocks are named in the
-    filter, so the scan lists only their folders. A batch has few: ids rise with time."""
-    blocks = [row.block for row in batch.where(F.col(key).isNotNull()).select(_block(key, bits)).distinct().collect()]
-    return stored.where(F.col("block").isin(blocks))
+    """The rows of ``stored`` in blocks that ``batch`` has ids of, from its lowest id to its
+    highest. The blocks are named in the filter, so the scan lists only their folders, and
+    files that only hold ids outside the range are skipped by their statistics. A batch has
+    few blocks: ids rise with time."""
+    found = batch.agg(F.collect_set(_block(key, bits)).alias("blocks"), F.min(key).alias("low"), F.max(key).alias("high")).first()
+    return stored.where(F.col("block").isin(sorted(found.blocks)) & F.col(key).between(found.low, found.high))
 
 
 def merge_log_batch(batch: DataFrame, table_dir: str) -> None:
     """Merge raw access-log rows into the stored log of ``table_dir``.
 
-    The batch is parsed once; rows whose ``line_id`` is stored already are
-    dropped, and the rest are appended under ``block=.../valid=true/day=...`` (clean log)
-    or ``block=.../valid=false`` (quarantine) in one write.
+    Rows whose ``line_id`` is stored already are dropped unparsed; the rest are parsed once
+    and appended under ``block=.../valid=true/day=...`` (clean log) or
+    ``block=.../valid=false`` (quarantine) in one write.
     """
-    rows = logs.ingest_rows(batch)
     stored = read_or_none(batch.sparkSession, table_dir)
     if stored is not None:
-        rows = rows.join(touched_blocks(stored, batch, "line_id", ROW_BITS).select("line_id"), "line_id", "left_anti")
-    blocks = rows.withColumn("block", _block("line_id", ROW_BITS))
+        batch = batch.join(touched_blocks(stored, batch, "line_id", ROW_BITS).select("line_id"), "line_id", "left_anti")
+    blocks = logs.ingest_rows(batch).withColumn("block", _block("line_id", ROW_BITS))
     blocks.write.mode("append").partitionBy("block", "valid", "day").parquet(table_dir)
 
 
