@@ -55,6 +55,21 @@ def test_stream_ingest_restarts_without_loss_or_repeats(spark, tmp):
     assert [r.line_id for r in bad] == [5]
 
 
+def test_stream_ingest_parses_only_unseen_lines(spark, tmp, capsys):
+    """Lines that fail keep their text; made-up ones here."""
+    df = log_rows(spark, [(k, 1, 1, 200) for k in (1, 1, 2, 2, 3)])
+    df = df.withColumn("line", F.when(F.col("line_id") == 1, F.col("line")).when(F.col("line_id") == 2, "").otherwise("no fields"))
+    land(df, tmp, f"{tmp}/in", "a", time.time())
+    stream = SL.ingest_stream(spark, f"{tmp}/in", f"{tmp}/out", f"{tmp}/ck")
+    stream.awaitTermination()
+    assert rows(SL.read_ingested(spark, f"{tmp}/out")) == rows(logs.clean_log(df))
+    assert rows(spark.read.parquet(f"{tmp}/out/bad").select("line_id", "line")) == [(2, ""), (3, "no fields")]
+    capsys.readouterr()
+    stream.explain()
+    above, below = capsys.readouterr().out.split("Exchange hashpartitioning(line_id")
+    assert "regexp_extract" in above and "regexp_extract" not in below
+
+
 def test_stream_status_counts_and_alerts(spark, tmp):
     items = [(i, 7, i % 10, 503) for i in range(25)] + [(100 + i, 8, 30, 200) for i in range(5)]
     df = log_rows(spark, items)

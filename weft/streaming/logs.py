@@ -54,7 +54,10 @@ def _start(df: DataFrame, checkpoint_dir: str, handler, mode: str = "append") ->
 def ingest_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1) -> StreamingQuery:
     """Clean lines go to ``out_dir/clean``, failing lines to ``out_dir/bad``; each
     ``line_id`` is written once over the whole stream."""
-    parsed = logs.parse_log(read_log_stream(spark, source_dir, files_per_trigger)).dropDuplicates(["line_id"])
+    unseen = read_log_stream(spark, source_dir, files_per_trigger).dropDuplicates(["line_id"])
+    # Only failing lines keep their text: both writes read the rows that are held for them.
+    text = F.when(~F.col("valid"), F.col("line"))
+    parsed = logs.parse_log(unseen).withColumn("line", text).drop("received_at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
