@@ -267,6 +267,35 @@ def test_daily_report_corrects_past_days(spark, sf01, duck01, tmp):
     assert_matches_sql(M.read_daily_report(spark, tmp), duck01, DAILY_REPORT_SQL)
 
 
+def test_daily_report_looks_at_a_batch_twice(spark, tmp):
+    """Once for its ids and days, once to merge it."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(line_id):
+        read.add(1)
+        return True
+
+    M.update_daily_report(log_rows(spark, [(1, 1, 1, 200)]), tmp)
+    M.update_daily_report(log_rows(spark, [(2, 2, 2, 404), (3, 1, 3, 200)]).where(counted("line_id")), tmp)
+    assert read.value == 4
+    assert rows(M.read_daily_report(spark, tmp)) == [(datetime.date(2030, 2, 25), 3, 1, 2, "11:00")]
+
+
+def test_daily_report_after_a_stop_and_with_odd_lines(spark, tmp):
+    """Made-up lines: days that do not exist, an empty line, and a good day in a line that fails."""
+    log = log_rows(spark, [(k, k, k, 200) for k in range(1, 8)])
+    days = F.element_at(F.array(*[F.lit(d) for d in ("25/Feb", "26/Feb", "30/Feb", "99/Feb", "25/feb", "27/Feb", "25/Feb")]), F.col("line_id").cast("int"))
+    log = log.withColumn("line", F.replace("line", F.lit("25/Feb"), days))
+    log = log.withColumn("line", F.when(F.col("line_id") == 6, F.replace("line", F.lit(" 200 "), F.lit(" - "))).when(F.col("line_id") == 7, "").otherwise(F.col("line")))
+    M.update_daily_report(log.where("line_id = 1"), tmp)
+    M.merge_log_batch(log, f"{tmp}/log")  # stopped before the report was written
+    for batch in (log, log.where("line_id > 2"), log.where("false")):
+        M.update_daily_report(batch, tmp)
+        assert rows(M.read_daily_report(spark, tmp)) == rows(logs.daily_report(logs.clean_log(log)))
+    assert M.read_daily_report(spark, tmp).count() == 2
+
+
 def test_lines_that_failed_are_told_before_parsing(spark):
     """Made-up statuses: all that count as failures are found, and ordinary requests are not."""
     items = [(k, 1, 1, status) for k, status in enumerate((200, 304, 399, 400, 404, 503, 599, 600, 1000, 4040, "-"))]

log_daily_report_upkeep: find a batch's ids and days in one pass

Symptom: Each batch was read three times: for its ids, to merge it, and for the days to count again.
Evidence: Over 0.2 million lines in 5 batches, log_daily_report_upkeep read 3.90 million rows in a plan with 54 exchanges and 5 broadcast joins.
Fix: One aggregation gives the batch's range of ids and its days. The days go into the filter on the stored log, so its folders are picked without a checkpoint or a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1765 -> 1556 s, shuffle 6.03 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 9.42 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 9701 -> 7256 s, shuffle 37.29 -> 26.01 GB, spill 0.00 -> 0.00 GB, read 65.94 -> 57.52 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 1713 -> 1400 s, shuffle 6.03 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 9.42 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -25,6 +25,9 @@ REQUEST_RULE = r"^[A-Z]* "
 STATUS_RULE = r"^[1-5][0-9]{2}[0-9]*\z"
 BYTES_RULE = r"^[0-9]+\z"
 
+# Cuts the written day, as ``[dd/Mon/yyyy``, out of every valid line and some invalid ones.
+DAY_PATTERN = r"^\S+ \S+ \S+ (\[[0-9]{2}/(?:" + MONTHS + r")/[0-9]{4})"
+
 # Found in every valid line with a status of 400 or above, and in few others.
 FAILED_HINT = r'" (?:[45][0-9]{2}|[1-5][0-9]{3,}) '
 

@@ -22,14 +22,14 @@ that is sent again costs the reading of its own block.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions import logline
 from weft.operators import baskets as B
 from weft.operators import graph as G
 from weft.operators import logs
-from weft.session import checkpoint, small_side
+from weft.session import checkpoint
 from weft.streaming.sinks import read_or_none
 
 
@@ -43,25 +43,31 @@ def _block(key: str, bits: int) -> Column:
     return F.shiftright(key, bits).alias("block")
 
 
-def touched_blocks(stored: DataFrame, batch: DataFrame, key: str, bits: int) -> DataFrame:
+def id_range(key: str, bits: int) -> list[Column]:
+    """Aggregates over a batch: the blocks it has ids in, its lowest id and its highest."""
+    return [F.collect_set(_block(key, bits)).alias("blocks"), F.min(key).alias("low"), F.max(key).alias("high")]
+
+
+def touched_blocks(stored: DataFrame, batch: DataFrame, key: str, bits: int, found: Row | None = None) -> DataFrame:
     """The rows of ``stored`` in blocks that ``batch`` has ids of, from its lowest id to its
     highest. The blocks are named in the filter, so the scan lists only their folders, and
     files that only hold ids outside the range are skipped by their statistics. A batch has
-    few blocks: ids rise with time."""
-    found = batch.agg(F.collect_set(_block(key, bits)).alias("blocks"), F.min(key).alias("low"), F.max(key).alias("high")).first()
+    few blocks: ids rise with time. ``found`` is the batch's ``id_range``, if known already."""
+    found = found or batch.agg(*id_range(key, bits)).first()
     return stored.where(F.col("block").isin(sorted(found.blocks)) & F.col(key).between(found.low, found.high))
 
 
-def merge_log_batch(batch: DataFrame, table_dir: str) -> None:
+def merge_log_batch(batch: DataFrame, table_dir: str, found: Row | None = None) -> None:
     """Merge raw access-log rows into the stored log of ``table_dir``.
 
     Rows whose ``line_id`` is stored already are dropped unparsed; the rest are parsed once
     and appended under ``block=.../valid=true/day=...`` (clean log) or
-    ``block=.../valid=false`` (quarantine) in one write.
+    ``block=.../valid=false`` (quarantine) in one write. ``found`` is the ``id_range`` of the
+    batch's line ids, if the caller has it; else a second look at the batch finds it.
     """
     stored = read_or_none(batch.sparkSession, table_dir)
     if stored is not None:
-        batch = batch.join(touched_blocks(stored, batch, "line_id", ROW_BITS).select("line_id"), "line_id", "left_anti")
+        batch = batch.join(touched_blocks(stored, batch, "line_id", ROW_BITS, found).select("line_id"), "line_id", "left_anti")
     blocks = logs.ingest_rows(batch).withColumn("block", _block("line_id", ROW_BITS))
     blocks.write.mode("append").partitionBy("block", "valid", "day").parquet(table_dir)
 
@@ -82,12 +88,12 @@ def update_daily_report(batch: DataFrame, store: str) -> None:
     so late lines correct past days. A repeated batch, or one that died half-way and runs
     again, gives the same report.
     """
-    spark = batch.sparkSession
-    merge_log_batch(batch, f"{store}/log")
     # Days of bad lines may be among them: counting a day again does not change it.
-    written = F.regexp_extract("line", logline.LINE_PATTERN, 2)
-    days = checkpoint(batch.select(F.substring(written, 1, 12).alias("ts_raw")).distinct().select(logline.written_day(F.col("ts_raw")).alias("day")).distinct())
-    touched = read_merged_log(spark, f"{store}/log").join(small_side(days, 100_000), "day", "left_semi")
+    written = F.collect_set(F.regexp_extract("line", logline.DAY_PATTERN, 1)).alias("written")
+    found = batch.agg(*id_range("line_id", ROW_BITS), written).withColumn("days", F.transform("written", logline.written_day)).first()
+    merge_log_batch(batch, f"{store}/log", found)
+    days = [day for day in found.days if day]
+    touched = read_merged_log(batch.sparkSession, f"{store}/log").where(F.col("day").isin(days))
     report = logs.daily_report(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     report.partitionBy("day").parquet(f"{store}/report")
 
